@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     # Dynamic partition overwrite lets a re-run replace only the days it produces.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -45,9 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is unset
     (a local run) is a fresh temporary folder created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="eventfunnel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the checkpoint root for a job's intermediate output."""
+    import uuid
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
