@@ -20,6 +20,8 @@ from eventfunnel.session import scratch_path
 from eventfunnel.operators.events import (daily_sequences as build_daily_sequences, filter_event_list,
                                           rank_user_events as rank_events, request_events)
 from eventfunnel.operators.machine import Machine
+from eventfunnel.sources import messages
+from eventfunnel.streaming import jobs as sj
 from eventfunnel.sources.tables import read_funnel, read_funnels, read_machines, scan_parquet, table_path
 
 # Default parameters of the reports.
@@ -434,3 +436,130 @@ def daily_funnel_day_overwrite(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         res = jobs.daily_funnel_job(spark, request_log(spark, root), steps, out, mode="overwrite")
     return jobs.read_funnel_table(spark, res.funnel_path)
+
+
+# -- message topic --------------------------------------------------------------------
+
+def log_messages(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(messages.MESSAGE_SCHEMA).parquet(table_path(root, "log_messages"))
+
+
+def request_schema_text(spark: SparkSession, root: str) -> str:
+    return messages.avro_schema_text(scan_parquet(spark, table_path(root, "avro_schemas")))
+
+
+def message_key_text(spark: SparkSession, root: str) -> DataFrame:
+    return log_messages(spark, root).select("topic", "partition", "offset",
+                                            messages.message_key_text().alias("key_text"))
+
+
+def decode_request_messages(spark: SparkSession, root: str) -> DataFrame:
+    d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
+    return d.select("topic", "partition", "offset", messages.message_key_text().alias("key_text"),
+                    F.col("record").isNotNull().cast("int").alias("decoded"),
+                    F.col("record.requesturi").alias("requesturi"), F.col("record.requestts").alias("requestts"),
+                    F.col("record.requestheaders.mmticket2").alias("member"),
+                    F.size("record.requestheaders.wifiinfo").alias("wifi_count"))
+
+
+def records_to_json(spark: SparkSession, root: str) -> DataFrame:
+    d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
+    return d.select("topic", "partition", "offset",
+                    F.to_json("record", {"ignoreNullFields": "false"}).alias("json"))
+
+
+def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
+    return analytics.lateness_profile(d.where(F.col("record").isNotNull()))
+
+
+# -- streaming jobs, run over the message table as a file stream ------------------------
+
+def message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The message table read as a stream (the stand-in for the topic)."""
+    return messages.read_message_stream(spark, root, file_glob="log_messages.parquet")
+
+
+def _run_stream(spark: SparkSession, start) -> str:
+    base = scratch_path(spark, "stream")
+    q = start(base, f"{base}/_checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return base
+
+
+def stream_keyed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_keyed_ingest(
+        message_stream(spark, root), schema, f"{b}/keyed", f"{b}/quarantine", ck, available_now=True))
+    r = keyed.resolve_latest(keyed.read_keyed(spark, f"{base}/keyed"))
+    return r.select("rowkey", keyed.cell("info", "event_time").cast("long").alias("event_ms"),
+                    keyed.cell("info", "event_name").alias("event_name"), "written_at")
+
+
+def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_incremental(
+        message_stream(spark, root), schema, b, ck, sj.daily_lists_recompute("yyyyMMdd"), ("group_by", "ds"),
+        available_now=True))
+    return sj.latest_per_key(spark, f"{base}/out",
+                             "group_by string, ds string, info array<struct<event_name:string,event_time:timestamp>>",
+                             ("group_by", "ds"))
+
+
+def stream_daily_sequence_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_watermarked_daily_lists(
+        message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
+    return spark.read.schema(
+        "group_by string, ds string, info array<struct<event_name:string,event_time:timestamp>>").parquet(f"{base}/out")
+
+
+def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    steps = funnel_steps(spark, root, BROWSE_TO_PAY)
+    base = _run_stream(spark, lambda b, ck: sj.start_incremental(
+        message_stream(spark, root), schema, b, ck, sj.live_funnel_recompute(steps), ("group_by", "ds"),
+        available_now=True))
+    return sj.latest_per_key(spark, f"{base}/out", "group_by string, ds string, states array<string>",
+                             ("group_by", "ds"))
+
+
+def stream_funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    steps = funnel_steps(spark, root, BROWSE_TO_PAY)
+    base = _run_stream(spark, lambda b, ck: sj.start_incremental(
+        message_stream(spark, root), schema, b, ck, sj.step_counts_recompute(steps), ("ds",), available_now=True))
+    return sj.latest_per_key(spark, f"{base}/out", "ds string, step int, member_days long", ("ds", "step"))
+
+
+def stream_hourly_uri_counts(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_hourly_uri_counts(
+        message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
+    return sj.latest_per_key(spark, f"{base}/out", "window_start timestamp, requesturi string, requests long",
+                             ("window_start", "requesturi"))
+
+
+def stream_member_last_seen_upsert(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_member_last_seen(
+        message_stream(spark, root), schema, f"{b}/members", ck, available_now=True))
+    return sj.latest_version(spark, f"{base}/members")
+
+
+def stream_decoded_preview(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_decoded_preview(
+        message_stream(spark, root), schema, f"{b}/out", ck, available_now=True, console=False))
+    return spark.read.schema("topic string, partition int, offset long, record string, batch_id long") \
+        .parquet(f"{base}/out").drop("batch_id")
+
+
+def stream_corrupt_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_keyed_ingest(
+        message_stream(spark, root), schema, f"{b}/keyed", f"{b}/quarantine", ck, available_now=True))
+    return spark.read.schema("topic string, partition int, offset long, timestamp timestamp, payload_size int, "
+                             "value binary, batch_id long").parquet(f"{base}/quarantine").drop("batch_id")
