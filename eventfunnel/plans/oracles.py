@@ -2,7 +2,8 @@
 
 Each ``sql/<report>.sql`` file reads the same tables, registered as views under
 their names, and returns the report's columns.  ``{events}`` in a file expands to
-the shared definition of canonical events.
+the shared definition of canonical events, ``{machine_steps}`` to a step-by-step
+run of every configured state machine.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ _DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    events = (_DIR / "_events.sql").read_text()
+    parts = {"{events}": (_DIR / "_events.sql").read_text().strip(),
+             "{machine_steps}": (_DIR / "_machine_steps.sql").read_text().strip()}
     out = {}
     for p in sorted(_DIR.glob("*.sql")):
         if p.name.startswith("_"):
             continue
-        out[p.stem] = p.read_text().replace("{events}", events)
+        text = p.read_text()
+        for k, v in parts.items():
+            text = text.replace(k, v)
+        out[p.stem] = text
     return out
