@@ -38,7 +38,7 @@ def build_row_keys(member: Column, ms: Column) -> tuple[Column, Column]:
 
 
 def keyed_event_rows(events: DataFrame, cf: str = "info") -> DataFrame:
-    """Two stored rows per event: ``rowkey, cells`` (P6 fan-out of F4 keys, P7 cells).
+    """Two stored rows per event: ``rowkey, cells``.
 
     Expects ``group_by`` (non-null), ``event_name`` and ``event_time``; events whose
     epoch milliseconds lack exactly 13 digits are dropped, because the untagged key
@@ -102,7 +102,7 @@ def _canonical_cells(cells: Column) -> Column:
 
 
 def resolve_latest(keyed: DataFrame) -> DataFrame:
-    """One row per ``rowkey``: the latest write (A2), with ``versions`` = distinct stored
+    """One row per ``rowkey``: the latest write, with ``versions`` = distinct stored
     rows under that key.  Filters on ``rowkey`` placed before this reach the scan."""
     name = cell("info", "event_name")
     order = F.struct(F.col("batch_id"), name.isNotNull(), name, F.col("written_at"))
@@ -114,13 +114,13 @@ def resolve_latest(keyed: DataFrame) -> DataFrame:
 
 
 def row_key_timestamp(rowkey: Column, written_at: Column) -> Column:
-    """The leading digits of a time-first key, else the write time (F5)."""
+    """The leading digits of a time-first key, else the write time."""
     digits = F.regexp_extract(rowkey, TIME_FIRST, 1)
     return F.coalesce(F.when(rowkey.rlike(TIME_FIRST), digits.try_cast("long")), written_at)
 
 
 def typed_value(value_schema: StructType | str, cells: str = "cells") -> Column:
-    """Shape cells into ``struct<family: struct<qualifier: T>>`` by a declared schema (P8).
+    """Shape cells into ``struct<family: struct<qualifier: T>>`` by a declared schema.
 
     Long and int cells must be all digits (with an optional sign), other numeric and
     boolean types use a safe cast; missing or malformed cells become null.
@@ -146,8 +146,8 @@ def typed_value(value_schema: StructType | str, cells: str = "cells") -> Column:
 
 
 def keyed_scan(keyed: DataFrame, value_schema: StructType | str | None = None) -> DataFrame:
-    """``rowkey, timestamp, value`` of the resolved table (S7).  Without a schema the
-    value is the raw cell map (S10)."""
+    """``rowkey, timestamp, value`` of the resolved table.  Without a schema the
+    value is the raw cell map."""
     r = resolve_latest(keyed)
     value = F.col("cells") if value_schema is None else typed_value(value_schema)
     return r.select("rowkey", row_key_timestamp(F.col("rowkey"), F.col("written_at")).alias("timestamp"),
@@ -156,7 +156,7 @@ def keyed_scan(keyed: DataFrame, value_schema: StructType | str | None = None) -
 
 def key_range(keyed: DataFrame, lo: str | None = None, hi: str | None = None,
               lo_inclusive: bool = True, hi_inclusive: bool = False) -> DataFrame:
-    """Rows whose key lies between two bounds in byte order (S8); either end may be open."""
+    """Rows whose key lies between two bounds in byte order; either end may be open."""
     k = F.col("rowkey")
     cond = F.lit(True)
     if lo is not None:
@@ -167,7 +167,7 @@ def key_range(keyed: DataFrame, lo: str | None = None, hi: str | None = None,
 
 
 def time_range(keyed: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
-    """Time-first rows whose 13-digit time lies in ``[from_ms, to_ms]`` (S9), each event
+    """Time-first rows whose 13-digit time lies in ``[from_ms, to_ms]``, each event
     once.  Key bounds derived from the times reach the scan; the exact numeric test
     follows."""
     lo, hi = str(int(from_ms)), str(int(to_ms) + 1)

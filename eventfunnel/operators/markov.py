@@ -35,10 +35,59 @@ def last_events(events: DataFrame) -> DataFrame:
     return ch.groupBy(*KEYS).agg(F.max_by(F.get("evs", F.col("n") - 1)["name"], "chunk").alias("name"))
 
 
+# Chains with at most this many transient paths are solved directly from the
+# aggregated counts (a dense system of this size is a few megabytes).
+DIRECT_SOLVE_MAX = 3000
+
+
 def absorption_probability(events: DataFrame, target: str, tolerance: float = 1e-9,
                            max_doublings: int = 64) -> DataFrame:
-    """``requesturi, p_convert``: for every path, the chance of reaching ``target``."""
+    """``requesturi, p_convert``: for every path, the chance of reaching ``target``.
+
+    Pair counting runs over all events on the cluster.  The chain itself has one
+    state per distinct path; when that is at most ``DIRECT_SOLVE_MAX`` the linear
+    system ``(I - Q) p = r`` is solved exactly from the aggregated counts, otherwise
+    the distributed doubling iteration below is used.
+    """
     spark = events.sparkSession
+    named = events.where(F.col("event_name").isNotNull())
+    pairs = consecutive_pairs(named).groupBy("from_uri", "to_uri").agg(F.count(F.lit(1)).alias("c"))
+    ends = last_events(named).groupBy(F.col("name").alias("from_uri")).agg(F.count(F.lit(1)).alias("c_end"))
+    nodes = pairs.select(F.col("from_uri").alias("u")).union(ends.select("from_uri")).distinct()
+    head = nodes.limit(DIRECT_SOLVE_MAX + 1).collect()
+    if len(head) <= DIRECT_SOLVE_MAX:
+        return _direct_solve(spark, pairs, ends, target)
+    return _doubling(spark, events, target, tolerance, max_doublings)
+
+
+def _direct_solve(spark, pairs: DataFrame, ends: DataFrame, target: str) -> DataFrame:
+    import numpy as np
+    prow = pairs.collect()
+    erow = ends.collect()
+    names = sorted({r.from_uri for r in prow} | {r.to_uri for r in prow} | {r.from_uri for r in erow})
+    idx = {n: i for i, n in enumerate(names)}
+    k = len(names)
+    c = np.zeros((k, k))
+    out = np.zeros(k)
+    for r in prow:
+        c[idx[r.from_uri], idx[r.to_uri]] += r.c
+        out[idx[r.from_uri]] += r.c
+    for r in erow:
+        out[idx[r.from_uri]] += r.c_end
+    q = np.divide(c, out[:, None], out=np.zeros_like(c), where=out[:, None] > 0)
+    a = np.eye(k)
+    b = np.zeros(k)
+    for n, i in idx.items():
+        if n == target:
+            b[i] = 1.0
+        else:
+            a[i, :] -= q[i, :]
+    p = np.linalg.solve(a, b)
+    rows = [(n, float(min(1.0, max(0.0, p[i])))) for n, i in idx.items()]
+    return spark.createDataFrame(rows, "requesturi string, p_convert double")
+
+
+def _doubling(spark, events: DataFrame, target: str, tolerance: float, max_doublings: int) -> DataFrame:
     checkpoint_root(spark)
     named = events.where(F.col("event_name").isNotNull())
     pairs = consecutive_pairs(named).groupBy("from_uri", "to_uri").agg(F.count(F.lit(1)).alias("c"))

@@ -130,6 +130,10 @@ def _named_funnel_paths(spark: SparkSession, root: str) -> list[tuple[int, DataF
     out = []
     for f in read_funnels(scan_parquet(spark, table_path(root, "funnels"))):
         m = Machine.named_funnel(f.steps, start_state=_fresh_start(f.steps))
+        if len(set(f.steps)) == len(f.steps):
+            # distinct steps: named states move exactly like positions, no cycles
+            out.append((f.funnel_id, funnel.funnel_paths(ev, f.steps), m))
+            continue
         kept = filter_event_list(ev, f.steps)
         out.append((f.funnel_id, fsm.state_paths(kept, m), m))
     return out
@@ -153,6 +157,14 @@ def all_funnels_step_counts(spark: SparkSession, root: str) -> DataFrame:
     ev = events_of(spark, root)
     frames = []
     for f in read_funnels(scan_parquet(spark, table_path(root, "funnels"))):
+        names = F.array(*[F.lit(s) for s in f.steps])
+        if len(set(f.steps)) == len(f.steps):
+            r = funnel.reached_steps(funnel.funnel_depth(ev, f.steps))
+            frames.append(r.groupBy("step").agg(F.count(F.lit(1)).alias("member_days"))
+                          .select(F.lit(f.funnel_id).cast("long").alias("funnel_id"),
+                                  F.col("step").cast("int").alias("step"),
+                                  F.get(names, F.col("step") - 1).alias("step_name"), "member_days"))
+            continue
         m = Machine.named_funnel(f.steps, start_state=_fresh_start(f.steps))
         kept = filter_event_list(ev, f.steps)
         st = fsm.event_steps(kept, m).where(F.col("tgt") >= 0)
@@ -162,7 +174,6 @@ def all_funnels_step_counts(spark: SparkSession, root: str) -> DataFrame:
                                  for x in (F.lit(f"{s}\u0000{name}"), F.lit(o + 1))])
         k = F.element_at(ord_map, F.concat(F.col("src").cast("string"), F.lit("\u0000"), F.col("event_name")))
         taken = st.select("group_by", "ds", k.alias("step")).distinct()
-        names = F.array(*[F.lit(s) for s in f.steps])
         frames.append(taken.groupBy("step").agg(F.count(F.lit(1)).alias("member_days"))
                       .select(F.lit(f.funnel_id).cast("long").alias("funnel_id"),
                               F.col("step").cast("int").alias("step"),
