@@ -122,7 +122,7 @@ def row_key_timestamp(rowkey: Column, written_at: Column) -> Column:
 def typed_value(value_schema: StructType | str, cells: str = "cells") -> Column:
     """Shape cells into ``struct<family: struct<qualifier: T>>`` by a declared schema.
 
-    Long and int cells must be all digits (with an optional sign), other numeric and
+    Long and int cells must be all digits, other numeric and
     boolean types use a safe cast; missing or malformed cells become null.
     """
     if isinstance(value_schema, str):
@@ -135,7 +135,7 @@ def typed_value(value_schema: StructType | str, cells: str = "cells") -> Column:
             raw = cell(fam.name, q.name, cells)
             t = q.dataType.simpleString()
             if t in ("bigint", "int", "smallint", "tinyint"):
-                v = F.when(raw.rlike(r"^[+-]?\d+$"), raw.try_cast(t))
+                v = F.when(raw.rlike(r"^\d+$"), raw.try_cast(t))
             elif t == "string":
                 v = raw
             else:

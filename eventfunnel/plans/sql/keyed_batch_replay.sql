@@ -1,0 +1,4 @@
+WITH {log_keyed_events}
+SELECT CAST(date_diff('day', DATE '2026-03-02', CAST(ds AS DATE)) AS BIGINT) AS batch_id, rowkey,
+       any_value(ms) AS event_ms, max(event_name) AS event_name
+FROM lk GROUP BY 1, rowkey
