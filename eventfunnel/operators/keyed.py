@@ -238,3 +238,13 @@ def compact(keyed: DataFrame, out: str, partitions: int | None = None) -> str:
     r = resolve_latest(keyed).select("rowkey", "batch_id", "written_at", "cells")
     key_ordered(r, partitions).write.mode("errorifexists").parquet(out)
     return out
+
+
+def stored_events_by_batch(keyed: DataFrame) -> DataFrame:
+    """``batch_id, rowkey, event_ms, event_name`` per stored batch and key; where one
+    batch stored a key more than once, the greater event name."""
+    name = cell("info", "event_name")
+    g = keyed.groupBy("batch_id", "rowkey").agg(
+        F.max_by(F.struct(cell("info", "event_time").alias("t"), name.alias("n")), name).alias("c"))
+    return g.select("batch_id", "rowkey", F.col("c.t").cast("long").alias("event_ms"),
+                    F.col("c.n").alias("event_name"))

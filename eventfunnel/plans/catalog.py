@@ -319,7 +319,10 @@ def rejected_events_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_request_log(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_summary(request_log(spark, root))
+    """Write the de-duplicated log (full record schema) and report it per record id."""
+    out = jobs.dedupe_request_log(request_log(spark, root), scratch_path(spark, "request-log-deduped"))
+    return spark.read.parquet(out).select("recordid", "copies", "requesturi", "requestts",
+                                          F.col("requestheaders.mmticket2").alias("member"))
 
 
 def parse_request_body(spark: SparkSession, root: str) -> DataFrame:
@@ -413,24 +416,6 @@ def keyed_backfill_from_logs(spark: SparkSession, root: str) -> DataFrame:
                     keyed.cell("info", "event_name").alias("event_name"))
 
 
-# micro-batches of the replay report: whole UTC days since this day
-REPLAY_EPOCH_DAY = "2026-03-02"
-
-
-def keyed_batch_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Write day-sized micro-batches to a fresh keyed table, deliver batches 3 and 5 again,
-    and read every stored row back per batch."""
-    table = scratch_path(spark, "keyed-replay")
-    ev = events_of(spark, root).where(F.col("group_by").isNotNull())
-    batch = F.datediff(F.to_date("ds"), F.lit(REPLAY_EPOCH_DAY).cast("date"))
-    jobs.replay_batches(spark, ev, table, batch, replays=(3, 5))
-    k = keyed.read_keyed(spark, table)
-    name = keyed.cell("info", "event_name")
-    g = k.groupBy("batch_id", "rowkey").agg(F.max_by(F.struct(keyed.cell("info", "event_time").alias("t"),
-                                                              name.alias("n")), name).alias("c"))
-    return g.select("batch_id", "rowkey", F.col("c.t").cast("long").alias("event_ms"), F.col("c.n").alias("event_name"))
-
-
 # -- batch jobs -----------------------------------------------------------------------
 
 def daily_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +455,8 @@ def decode_request_messages(spark: SparkSession, root: str) -> DataFrame:
                     F.col("record").isNotNull().cast("int").alias("decoded"),
                     F.col("record.requesturi").alias("requesturi"), F.col("record.requestts").alias("requestts"),
                     F.col("record.requestheaders.mmticket2").alias("member"),
-                    F.size("record.requestheaders.wifiinfo").alias("wifi_count"))
+                    F.when(F.col("record.requestheaders.wifiinfo").isNotNull(),
+                           F.size("record.requestheaders.wifiinfo")).alias("wifi_count"))
 
 
 def records_to_json(spark: SparkSession, root: str) -> DataFrame:

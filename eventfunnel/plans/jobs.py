@@ -4,6 +4,7 @@
   funnel table, both partitioned by day.
 * :func:`backfill_keyed_table` loads request logs into the keyed event table.
 * :func:`compact_keyed_table` rewrites a keyed table as one resolved table.
+* :func:`dedupe_request_log` writes the request log with redelivered copies removed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from eventfunnel.operators import keyed
 from eventfunnel.operators.events import (daily_sequences, filter_event_list, normalize_events,
                                           rank_user_events)
 from eventfunnel.operators.funnel import funnel_paths_from_sequences
-from eventfunnel.operators.quality import rejection_flags
+from eventfunnel.operators.quality import deduplicate, rejection_flags
 
 STAGE_SCHEMA = ("group_by string, info array<struct<event_name:string,event_time:timestamp,rank:int>>, "
                 "ds string")
@@ -97,11 +98,11 @@ def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_
     return path, dict(obs.get)
 
 
-def replay_batches(spark: SparkSession, events: DataFrame, table: str, batch_of, replays=(),
+def replay_batches(spark: SparkSession, events: DataFrame, table: str, replays=(),
                    written_at: int | None = None) -> None:
-    """Write events as micro-batches (``batch_of`` gives each event's batch id), then
+    """Write events as micro-batches (their ``batch_id`` column names the batch), then
     deliver the batches in ``replays`` again; each delivery replaces its own folder."""
-    rows = _rows_with_batch(events, batch_of)
+    rows = _rows_with_batch(events, F.col("batch_id"))
     keyed.write_keyed_batches(rows, table, written_at)
     if replays:
         again = rows.where(F.col("batch_id").isin(list(replays)))
@@ -122,3 +123,11 @@ def _rows_with_batch(events: DataFrame, batch_of) -> DataFrame:
 def compact_keyed_table(spark: SparkSession, table: str, out: str) -> str:
     """Write the resolved table to ``out``; readers switch to it once it is complete."""
     return keyed.compact(keyed.read_keyed(spark, table), out)
+
+
+def dedupe_request_log(log: DataFrame, out: str) -> str:
+    """Write the request log once per record id, full record schema plus ``copies``.
+
+    The output is written in one grouped pass; ``out`` must not exist yet."""
+    deduplicate(log).write.mode("errorifexists").parquet(out)
+    return out

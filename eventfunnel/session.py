@@ -43,11 +43,15 @@ def local_session(app: str = "eventfunnel", cores: int | str = "*", shuffle_part
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is unset
-    (a local run) is a fresh temporary folder created and registered.
+    Uses ``spark.checkpoint.dir`` as the cluster names it.  A cluster session without
+    it is refused: executors can be lost at any time, so intermediate output must live
+    on shared storage.  Only a ``local`` session with the setting unset (tests,
+    examples) gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
         root = tempfile.mkdtemp(prefix="eventfunnel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
