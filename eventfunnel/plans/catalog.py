@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfunnel.operators import analytics, funnel, keyed, markov, quality, machine as fsm
+from eventfunnel.operators import analytics, funnel, keyed, markov, models, quality, machine as fsm
 from eventfunnel.plans import jobs
 from eventfunnel.session import scratch_path
 from eventfunnel.operators.events import (daily_sequences as build_daily_sequences, filter_event_list,
@@ -329,6 +329,34 @@ def parse_request_body(spark: SparkSession, root: str) -> DataFrame:
     return quality.parse_request_body(request_log(spark, root))
 
 
+# -- learned scores -------------------------------------------------------------------
+
+def _has_wifi() -> F.Column:
+    w = F.col("requestheaders.wifiinfo")
+    return (w.isNotNull() & (F.size(w) > 0)).alias("has_wifi")
+
+
+def conversion_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a completion model of the main funnel on early requests and device
+    attributes, and score every member-day (``p_complete``)."""
+    h = "requestheaders"
+    ev = events_of(spark, root, extra=[F.col(f"{h}.mmappid").alias("mmappid"),
+                                       F.col(f"{h}.phonebrand").alias("phonebrand"),
+                                       F.col(f"{h}.mmchannel").alias("mmchannel"), _has_wifi()])
+    fitted = models.conversion_propensity(spark, ev, funnel_steps(spark, root, BROWSE_TO_PAY))
+    return fitted.scores.select("group_by", "ds", "split", "completed", "p_complete")
+
+
+def crawler_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a crawler-vs-person model on request rhythm, path mix and headers, and label
+    every known member (``p_crawler``, ``is_crawler``)."""
+    h = "requestheaders"
+    ev = events_of(spark, root, extra=[F.col(f"{h}.useragent").alias("useragent"),
+                                       F.col(f"{h}.mmdeviceid").alias("mmdeviceid"), _has_wifi()])
+    fitted = models.crawler_classifier(spark, ev)
+    return fitted.scores.select("group_by", "split", "crawler_hint", "p_crawler", "is_crawler", "requests")
+
+
 # -- keyed event table ----------------------------------------------------------------
 
 # Bounds and member used by the keyed look-up reports.
