@@ -7,21 +7,23 @@ transient paths, ``r[a]`` the one-step chance of reaching T), the solution is th
 limit of ``x_(k+1) = Q x_k + r`` from ``x_0 = 0``.
 
 The iteration is run by doubling: ``(M, y) = (Q^m, x_m)`` becomes
-``(M M, M y + y) = (Q^(2m), x_(2m))``, each step a sparse matrix product expressed
-as a join and an aggregate.  Since every ``p`` lies in [0, 1], the error of ``x_m`` is
-at most the largest row sum of ``Q^m``; doubling stops once that falls below the
-tolerance.  The matrices have at most one entry per pair of distinct paths, so
-their size does not grow with the number of events.  Lineage is cut with
-``checkpoint()`` after each doubling.
+``(M M, M y + y) = (Q^(2m), x_(2m))``, each step a product of Spark's distributed
+block matrices.  Since every ``p`` lies in [0, 1], the error of ``x_m`` is at most the
+largest row sum of ``Q^m``; doubling stops once that falls below the tolerance, so
+even a path that repeats itself thousands of times converges in a few dozen
+products.  The matrices have at most one entry per pair of distinct paths, so their
+size does not grow with the number of events.  Lineage is cut with ``checkpoint()``
+after each doubling.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfunnel.operators.analytics import consecutive_pairs
-from eventfunnel.operators.machine import KEYS, chunk_events
 from eventfunnel.session import checkpoint_root
 
 # Entries smaller than this are dropped from Q^m; their total effect stays far below
@@ -29,92 +31,72 @@ from eventfunnel.session import checkpoint_root
 _PRUNE = 1e-15
 
 
-def last_events(events: DataFrame) -> DataFrame:
-    """``group_by, ds, name``: the last event of each member-day."""
-    ch = chunk_events(events)
-    return ch.groupBy(*KEYS).agg(F.max_by(F.get("evs", F.col("n") - 1)["name"], "chunk").alias("name"))
-
-
-# Chains with at most this many transient paths are solved directly from the
-# aggregated counts (a dense system of this size is a few megabytes).
-DIRECT_SOLVE_MAX = 3000
+# Side of the square blocks the chain's matrices are cut into; each block product
+# runs as one dense BLAS call in one task.
+BLOCK = 1024
+# Doublings between lineage cuts; in between, products are kept persisted.
+CUT_EVERY = 4
 
 
 def absorption_probability(events: DataFrame, target: str, tolerance: float = 1e-9,
-                           max_doublings: int = 64) -> DataFrame:
+                           max_doublings: int = 64, block: int = BLOCK) -> DataFrame:
     """``requesturi, p_convert``: for every path, the chance of reaching ``target``.
 
-    Pair counting runs over all events on the cluster.  The chain itself has one
-    state per distinct path; when that is at most ``DIRECT_SOLVE_MAX`` the linear
-    system ``(I - Q) p = r`` is solved exactly from the aggregated counts, otherwise
-    the distributed doubling iteration below is used.
+    Pair counting runs over all events on the cluster.  The chain has one state per
+    distinct path, so its matrices grow with the number of paths, not of events; they
+    are held as a distributed ``BlockMatrix`` and every doubling is a block product.
+    Lineage is cut with ``checkpoint()`` after each doubling.
     """
     spark = events.sparkSession
+    sc = spark.sparkContext
+    checkpoint_root(spark)
     named = events.where(F.col("event_name").isNotNull())
-    pairs = consecutive_pairs(named).groupBy("from_uri", "to_uri").agg(F.count(F.lit(1)).alias("c"))
-    ends = last_events(named).groupBy(F.col("name").alias("from_uri")).agg(F.count(F.lit(1)).alias("c_end"))
-    nodes = pairs.select(F.col("from_uri").alias("u")).union(ends.select("from_uri")).distinct()
-    head = nodes.limit(DIRECT_SOLVE_MAX + 1).collect()
-    if len(head) <= DIRECT_SOLVE_MAX:
-        return _direct_solve(spark, pairs, ends, target)
-    return _doubling(spark, events, target, tolerance, max_doublings)
+    # c(a, b) and c(a, END) in one pass; the counts have one row per pair of paths
+    counts = (consecutive_pairs(named, with_end=True).groupBy("from_uri", "to_uri", "is_end")
+              .agg(F.count(F.lit(1)).alias("c"))).checkpoint()
+    # dense state numbers, assigned in a distributed pass
+    names = counts.select(F.col("from_uri").alias("name")).distinct()
+    index = spark.createDataFrame(names.rdd.map(lambda r: r[0]).zipWithIndex(), "name string, idx long")
+    index = index.checkpoint()
+    k = index.count()
+    out_n = counts.groupBy("from_uri").agg(F.sum("c").alias("n"))
+    probs = (counts.where(~F.col("is_end")).join(out_n, "from_uri")
+             .join(index.withColumnsRenamed({"name": "from_uri", "idx": "i"}), "from_uri")
+             .join(index.withColumnsRenamed({"name": "to_uri", "idx": "j"}), "to_uri")
+             .where(F.col("from_uri") != target)
+             .select("i", "j", "to_uri", (F.col("c") / F.col("n")).alias("v"))).checkpoint()
+    q = _blocks(probs.where(F.col("to_uri") != target), k, k, block)
+    y = _blocks(probs.where(F.col("to_uri") == target).withColumn("j", F.lit(0)), k, 1, block)
+    ones = _blocks(index.select(F.col("idx").alias("i"), F.lit(0).alias("j"), F.lit(1.0).alias("v")), k, 1, block)
+    m, y = q.persist(StorageLevel.MEMORY_AND_DISK), y.persist(StorageLevel.MEMORY_AND_DISK)
+    for d in range(max_doublings):
+        # every p lies in [0, 1], so the error left is at most the largest row sum of Q^m
+        bound = m.multiply(ones).toCoordinateMatrix().entries.map(lambda e: e.value).fold(0.0, max)
+        if bound < tolerance:
+            break
+        y, m = m.multiply(y).add(y), m.multiply(m)
+        if (d + 1) % CUT_EVERY == 0:
+            y, m = _cut(y), _cut(m)
+        else:
+            y, m = y.persist(StorageLevel.MEMORY_AND_DISK), m.persist(StorageLevel.MEMORY_AND_DISK)
+    yv = spark.createDataFrame(y.toCoordinateMatrix().entries.map(lambda e: (int(e.i), float(e.value))),
+                               "idx long, y double")
+    return (index.join(yv, "idx", "left")
+            .select(F.col("name").alias("requesturi"),
+                    F.when(F.col("name") == target, F.lit(1.0))
+                    .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce("y", F.lit(0.0)))))
+                    .alias("p_convert")))
 
 
-def _direct_solve(spark, pairs: DataFrame, ends: DataFrame, target: str) -> DataFrame:
-    import numpy as np
-    prow = pairs.collect()
-    erow = ends.collect()
-    names = sorted({r.from_uri for r in prow} | {r.to_uri for r in prow} | {r.from_uri for r in erow})
-    idx = {n: i for i, n in enumerate(names)}
-    k = len(names)
-    c = np.zeros((k, k))
-    out = np.zeros(k)
-    for r in prow:
-        c[idx[r.from_uri], idx[r.to_uri]] += r.c
-        out[idx[r.from_uri]] += r.c
-    for r in erow:
-        out[idx[r.from_uri]] += r.c_end
-    q = np.divide(c, out[:, None], out=np.zeros_like(c), where=out[:, None] > 0)
-    a = np.eye(k)
-    b = np.zeros(k)
-    for n, i in idx.items():
-        if n == target:
-            b[i] = 1.0
-        else:
-            a[i, :] -= q[i, :]
-    p = np.linalg.solve(a, b)
-    rows = [(n, float(min(1.0, max(0.0, p[i])))) for n, i in idx.items()]
-    return spark.createDataFrame(rows, "requesturi string, p_convert double")
+def _blocks(entries: DataFrame, rows: int, cols: int, block: int) -> BlockMatrix:
+    """A ``BlockMatrix`` from ``i, j, v`` entries."""
+    rdd = entries.select("i", "j", "v").rdd.map(lambda r: MatrixEntry(r[0], r[1], r[2]))
+    return CoordinateMatrix(rdd, rows, cols).toBlockMatrix(block, 1 if cols == 1 else block)
 
 
-def _doubling(spark, events: DataFrame, target: str, tolerance: float, max_doublings: int) -> DataFrame:
-    checkpoint_root(spark)
-    named = events.where(F.col("event_name").isNotNull())
-    pairs = consecutive_pairs(named).groupBy("from_uri", "to_uri").agg(F.count(F.lit(1)).alias("c"))
-    ends = last_events(named).groupBy(F.col("name").alias("from_uri")).agg(F.count(F.lit(1)).alias("c_end"))
-    out_n = (pairs.groupBy("from_uri").agg(F.sum("c").alias("c_pairs"))
-             .join(ends, "from_uri", "full")
-             .select("from_uri", (F.coalesce("c_pairs", F.lit(0)) + F.coalesce("c_end", F.lit(0))).alias("n")))
-    probs = pairs.join(out_n, "from_uri").select(
-        F.col("from_uri").alias("i"), F.col("to_uri").alias("j"), (F.col("c") / F.col("n")).alias("v"))
-    transient = probs.where(F.col("i") != target)
-    q = transient.where(F.col("j") != target).checkpoint()
-    r = (transient.where(F.col("j") == target).select("i", F.col("v").alias("y")))
-    y = r.checkpoint()
-    m = q
-    for _ in range(max_doublings):
-        bound = m.groupBy("i").agg(F.sum("v").alias("s")).agg(F.max("s")).first()[0]
-        if bound is None or bound < tolerance:
-            break
-        my = (m.join(y.withColumnRenamed("i", "j"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("y")).alias("d")))
-        y = (y.join(my, "i", "full")
-             .select("i", (F.coalesce("y", F.lit(0.0)) + F.coalesce("d", F.lit(0.0))).alias("y"))).checkpoint()
-        a = m.select("i", F.col("j").alias("k"), F.col("v").alias("a"))
-        b = m.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-        m = (a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
-             .where(F.col("v") > _PRUNE)).checkpoint()
-    names = named.select(F.col("event_name").alias("i")).distinct()
-    return (names.join(y, "i", "left")
-            .select(F.col("i").alias("requesturi"),
-                    F.when(F.col("i") == target, F.lit(1.0)).otherwise(F.coalesce("y", F.lit(0.0)))
-                    .alias("p_convert")))
+def _cut(m: BlockMatrix) -> BlockMatrix:
+    """The same matrix with its lineage cut by a reliable checkpoint."""
+    blocks = m.blocks
+    blocks.checkpoint()
+    blocks.count()
+    return BlockMatrix(blocks, m.rowsPerBlock, m.colsPerBlock, m.numRows(), m.numCols())
