@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfunnel.functions.time import parse_event_time, utc_day
@@ -21,14 +21,12 @@ TIME_PATH = "requestts"
 
 
 def normalize_events(df: DataFrame, group_by: str = MEMBER_PATH, event_name: str = NAME_PATH,
-                     event_time: str = TIME_PATH, extra: Sequence[str | Column] = (),
-                     observation: Observation | None = None) -> DataFrame:
+                     event_time: str = TIME_PATH, extra: Sequence[str | Column] = ()) -> DataFrame:
     """Reduce records to canonical events, dropping rows without a usable time.
 
     ``group_by``, ``event_name`` and ``event_time`` are column paths; dotted paths
-    reach nested fields.  ``extra`` columns are carried along.  When an
-    ``Observation`` is given, it reports ``rows`` read and ``dropped_null_time`` once
-    an action has run.
+    reach nested fields.  ``extra`` columns are carried along.  See
+    :func:`time_usability` for how many rows the time filter drops.
     """
     t = parse_event_time(F.col(event_time))
     out = df.select(
@@ -38,16 +36,19 @@ def normalize_events(df: DataFrame, group_by: str = MEMBER_PATH, event_name: str
         utc_day(F.col(event_time), t).alias("ds"),
         *extra,
     )
-    if observation is not None:
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("event_time").isNull()).alias("dropped_null_time"))
     return out.where(F.col("event_time").isNotNull())
 
 
-def request_events(log: DataFrame, extra: Sequence[str | Column] = (),
-                   observation: Observation | None = None) -> DataFrame:
+def time_usability(df: DataFrame, event_time: str = TIME_PATH) -> DataFrame:
+    """One row: ``rows`` read and ``dropped_null_time``, the rows normalisation drops
+    for lack of a usable time.  Only the time column is read."""
+    t = parse_event_time(F.col(event_time))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(t.isNull()).alias("dropped_null_time"))
+
+
+def request_events(log: DataFrame, extra: Sequence[str | Column] = ()) -> DataFrame:
     """Canonical events of a request-log table (member, path, request time)."""
-    return normalize_events(log, extra=extra, observation=observation)
+    return normalize_events(log, extra=extra)
 
 
 def filter_event_list(df: DataFrame, names: Sequence[str], column: str = "event_name") -> DataFrame:

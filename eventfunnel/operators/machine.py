@@ -222,6 +222,30 @@ def state_paths(events: DataFrame, machine: Machine, chunks: DataFrame | None =
             .select(*KEYS, F.transform("p", lambda x: F.get(names, x["tgt"])).alias("states")))
 
 
+def moving_names(machines: Sequence[Machine]) -> list[str]:
+    """Event names that can move at least one of ``machines``; every other event
+    leaves every state where it is."""
+    return sorted(set().union(*[m.delta.keys() for m in machines]))
+
+
+def keep_moving_events(events: DataFrame, machines: Sequence[Machine]) -> DataFrame:
+    """Only the events that can move one of ``machines``.  Results that do not report
+    event positions (paths, final states, transition counts) are unchanged by this,
+    and the filter reaches the Parquet scan."""
+    return events.where(F.col("event_name").isin(moving_names(machines)))
+
+
+def final_states_of_days(events: DataFrame, moving: DataFrame, machine: Machine,
+                         chunks: DataFrame | None = None) -> DataFrame:
+    """``group_by, ds, state`` (an index) for every member-day of ``events``: the state
+    after its last event, or the start state when none of its events can move the
+    machine.  ``moving`` holds the events that can (see :func:`keep_moving_events`)."""
+    moved = final_state_index(moving, machine, chunks).withColumnsRenamed({"group_by": "_g", "ds": "_d"})
+    days = events.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    j = days.join(moved, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d")), "left")
+    return j.select(*KEYS, F.coalesce(F.col("state"), F.lit(machine.start)).alias("state"))
+
+
 def state_name(machine: Machine, idx: Column) -> Column:
     """The declared name of a state index column."""
     return F.get(machine.state_names_column(), idx)

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,15 +90,37 @@ def _fit_and_score(spark: SparkSession, features: DataFrame, name: str, keys: Se
     prob = vector_to_array(F.col("probability"))[1]
     scores = scored.select(*keys, "split", F.col(label).cast("int").alias(label),
                            prob.alias(out_col), *numeric, *categorical)
-    test = scored.where(F.col("split") == "test")
-    auc = None
-    counts = test.groupBy(label).count().collect()
-    if len(counts) == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
-                                            metricName="areaUnderROC").evaluate(test)
+    auc = held_out_auc(scores.where(F.col("split") == "test"), label, out_col)
     return FittedScores(scores, model, auc)
 
 
+# Score histogram resolution used for the held-out ROC area.
+AUC_BINS = 10_000
+
+
+def held_out_auc(scored: DataFrame, label: str, score: str, bins: int = AUC_BINS) -> float | None:
+    """Area under the ROC curve from a histogram of scores in [0, 1].
+
+    The rows are reduced on the cluster to at most ``bins`` counts per class, so only
+    the histogram reaches the driver; scores within one bin count as ties, which
+    bounds the error by the share of pairs sharing a bin.  None when the rows hold
+    only one class.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.groupBy(b.alias("bin"))
+            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+            .collect())
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if total_pos == 0 or total_neg == 0:
+        return None
+    area, neg_below = 0.0, 0
+    for r in sorted(hist, key=lambda r: r.bin):
+        area += r.pos * (neg_below + r.neg / 2)
+        neg_below += r.neg
+    return area / (total_pos * total_neg)
+
+
 # -- funnel-completion propensity ---------------------------------------------------
 
 # Minutes after a member-day's first request that count as its early requests.

@@ -202,21 +202,36 @@ def session_funnel_paths(spark: SparkSession, root: str) -> DataFrame:
 
 # -- general state machines -----------------------------------------------------------
 
-def _per_machine(spark: SparkSession, root: str, build) -> DataFrame:
+def _per_machine(spark: SparkSession, root: str, build, moving_only: bool = False) -> DataFrame:
+    """Run ``build(events, chunks, machine)`` for every configured machine and stack the
+    results.  With ``moving_only`` the chunks hold only events that can move some
+    machine (for results that report no event positions)."""
     ev = events_of(spark, root)
+    ms = machines_of(spark, root)
+    if moving_only:
+        ev = fsm.keep_moving_events(ev, ms)
     chunks = fsm.chunk_events(ev)
-    frames = [build(ev, chunks, m).select(F.lit(m.machine_id).cast("long").alias("machine_id"), "*")
-              for m in machines_of(spark, root)]
+    frames = [build(ev, chunks, m).select(F.lit(m.machine_id).cast("long").alias("machine_id"), "*") for m in ms]
     return _union(frames)
 
 
+def _final_states(spark: SparkSession, root: str) -> DataFrame:
+    """``machine_id, group_by, ds, state`` for every member-day with an event."""
+    ev = events_of(spark, root)
+    ms = machines_of(spark, root)
+    moving = fsm.keep_moving_events(ev, ms)
+    chunks = fsm.chunk_events(moving)
+    return _union([fsm.final_states_of_days(ev, moving, m, chunks)
+                   .select(F.lit(m.machine_id).cast("long").alias("machine_id"), "group_by", "ds",
+                           fsm.state_name(m, F.col("state")).alias("state")) for m in ms])
+
+
 def state_paths(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: fsm.state_paths(ev, m, chunks=ch))
+    return _per_machine(spark, root, lambda ev, ch, m: fsm.state_paths(ev, m, chunks=ch), moving_only=True)
 
 
 def final_states(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: fsm.final_state_index(ev, m, chunks=ch)
-                        .select("group_by", "ds", fsm.state_name(m, F.col("state")).alias("state")))
+    return _final_states(spark, root)
 
 
 def _steps_named(ev, ch, m: Machine) -> DataFrame:
@@ -243,7 +258,7 @@ def transition_fire_counts(spark: SparkSession, root: str) -> DataFrame:
                                  for x in (F.lit(f"{m.states[s]}\u0000{name}"), F.lit(o))])
         o = F.element_at(ord_map, F.concat(F.col("source"), F.lit("\u0000"), F.col("event_name")))
         return counts.select("ds", o.cast("int").alias("ord"), "source", "event_name", "target", "fires")
-    return _per_machine(spark, root, build)
+    return _per_machine(spark, root, build, moving_only=True)
 
 
 def unmatched_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -252,15 +267,14 @@ def unmatched_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_state_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: fsm.final_state_index(ev, m, chunks=ch)
-                        .groupBy("ds", fsm.state_name(m, F.col("state")).alias("state"))
-                        .agg(F.count(F.lit(1)).alias("member_days")))
+    return (_final_states(spark, root).groupBy("machine_id", "ds", "state")
+            .agg(F.count(F.lit(1)).alias("member_days")))
 
 
 def state_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return _per_machine(spark, root, lambda ev, ch, m: fsm.state_paths(ev, m, chunks=ch)
                         .groupBy(F.array_join("states", ",").alias("path"))
-                        .agg(F.count(F.lit(1)).alias("member_days")))
+                        .agg(F.count(F.lit(1)).alias("member_days")), moving_only=True)
 
 
 def machine_state_reachability(spark: SparkSession, root: str) -> DataFrame:

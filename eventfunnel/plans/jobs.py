@@ -12,15 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfunnel.functions.time import epoch_millis
 from eventfunnel.operators import keyed
 from eventfunnel.operators.events import (daily_sequences, filter_event_list, normalize_events,
-                                          rank_user_events)
+                                          rank_user_events, time_usability)
 from eventfunnel.operators.funnel import funnel_paths_from_sequences
-from eventfunnel.operators.quality import deduplicate, rejection_flags
+from eventfunnel.operators.quality import deduplicate, rejected_events_report
 
 STAGE_SCHEMA = ("group_by string, info array<struct<event_name:string,event_time:timestamp,rank:int>>, "
                 "ds string")
@@ -52,8 +52,7 @@ def daily_funnel_job(spark: SparkSession, log: DataFrame, steps, output: str,
         raise ValueError("the stage and funnel tables need distinct names")
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    obs = Observation("daily_funnel_input")
-    events = normalize_events(log, group_by, event_name, event_time, observation=obs)
+    events = normalize_events(log, group_by, event_name, event_time)
     stage = daily_sequences(rank_user_events(filter_event_list(events, steps)))
     stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -63,8 +62,9 @@ def daily_funnel_job(spark: SparkSession, log: DataFrame, steps, output: str,
         _write_daily(funnel_paths_from_sequences(stage, steps), funnel_path, mode, files_per_day)
     finally:
         stage.unpersist()
-    m = obs.get
-    return FunnelJobResult(stage_path, funnel_path, int(m.get("rows", 0)), int(m.get("dropped_null_time", 0)))
+    # a one-column pass over the input; reported after the tables are committed
+    m = time_usability(log, event_time).first()
+    return FunnelJobResult(stage_path, funnel_path, int(m["rows"]), int(m["dropped_null_time"]))
 
 
 def _write_daily(df: DataFrame, path: str, mode: str, files_per_day: int | None) -> None:
@@ -90,12 +90,10 @@ def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_
     """Load request logs into the keyed table as one batch, two rows per event,
     exactly as the stream ingestion stores them.  Returns the batch folder and the
     count of rejected rows by reason."""
-    flags = rejection_flags(log)
-    obs = Observation("keyed_backfill_rejections")
-    observed = log.observe(obs, *[F.count_if(c).alias(n) for n, c in flags])
-    events = normalize_events(observed).where(F.col("group_by").isNotNull())
+    events = normalize_events(log).where(F.col("group_by").isNotNull())
     path = keyed.write_keyed_batch(keyed.keyed_event_rows(events), table, batch_id, written_at)
-    return path, dict(obs.get)
+    rejected = {r.reason: int(r.rows) for r in rejected_events_report(log).collect()}
+    return path, rejected
 
 
 def replay_batches(spark: SparkSession, events: DataFrame, table: str, replays=(),

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventfunnel.functions.time import parse_event_time, utc_day
-from eventfunnel.operators.events import daily_sequences, filter_event_list, normalize_events, rank_user_events
+from eventfunnel.operators.events import (daily_sequences, filter_event_list, normalize_events, rank_user_events,
+                                          time_usability)
 
 
 def test_only_iso_date_time_text_is_a_time(spark):
@@ -69,7 +70,7 @@ def test_stage_table_sorted_by_rank_then_name(spark):
 
 
 def test_dropped_rows_are_reported(spark):
-    from pyspark.sql import Observation
-    obs = Observation("t")
-    n = normalize_events(spark.createDataFrame(log_rows(), LOG), observation=obs).count()
-    assert n == 12 and obs.get["dropped_null_time"] == 1
+    log = spark.createDataFrame(log_rows(), LOG)
+    n = normalize_events(log).count()
+    m = time_usability(log).first()
+    assert n == 12 and m["dropped_null_time"] == 1 and m["rows"] == 13
