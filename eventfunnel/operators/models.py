@@ -73,7 +73,7 @@ def _fill_categories(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, features: DataFrame, name: str, keys: Sequence[str],
                    categorical: Sequence[str], numeric: Sequence[str], label: str, out_col: str,
-                   balance: bool = False) -> FittedScores:
+                   balance: bool = False, keep: Sequence[str] = ()) -> FittedScores:
     path = scratch_path(spark, name)
     features.write.mode("errorifexists").parquet(path)
     table = _fill_categories(spark.read.parquet(path), categorical)
@@ -89,7 +89,7 @@ def _fit_and_score(spark: SparkSession, features: DataFrame, name: str, keys: Se
     scored = model.transform(table)
     prob = vector_to_array(F.col("probability"))[1]
     scores = scored.select(*keys, "split", F.col(label).cast("int").alias(label),
-                           prob.alias(out_col), *numeric, *categorical)
+                           prob.alias(out_col), *numeric, *categorical, *keep)
     auc = held_out_auc(scores.where(F.col("split") == "test"), label, out_col)
     return FittedScores(scores, model, auc)
 
@@ -250,7 +250,7 @@ def crawler_classifier(spark: SparkSession, events: DataFrame, threshold: float
     """
     feats = crawler_features(events)
     fitted = _fit_and_score(spark, feats, "crawler-features", ["group_by"], [], list(CRAWLER_NUMERIC),
-                            "crawler_hint", "p_crawler", balance=True)
+                            "crawler_hint", "p_crawler", balance=True, keep=("requests",))
     s = fitted.scores.withColumn("is_crawler", (F.col("p_crawler") >= threshold).cast("int"))
     return FittedScores(s, fitted.model, fitted.test_auc)
 
