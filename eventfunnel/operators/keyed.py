@@ -186,6 +186,17 @@ def member_history(keyed: DataFrame, member: str) -> DataFrame:
     return key_range(keyed, prefix, upper).where(F.col("rowkey").rlike(pat))
 
 
+def member_time_range(keyed: DataFrame, member: str, from_ms: int, to_ms: int) -> DataFrame:
+    """Member-first rows of one member whose 13-digit time lies in ``[from_ms, to_ms]``.
+
+    Both bounds become key bounds (``m{member}{from_ms}`` to ``m{member}{to_ms}``), so
+    the read touches only the files and row groups of that slice of the member's
+    history; the exact-length test then drops members sharing the prefix."""
+    lo, hi = f"m{member}{int(from_ms)}", f"m{member}{int(to_ms)}"
+    pat = "^" + re.escape(f"m{member}") + r"\d{13}$"
+    return key_range(keyed, lo, hi, True, True).where(F.col("rowkey").rlike(pat))
+
+
 def parse_event_keys(keyed: DataFrame) -> DataFrame:
     """``member, event_ms, form`` from every stored key of either form."""
     k = F.col("rowkey")

@@ -411,6 +411,15 @@ def keyed_user_history(spark: SparkSession, root: str) -> DataFrame:
                     keyed.cell("info", "event_time").alias("event_time_text"))
 
 
+def keyed_member_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """One member's stored events in a millisecond range, read through the member-first
+    keys only: ``rowkey, event_ms, event_name``."""
+    lo, hi = TIME_RANGE_MS
+    r = keyed.resolve_latest(keyed.member_time_range(keyed_events(spark, root), LOOKUP_MEMBER, lo, hi))
+    return r.select("rowkey", F.substring("rowkey", len(LOOKUP_MEMBER) + 2, 13).cast("long").alias("event_ms"),
+                    keyed.cell("info", "event_name").alias("event_name"))
+
+
 def keyed_raw_cells(spark: SparkSession, root: str) -> DataFrame:
     return keyed.raw_cells(keyed.resolve_latest(keyed_events(spark, root)))
 
