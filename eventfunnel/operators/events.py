@@ -61,24 +61,37 @@ def filter_known_user(df: DataFrame, column: str = "group_by") -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
+def _keys_eq(left: tuple[str, ...], right: tuple[str, ...]) -> Column:
+    """Equality of key columns, the null member being one group of its own."""
+    cond = F.col(left[0]).eqNullSafe(F.col(right[0]))
+    for a, b in zip(left[1:], right[1:]):
+        cond = cond & (F.col(a) == F.col(b))
+    return cond
+
+
 def rank_user_events(events: DataFrame) -> DataFrame:
     """Rank each member's events by time across all days; ties share a rank, gaps follow.
 
     ``rank = 1 + number of the member's events with a strictly earlier time``.
-    Instead of one window over a member's whole history (a crawler would put
-    billions of rows into one task), events are counted per member and second,
-    a running sum over those counts gives the events before each second, and the
-    rank inside the second comes from a window over that one member-second.
+    No window ever spans a member's raw events or whole history (a crawler could hold
+    a large share of all rows): events are counted per member-day-second; a window
+    over one member-day's seconds gives the events earlier that day, a window over
+    the member's day totals gives the events of earlier days, and the rank inside one
+    second comes from a window over that member-second.
     """
     sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
     ev = events.withColumn("_sec", sec)
-    per_sec = ev.groupBy("group_by", "_sec").agg(F.count(F.lit(1)).alias("_n"))
-    before = per_sec.select(
-        F.col("group_by").alias("_g"), F.col("_sec").alias("_s"),
-        F.coalesce(F.sum("_n").over(Window.partitionBy("group_by").orderBy("_sec")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    joined = ev.join(before, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("_sec") == F.col("_s"))) \
-        .drop("_g", "_s")
+    per_sec = ev.groupBy("group_by", "ds", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.unboundedPreceding, -1
+    in_day = per_sec.withColumn("_day_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("group_by", "ds").orderBy("_sec").rowsBetween(*earlier)), F.lit(0)))
+    days = per_sec.groupBy("group_by", "ds").agg(F.sum("_n").alias("_dn"))
+    days = days.select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.coalesce(F.sum("_dn").over(
+        Window.partitionBy("group_by").orderBy("ds").rowsBetween(*earlier)), F.lit(0)).alias("_days_before"))
+    before = (in_day.join(days, _keys_eq(("group_by", "ds"), ("_g", "_d")))
+              .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("_sec").alias("_s"),
+                      (F.col("_days_before") + F.col("_day_before")).alias("_before")))
+    joined = ev.join(before, _keys_eq(("group_by", "ds", "_sec"), ("_g", "_d", "_s"))).drop("_g", "_d", "_s")
     within = F.rank().over(Window.partitionBy("group_by", "_sec").orderBy("event_time"))
     return joined.withColumn("rank", (F.col("_before") + within).cast("int")).drop("_sec", "_before")
 

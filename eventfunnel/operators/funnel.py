@@ -19,18 +19,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfunnel.operators.events import filter_event_list
-from eventfunnel.operators.machine import KEYS, Machine, chunk_events, event_steps, final_state_index
+from eventfunnel.operators.machine import (KEYS, Machine, chunk_events, event_steps, final_state_index,
+                                           rounds_needed)
 
 
 def steps_column(steps: Sequence[str]) -> Column:
     return F.array(*[F.lit(s) for s in steps])
 
 
-def funnel_depth(events: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """``group_by, ds, depth`` for every member-day with at least one step event."""
+def funnel_depth(events: DataFrame, steps: Sequence[str], day_keyed: bool = True) -> DataFrame:
+    """``group_by, ds, depth`` for every member-day with at least one step event.
+
+    With ``day_keyed=False`` the ``ds`` key may span more than a day (a session), and
+    the prefix scan sizes its rounds to the longest key first."""
     machine = Machine.positional_funnel(steps)
     kept = filter_event_list(events, steps)
-    return final_state_index(kept, machine).withColumnRenamed("state", "depth")
+    if day_keyed:
+        return final_state_index(kept, machine).withColumnRenamed("state", "depth")
+    chunks = chunk_events(kept)
+    return final_state_index(kept, machine, chunks, rounds_needed(chunks)).withColumnRenamed("state", "depth")
 
 
 def funnel_paths(events: DataFrame, steps: Sequence[str]) -> DataFrame:
@@ -227,30 +234,52 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Attach ``session_start`` to each event: a member's session starts at its first
     event and after any gap longer than ``gap_seconds``, regardless of midnight.
 
-    Gaps can only open between two active seconds, so the boundaries are found on a
-    per-member-second summary (first and last time of each second) with a window,
-    and joined back; no window ever spans a member's raw events.
+    Gaps can only open between two active seconds, so boundaries are found on a
+    per-member-second summary (first and last time of each second).  Windows span
+    one member-day's seconds at most; what crosses midnight (the last time of the
+    previous active day, the session still open at the end of it) comes from a
+    window over the member's day summaries.  No window spans a member's raw events
+    or whole history.
     """
     gap = int(gap_seconds) * 1_000_000
     sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
     ev = events.withColumn("_sec", sec)
-    per_sec = ev.groupBy("group_by", "_sec").agg(F.min("event_time").alias("_lo"),
-                                                   F.max("event_time").alias("_hi"))
-    w = Window.partitionBy("group_by").orderBy("_sec")
-    prev_hi = F.lag("_hi").over(w)
-    starts = per_sec.withColumn(
-        "_start", F.when(prev_hi.isNull() | (F.unix_micros("_lo") - F.unix_micros(prev_hi) > gap), F.col("_lo")))
-    starts = starts.select(F.col("group_by").alias("_g"), F.col("_sec").alias("_s"),
-                           F.last("_start", ignorenulls=True).over(
-                               w.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
-    return ev.join(starts, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("_sec") == F.col("_s"))) \
-        .drop("_g", "_s", "_sec")
+    per_sec = ev.groupBy("group_by", "ds", "_sec").agg(F.min("event_time").alias("_lo"),
+                                                         F.max("event_time").alias("_hi"))
+    w_day = Window.partitionBy("group_by", "ds").orderBy("_sec")
+    w_member = Window.partitionBy("group_by").orderBy("ds")
+    day_keys = ("group_by", "ds")
+    # the last time of the member's previous active day
+    prev_day = (per_sec.groupBy(*day_keys).agg(F.max("_hi").alias("_day_hi"))
+                .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"),
+                        F.lag("_day_hi").over(w_member).alias("_prev_day_hi")))
+    prev_hi = F.coalesce(F.lag("_hi").over(w_day), F.col("_prev_day_hi"))
+    flagged = (per_sec.join(prev_day, _day_eq("_g", "_d"))
+               .withColumn("_start", F.when(prev_hi.isNull() | (F.unix_micros("_lo") - F.unix_micros(prev_hi) > gap),
+                                            F.col("_lo")))
+               .withColumn("_in_day", F.last("_start", ignorenulls=True).over(
+                   w_day.rowsBetween(Window.unboundedPreceding, 0)))
+               .drop("_g", "_d", "_prev_day_hi"))
+    # the session still open when each day begins: the latest start of earlier days
+    carry = (flagged.groupBy(*day_keys).agg(F.max("_start").alias("_last_start"))
+             .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"),
+                     F.last("_last_start", ignorenulls=True).over(
+                         w_member.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    starts = (flagged.join(carry, _day_eq("_g", "_d"))
+              .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("_sec").alias("_s"),
+                      F.coalesce("_in_day", "_carry").alias("session_start")))
+    return ev.join(starts, _day_eq("_g", "_d") & (F.col("_sec") == F.col("_s"))).drop("_g", "_d", "_s", "_sec")
+
+
+def _day_eq(g: str, d: str) -> Column:
+    return F.col("group_by").eqNullSafe(F.col(g)) & (F.col("ds") == F.col(d))
 
 
 def session_funnel_paths(events: DataFrame, steps: Sequence[str], gap_seconds: int = 1800) -> DataFrame:
     """``group_by, session_start, states``: funnel steps completed per session."""
     s = sessions(events, gap_seconds)
     kept = filter_event_list(s, steps).withColumn("ds", F.col("session_start"))
-    d = funnel_depth(kept, steps).where(F.col("depth") >= 1)
+    # a session can outlast a day, so the scan is sized to the longest session
+    d = funnel_depth(kept, steps, day_keyed=False).where(F.col("depth") >= 1)
     return d.select("group_by", F.col("ds").alias("session_start"),
                     F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))

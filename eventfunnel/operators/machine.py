@@ -153,12 +153,22 @@ def chunk_function(machine: Machine, evs: str = "evs") -> Column:
     return F.aggregate(evs, ident, step)
 
 
-def chunk_prefix(chunks: DataFrame, machine: Machine) -> DataFrame:
+def rounds_needed(chunks: DataFrame) -> int:
+    """Doubling rounds that cover the longest run of chunks under one key, for keys
+    that are not bounded by a day (sessions).  Runs one small aggregate."""
+    longest = chunks.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0] or 1
+    return max(0, (int(longest) - 1).bit_length())
+
+
+def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUNDS) -> DataFrame:
     """Per chunk: the state entering it, the state after it, whether it is the
-    member-day's last chunk, and the number of earlier events in the member-day."""
+    member-day's last chunk, and the number of earlier events in the member-day.
+
+    ``rounds`` doublings compose up to ``2 ** rounds`` chunks; the default covers
+    every second of a day."""
     w = Window.partitionBy(*KEYS).orderBy("chunk")
     s = chunks.select(*KEYS, "chunk", "n", chunk_function(machine).alias("P"))
-    for r in range(PREFIX_ROUNDS):
+    for r in range(rounds):
         prev = F.lag("P", 1 << r).over(w)
         s = s.withColumn("P", F.when(prev.isNull(), F.col("P"))
                          .otherwise(F.transform(prev, lambda x: F.get(F.col("P"), x))))
@@ -173,10 +183,11 @@ def chunk_prefix(chunks: DataFrame, machine: Machine) -> DataFrame:
     )
 
 
-def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | None = None) -> DataFrame:
+def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | None = None,
+                      rounds: int = PREFIX_ROUNDS) -> DataFrame:
     """``group_by, ds, state`` (an index): the state after each member-day's last event."""
     chunks = chunk_events(events) if chunks is None else chunks
-    p = chunk_prefix(chunks, machine)
+    p = chunk_prefix(chunks, machine, rounds)
     return p.where("is_last").select(*KEYS, F.col("after").alias("state"))
 
 
