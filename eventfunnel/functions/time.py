@@ -39,12 +39,16 @@ def utc_day(text, parsed) -> Column:
     return F.when(_col(parsed).isNotNull(), F.substring(_col(text), 1, 10))
 
 
-def day_bucket(ts, pattern: str = "yyyy-MM-dd") -> Column:
-    """Format a timestamp as a day string (``yyyy-MM-dd`` in batch, ``yyyyMMdd`` in the stream).
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone is."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
-    Uses the session time zone, which the library's sessions pin to UTC.
-    """
-    return F.date_format(_col(ts), pattern)
+
+def day_bucket(ts, pattern: str = "yyyy-MM-dd") -> Column:
+    """Format a timestamp's UTC day as text (``yyyy-MM-dd`` in batch, ``yyyyMMdd`` in the
+    stream).  A date carries no zone, so the session time zone does not shift it."""
+    return F.date_format(utc_date(ts), pattern)
 
 
 def epoch_millis(ts) -> Column:

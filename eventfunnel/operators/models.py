@@ -154,7 +154,9 @@ def propensity_features(events: DataFrame, steps: Sequence[str], early_minutes:
     counts = [c for c in early.columns if c not in KEYS]
     out = _join_keys(_join_keys(first, early, "inner"), depth, "left")
     return out.select(
-        *KEYS, F.hour("first_time").cast("double").alias("first_hour"),
+        # UTC hour of the day's first request, whatever the session time zone
+        *KEYS, F.floor(F.pmod(F.unix_micros("first_time"), F.lit(86_400_000_000)) / F.lit(3_600_000_000))
+        .cast("double").alias("first_hour"),
         *[F.col(c).cast("double").alias(c) for c in counts],
         *[F.col(f"d.{c}").alias(c) for c in device],
         F.coalesce(F.col("d.has_wifi"), F.lit(False)).cast("double").alias("has_wifi"),
