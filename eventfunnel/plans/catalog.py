@@ -122,7 +122,7 @@ def approx_members_per_step(spark: SparkSession, root: str) -> DataFrame:
     ev = events_of(spark, root).where(F.col("group_by").isNotNull())
     r = funnel.reached_steps(funnel.funnel_depth(ev, funnel_steps(spark, root, BROWSE_TO_PAY)))
     return (r.groupBy("ds", F.col("step").cast("int").alias("step"))
-            .agg(F.approx_count_distinct("group_by", 0.01).cast("double").alias("members")))
+            .agg(F.approx_count_distinct("group_by", analytics.DISTINCT_RSD).cast("double").alias("members")))
 
 
 def _named_funnel_paths(spark: SparkSession, root: str) -> list[tuple[int, DataFrame, Machine]]:
