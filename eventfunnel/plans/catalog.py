@@ -118,11 +118,15 @@ def funnel_step_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_members_per_step(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct members reaching each step per day (HyperLogLog++)."""
+    """Distinct known members reaching each step per day.
+
+    A member has one member-day per day, so the member-days reaching a step on a day
+    are already distinct members: a plain count is exact and costs no more than a
+    sketch (no distinct aggregation, no per-group sketch buffers)."""
     ev = events_of(spark, root).where(F.col("group_by").isNotNull())
     r = funnel.reached_steps(funnel.funnel_depth(ev, funnel_steps(spark, root, BROWSE_TO_PAY)))
     return (r.groupBy("ds", F.col("step").cast("int").alias("step"))
-            .agg(F.approx_count_distinct("group_by", analytics.DISTINCT_RSD).cast("double").alias("members")))
+            .agg(F.count(F.lit(1)).cast("double").alias("members")))
 
 
 def _named_funnel_paths(spark: SparkSession, root: str) -> list[tuple[int, DataFrame, Machine]]:
