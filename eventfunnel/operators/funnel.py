@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfunnel.operators.events import filter_event_list
-from eventfunnel.operators.machine import (KEYS, Machine, chunk_events, event_steps, final_state_index,
-                                           rounds_needed)
+from eventfunnel.operators.machine import KEYS, Machine, chunk_events, event_steps, final_state_index
 
 
 def steps_column(steps: Sequence[str]) -> Column:
@@ -30,14 +29,10 @@ def steps_column(steps: Sequence[str]) -> Column:
 def funnel_depth(events: DataFrame, steps: Sequence[str], day_keyed: bool = True) -> DataFrame:
     """``group_by, ds, depth`` for every member-day with at least one step event.
 
-    With ``day_keyed=False`` the ``ds`` key may span more than a day (a session), and
-    the prefix scan sizes its rounds to the longest key first."""
+    With ``day_keyed=False`` the ``ds`` key may span more than a day (a session)."""
     machine = Machine.positional_funnel(steps)
     kept = filter_event_list(events, steps)
-    if day_keyed:
-        return final_state_index(kept, machine).withColumnRenamed("state", "depth")
-    chunks = chunk_events(kept)
-    return final_state_index(kept, machine, chunks, rounds_needed(chunks)).withColumnRenamed("state", "depth")
+    return final_state_index(kept, machine, day_keyed=day_keyed).withColumnRenamed("state", "depth")
 
 
 def funnel_paths(events: DataFrame, steps: Sequence[str]) -> DataFrame:
@@ -279,7 +274,7 @@ def session_funnel_paths(events: DataFrame, steps: Sequence[str], gap_seconds: i
     """``group_by, session_start, states``: funnel steps completed per session."""
     s = sessions(events, gap_seconds)
     kept = filter_event_list(s, steps).withColumn("ds", F.col("session_start"))
-    # a session can outlast a day, so the scan is sized to the longest session
+    # a session can outlast a day
     d = funnel_depth(kept, steps, day_keyed=False).where(F.col("depth") >= 1)
     return d.select("group_by", F.col("ds").alias("session_start"),
                     F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))

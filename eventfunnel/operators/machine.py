@@ -16,11 +16,14 @@ split the way a parallel prefix computation is:
    folded into its *transition function*: an array ``fn`` with ``fn[s]`` = the state
    after the chunk when entering it in state ``s``.  Chunks of one hot member-day
    land in different tasks.
-2. **Prefix.**  A member-day has at most 86,400 chunks, so its chunk summaries are
-   bounded.  A window over them composes the functions with log-depth doubling
-   (``P_j <- P_j o P_(j - 2^r)``, 17 rounds), giving the state entering every chunk
-   and the running event offset, without any per-member array.
-3. **Replay.**  Only outputs that need per-event detail (fired transitions, paths)
+2. **Final states.**  Composition is associative, so the state after a member-day
+   comes from folding chunk functions level by level with grouped aggregates:
+   seconds into hours (at most 3,600 per group), hours into the day (at most 24).
+3. **Prefix.**  Outputs that need the state entering every chunk use a window over
+   the member-day's chunk summaries (at most 86,400) that composes the functions
+   with log-depth doubling (``P_j <- P_j o P_(j - 2^r)``, 17 rounds), also giving the
+   running event offset, without any per-member array.
+4. **Replay.**  Only outputs that need per-event detail (fired transitions, paths)
    join the entry state back to the chunks and fold each chunk once more.
 
 Everything is built from Spark's own higher-order functions and windows; no Python
@@ -153,13 +156,6 @@ def chunk_function(machine: Machine, evs: str = "evs") -> Column:
     return F.aggregate(evs, ident, step)
 
 
-def rounds_needed(chunks: DataFrame) -> int:
-    """Doubling rounds that cover the longest run of chunks under one key, for keys
-    that are not bounded by a day (sessions).  Runs one small aggregate."""
-    longest = chunks.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0] or 1
-    return max(0, (int(longest) - 1).bit_length())
-
-
 def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUNDS) -> DataFrame:
     """Per chunk: the state entering it, the state after it, whether it is the
     member-day's last chunk, and the number of earlier events in the member-day.
@@ -183,12 +179,38 @@ def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUND
     )
 
 
+def _compose(items: Column, machine: Machine) -> Column:
+    """The function of running an ordered array of ``struct(k, P)`` functions in turn."""
+    ident = F.array(*[F.lit(i) for i in range(machine.n)])
+    return F.aggregate(items, ident, lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
+
+
 def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | None = None,
-                      rounds: int = PREFIX_ROUNDS) -> DataFrame:
-    """``group_by, ds, state`` (an index): the state after each member-day's last event."""
+                      day_keyed: bool = True) -> DataFrame:
+    """``group_by, ds, state`` (an index): the state after each key's last event.
+
+    Only the composition of all of a key's chunk functions is needed, and composition
+    is associative, so it is folded level by level with grouped aggregates: chunks into
+    hours (at most 3,600 per group), hours into the key (at most 24 when keys are
+    member-days).  With ``day_keyed=False`` (keys such as sessions that can outlast a
+    day) hours fold into UTC days first and days into the key.  No window and no
+    array larger than a level's bound is involved.
+    """
     chunks = chunk_events(events) if chunks is None else chunks
-    p = chunk_prefix(chunks, machine, rounds)
-    return p.where("is_last").select(*KEYS, F.col("after").alias("state"))
+    f = chunks.select(*KEYS, F.floor(F.col("chunk") / F.lit(3600)).alias("hour"), "chunk",
+                      chunk_function(machine).alias("P"))
+    hours = (f.groupBy(*KEYS, "hour").agg(F.array_sort(F.collect_list(F.struct(F.col("chunk").alias("k"), "P")))
+                                           .alias("a"))
+             .select(*KEYS, "hour", _compose(F.col("a"), machine).alias("P")))
+    if not day_keyed:
+        hours = (hours.withColumn("day", F.floor(F.col("hour") / F.lit(24)))
+                 .groupBy(*KEYS, "day").agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("k"), "P")))
+                                            .alias("a"))
+                 .select(*KEYS, F.col("day").alias("hour"), _compose(F.col("a"), machine).alias("P")))
+    whole = (hours.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("k"), "P")))
+                                      .alias("a"))
+             .select(*KEYS, _compose(F.col("a"), machine).alias("P")))
+    return whole.select(*KEYS, F.get(F.col("P"), F.lit(machine.start)).alias("state"))
 
 
 def event_steps(events: DataFrame, machine: Machine, payload: Sequence[str] = (),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from eventfunnel.operators.funnel import session_funnel_paths, sessions
 from eventfunnel.operators.events import rank_user_events
-from eventfunnel.operators.machine import chunk_events, rounds_needed
 
 EV = "group_by string, event_name string, event_time timestamp, ds string"
 STEPS = ["/a", "/b", "/c"]
@@ -49,13 +48,6 @@ def test_session_funnel_keeps_progress_past_midnight(spark):
     assert got == {("m", t0): STEPS, ("k", t0): ["/a"]}
 
 
-def test_rounds_cover_the_longest_key(spark):
-    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
-    rows = [ev("m", "/a", t0 + dt.timedelta(seconds=i)) for i in range(5)] + [ev("n", "/a", t0)]
-    ch = chunk_events(spark.createDataFrame(rows, EV))
-    assert rounds_needed(ch) == 3
-
-
 def test_ranks_count_earlier_days(spark):
     t0 = dt.datetime(2026, 3, 2, 23, 59, 59)
     rows = [ev("m", "/a", t0), ev("m", "/a", t0), ev("m", "/b", t0 + dt.timedelta(seconds=2)),
