@@ -92,7 +92,8 @@ def rank_user_events(events: DataFrame) -> DataFrame:
               .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("_sec").alias("_s"),
                       (F.col("_days_before") + F.col("_day_before")).alias("_before")))
     joined = ev.join(before, _keys_eq(("group_by", "ds", "_sec"), ("_g", "_d", "_s"))).drop("_g", "_d", "_s")
-    within = F.rank().over(Window.partitionBy("group_by", "_sec").orderBy("event_time"))
+    # keyed like the join above, so the window needs no exchange of its own
+    within = F.rank().over(Window.partitionBy("group_by", "ds", "_sec").orderBy("event_time"))
     return joined.withColumn("rank", (F.col("_before") + within).cast("int")).drop("_sec", "_before")
 
 
