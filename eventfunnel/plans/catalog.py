@@ -573,7 +573,7 @@ def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:
     steps = funnel_steps(spark, root, BROWSE_TO_PAY)
     base = _run_stream(spark, lambda b, ck: sj.start_incremental(
         message_stream(spark, root), schema, b, ck, sj.live_funnel_recompute(steps), ("group_by", "ds"),
-        available_now=True))
+        available_now=True, keep=F.col("event_name").isin(list(steps))))
     return sj.latest_per_key(spark, f"{base}/out", "group_by string, ds string, states array<string>",
                              ("group_by", "ds"))
 
@@ -582,7 +582,8 @@ def stream_funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
     schema = request_schema_text(spark, root)
     steps = funnel_steps(spark, root, BROWSE_TO_PAY)
     base = _run_stream(spark, lambda b, ck: sj.start_incremental(
-        message_stream(spark, root), schema, b, ck, sj.step_counts_recompute(steps), ("ds",), available_now=True))
+        message_stream(spark, root), schema, b, ck, sj.step_counts_recompute(steps), ("ds",), available_now=True,
+        keep=F.col("event_name").isin(list(steps))))
     return sj.latest_per_key(spark, f"{base}/out", "ds string, step int, member_days long", ("ds", "step"))
 
 

@@ -90,13 +90,15 @@ def start_keyed_ingest(stream: DataFrame, schema_json: str, table: str, quaranti
 def start_incremental(stream: DataFrame, schema_json: str, root: str, checkpoint: str,
                       recompute: Callable[[DataFrame, DataFrame], DataFrame], keys: Sequence[str],
                       trigger: str | None = None, available_now: bool = False,
-                      extra: Sequence = ()) -> StreamingQuery:
+                      extra: Sequence = (), keep=None) -> StreamingQuery:
     """Run ``recompute(history, touched)`` for the keys each micro-batch touches.
 
     ``root/events`` holds the decoded events partitioned by ``ds`` and ``batch_id``;
     ``history`` is that store restricted to the days the batch touched (partition
     pruning); ``touched`` has the batch's distinct ``keys``.  The recomputed rows go
-    to ``root/out/batch_id=<id>`` and bad payloads to ``root/quarantine``.
+    to ``root/out/batch_id=<id>`` and bad payloads to ``root/quarantine``.  ``keep``
+    (a condition on the events) limits the store to the events the job can use, so a
+    funnel job stores only step events and re-reads only those.
     """
     decoded = decode_messages(stream, schema_json)
     store = f"{root.rstrip('/')}/events"
@@ -105,7 +107,10 @@ def start_incremental(stream: DataFrame, schema_json: str, root: str, checkpoint
         spark = df.sparkSession
         df = df.persist()
         _write_batch(quarantine_rows(df), f"{root}/quarantine", batch_id)
-        ev = request_events_of(df, extra).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
+        ev = request_events_of(df, extra)
+        if keep is not None:
+            ev = ev.where(keep)
+        ev = ev.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
         (ev.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ds", "batch_id").parquet(store))
         # the days of one micro-batch: at most one row per calendar day in the batch

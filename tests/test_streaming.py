@@ -43,3 +43,41 @@ def test_keyed_ingest_split_stream_restart_and_replay(spark, sf01):
     split = keyed.resolve_latest(keyed.read_keyed(spark, table)).select("rowkey").distinct().count()
     whole = catalog.stream_keyed_ingest_job(spark, sf01).count()
     assert split == whole > 0
+
+
+def test_live_funnel_over_several_batches_with_a_restart(spark, sf01):
+    """Messages arrive as three files (split mid-day by broker time); the job stops after
+    the first and resumes; late events must still land in their own member-day."""
+    from pyspark.sql import functions as F
+    from eventfunnel.operators.funnel import funnel_paths
+    work = Path(tempfile.mkdtemp(prefix="live-test-"))
+    src = work / "src"
+    src.mkdir()
+    msgs = catalog.log_messages(spark, sf01)
+    lo, hi = msgs.agg(F.min("timestamp"), F.max("timestamp")).first()
+    cut1, cut2 = lo + (hi - lo) / 3, lo + 2 * (hi - lo) / 3
+    parts = [msgs.where(F.col("timestamp") < cut1),
+             msgs.where((F.col("timestamp") >= cut1) & (F.col("timestamp") < cut2)),
+             msgs.where(F.col("timestamp") >= cut2)]
+    schema = catalog.request_schema_text(spark, sf01)
+    steps = catalog.funnel_steps(spark, sf01, catalog.BROWSE_TO_PAY)
+    out, ck = str(work / "out"), str(work / "ck")
+
+    def run():
+        stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"},
+                                              max_files_per_trigger=1)
+        q = sj.start_incremental(stream, schema, out, ck, sj.live_funnel_recompute(steps), ("group_by", "ds"),
+                                 available_now=True, keep=F.col("event_name").isin(list(steps)))
+        q.awaitTermination()
+
+    parts[0].coalesce(1).write.parquet(str(src / "a"))
+    run()
+    parts[1].coalesce(1).write.parquet(str(src / "b"))
+    parts[2].coalesce(1).write.parquet(str(src / "c"))
+    run()
+    live = {(r.group_by, r.ds): list(r.states) for r in
+            sj.latest_per_key(spark, f"{out}/out", "group_by string, ds string, states array<string>",
+                              ("group_by", "ds")).collect()}
+    ev = sj.request_events_of(messages.decode_messages(msgs, schema))
+    batch = {(r.group_by, r.ds): list(r.states) for r in funnel_paths(ev, steps).collect()}
+    assert live == batch and live
