@@ -505,7 +505,12 @@ def message_key_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_request_messages(spark: SparkSession, root: str) -> DataFrame:
-    d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
+    """Decode every message once into a fresh folder (undecodable ones also go to a
+    quarantine table) and report the key fields of each message."""
+    out, _ = jobs.decode_message_table(spark, log_messages(spark, root), request_schema_text(spark, root),
+                                       scratch_path(spark, "messages-decoded"),
+                                       scratch_path(spark, "messages-quarantine"))
+    d = spark.read.parquet(out)
     return d.select("topic", "partition", "offset", messages.message_key_text().alias("key_text"),
                     F.col("record").isNotNull().cast("int").alias("decoded"),
                     F.col("record.requesturi").alias("requesturi"), F.col("record.requestts").alias("requestts"),

@@ -5,6 +5,8 @@
 * :func:`backfill_keyed_table` loads request logs into the keyed event table.
 * :func:`compact_keyed_table` rewrites a keyed table as one resolved table.
 * :func:`dedupe_request_log` writes the request log with redelivered copies removed.
+* :func:`decode_message_table` decodes a table of message payloads once and writes the
+  decoded table and a quarantine of undecodable messages.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from eventfunnel.operators.events import (daily_sequences, filter_event_list, no
                                           rank_user_events, time_usability)
 from eventfunnel.operators.funnel import funnel_paths_from_sequences
 from eventfunnel.operators.quality import deduplicate, rejected_events_report
+from eventfunnel.sources.messages import decode_messages, quarantine_rows
 
 STAGE_SCHEMA = ("group_by string, info array<struct<event_name:string,event_time:timestamp,rank:int>>, "
                 "ds string")
@@ -129,3 +132,14 @@ def dedupe_request_log(log: DataFrame, out: str) -> str:
     The output is written in one grouped pass; ``out`` must not exist yet."""
     deduplicate(log).write.mode("errorifexists").parquet(out)
     return out
+
+
+def decode_message_table(spark: SparkSession, messages: DataFrame, schema_json: str, out: str,
+                         quarantine: str, mode: str = "PERMISSIVE") -> tuple[str, str]:
+    """Decode every payload once (Avro schema text given at run time), write the
+    messages with their decoded ``record`` to ``out`` and the messages that are not
+    valid request records to ``quarantine``.  ``mode="FAILFAST"`` stops at the first
+    bad payload instead.  Both paths must not exist yet."""
+    decode_messages(messages, schema_json, mode).write.mode("errorifexists").parquet(out)
+    quarantine_rows(spark.read.parquet(out)).write.mode("errorifexists").parquet(quarantine)
+    return out, quarantine

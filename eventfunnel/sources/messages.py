@@ -36,6 +36,13 @@ def decode_messages(messages: DataFrame, schema_json: str, mode: str = "PERMISSI
     return decode_avro(messages, schema_json, "value", "record", mode)
 
 
+def quarantine_rows(decoded: DataFrame) -> DataFrame:
+    """Messages whose payload is not a valid request record, with the payload size."""
+    return decoded.where(F.col("record").isNull()).select(
+        "topic", "partition", "offset", "timestamp",
+        F.when(F.col("value").isNotNull(), F.length("value")).cast("int").alias("payload_size"), "value")
+
+
 def read_message_stream(spark: SparkSession, source: str, options: dict | None = None,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a message source as a stream.

@@ -32,7 +32,7 @@ from eventfunnel.functions.time import day_bucket
 from eventfunnel.operators import keyed
 from eventfunnel.operators.events import normalize_events
 from eventfunnel.operators.funnel import funnel_depth, funnel_paths, reached_steps
-from eventfunnel.sources.messages import decode_messages
+from eventfunnel.sources.messages import decode_messages, quarantine_rows
 
 DEFAULT_TRIGGER = "2 minutes"
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "payload_size", "value")
@@ -44,13 +44,6 @@ def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) ->
     return w.start()
 
 
-def quarantine_rows(decoded: DataFrame) -> DataFrame:
-    """Messages whose payload is not a valid request record."""
-    return decoded.where(F.col("record").isNull()).select(
-        "topic", "partition", "offset", "timestamp",
-        F.when(F.col("value").isNotNull(), F.length("value")).cast("int").alias("payload_size"), "value")
-
-
 def request_events_of(decoded: DataFrame, extra: Sequence = ()) -> DataFrame:
     """Canonical events of the valid records (null-time events dropped)."""
     return normalize_events(decoded.where(F.col("record").isNotNull()).select("record.*"), extra=extra)

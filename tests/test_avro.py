@@ -57,3 +57,22 @@ def test_request_messages_decode_to_request_records(spark, sf01):
     d = catalog.decode_request_messages(spark, sf01)
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.sum("decoded").alias("ok")).first()
     assert stats.n > 0 and 0.95 * stats.n <= stats.ok < stats.n
+
+
+def test_decode_job_quarantines_bad_payloads_and_failfast_stops(spark, sf01):
+    import tempfile
+    import pytest
+    from pyspark.sql import functions as F
+    from eventfunnel.plans import catalog, jobs
+    work = tempfile.mkdtemp(prefix="decode-test-")
+    msgs = catalog.log_messages(spark, sf01)
+    schema = catalog.request_schema_text(spark, sf01)
+    out, quarantine = jobs.decode_message_table(spark, msgs, schema, f"{work}/out", f"{work}/q")
+    d = spark.read.parquet(out)
+    q = spark.read.parquet(quarantine)
+    assert d.count() == msgs.count()
+    bad = d.where(F.col("record").isNull()).select("topic", "partition", "offset")
+    assert q.count() == bad.count() > 0
+    assert q.select("topic", "partition", "offset").subtract(bad).count() == 0
+    with pytest.raises(Exception):
+        jobs.decode_message_table(spark, msgs, schema, f"{work}/out2", f"{work}/q2", mode="FAILFAST")
