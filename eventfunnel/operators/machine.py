@@ -110,6 +110,31 @@ class Machine:
         trans = [(k, steps[k - 1] if k > 0 else start_state, steps[k], steps[k]) for k in range(len(steps))]
         return cls.from_transitions([start_state, *steps], start_state, trans)
 
+    @classmethod
+    def union(cls, machines: Sequence[Machine]) -> MachineSet:
+        """Several machines run side by side as one: their state spaces are laid end
+        to end, so one transition function over the joint space moves every machine
+        at once, and one scan serves them all."""
+        total = sum(m.n for m in machines)
+        names: list[str] = []
+        delta: dict[str, list[int]] = {}
+        ords: dict[tuple[int, str], int] = {}
+        starts, offsets = [], []
+        for m in machines:
+            off = len(names)
+            offsets.append(off)
+            starts.append(off + m.start)
+            names += list(m.states)
+            for ev, targets in m.delta.items():
+                arr = delta.setdefault(ev, [-1] * total)
+                for src, tgt in enumerate(targets):
+                    if tgt >= 0:
+                        arr[off + src] = off + tgt
+            for (src, ev), o in m.ords.items():
+                ords[(off + src, ev)] = o
+        joint = cls(tuple(names), starts[0] if starts else 0, {k: tuple(v) for k, v in delta.items()}, ords)
+        return MachineSet(joint, tuple(starts), tuple(m.machine_id for m in machines))
+
     # -- Spark expressions ----------------------------------------------------------
 
     def delta_column(self) -> Column:
@@ -125,6 +150,22 @@ class Machine:
         return F.array(*[F.lit(s) for s in self.states])
 
 
+@dataclass(frozen=True)
+class MachineSet:
+    """Machines laid end to end in one joint state space (see :meth:`Machine.union`):
+    ``starts[i]`` is machine ``i``'s start state in that space."""
+
+    joint: Machine
+    starts: tuple[int, ...]
+    machine_ids: tuple[int | None, ...]
+
+    def starts_column(self) -> Column:
+        return F.array(*[F.lit(s) for s in self.starts])
+
+    def ids_column(self) -> Column:
+        return F.array(*[F.lit(i).cast("long") for i in self.machine_ids])
+
+
 def chunk_events(events: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
     """Group events into ordered one-second chunks per member-day.
 
@@ -156,12 +197,16 @@ def chunk_function(machine: Machine, evs: str = "evs") -> Column:
     return F.aggregate(evs, ident, step)
 
 
-def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUNDS) -> DataFrame:
+def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUNDS,
+                 starts: Sequence[int] | None = None) -> DataFrame:
     """Per chunk: the state entering it, the state after it, whether it is the
     member-day's last chunk, and the number of earlier events in the member-day.
 
     ``rounds`` doublings compose up to ``2 ** rounds`` chunks; the default covers
-    every second of a day."""
+    every second of a day.  With ``starts`` (several machines in one joint space),
+    ``entry`` and ``after`` are arrays with one state per start."""
+    if starts is not None:
+        return _chunk_prefix_vector(chunks, machine, rounds, starts)
     w = Window.partitionBy(*KEYS).orderBy("chunk")
     s = chunks.select(*KEYS, "chunk", "n", chunk_function(machine).alias("P"))
     for r in range(rounds):
@@ -185,18 +230,29 @@ def _compose(items: Column, machine: Machine) -> Column:
     return F.aggregate(items, ident, lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
 
 
-def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | None = None,
-                      day_keyed: bool = True) -> DataFrame:
-    """``group_by, ds, state`` (an index): the state after each key's last event.
+def _chunk_prefix_vector(chunks: DataFrame, machine: Machine, rounds: int, starts: Sequence[int]) -> DataFrame:
+    w = Window.partitionBy(*KEYS).orderBy("chunk")
+    s = chunks.select(*KEYS, "chunk", "n", chunk_function(machine).alias("P"))
+    for r in range(rounds):
+        prev = F.lag("P", 1 << r).over(w)
+        s = s.withColumn("P", F.when(prev.isNull(), F.col("P"))
+                         .otherwise(F.transform(prev, lambda x: F.get(F.col("P"), x))))
+    st = F.array(*[F.lit(x) for x in starts])
+    after = F.transform(st, lambda x: F.get(F.col("P"), x))
+    return s.select(
+        *KEYS, "chunk", "n",
+        F.coalesce(F.lag(after, 1).over(w), st).alias("entry"),
+        after.alias("after"),
+        F.lead("chunk", 1).over(w).isNull().alias("is_last"),
+        F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
+        .alias("offset"),
+    )
 
-    Only the composition of all of a key's chunk functions is needed, and composition
-    is associative, so it is folded level by level with grouped aggregates: chunks into
-    hours (at most 3,600 per group), hours into the key (at most 24 when keys are
-    member-days).  With ``day_keyed=False`` (keys such as sessions that can outlast a
-    day) hours fold into UTC days first and days into the key.  No window and no
-    array larger than a level's bound is involved.
-    """
-    chunks = chunk_events(events) if chunks is None else chunks
+
+def final_state_vector(chunks: DataFrame, machine: Machine, starts: Sequence[int],
+                       day_keyed: bool = True) -> DataFrame:
+    """``group_by, ds, states``: for each start state, the state after the key's last
+    event (indexes in ``machine``'s space); see :func:`final_state_index`."""
     f = chunks.select(*KEYS, F.floor(F.col("chunk") / F.lit(3600)).alias("hour"), "chunk",
                       chunk_function(machine).alias("P"))
     hours = (f.groupBy(*KEYS, "hour").agg(F.array_sort(F.collect_list(F.struct(F.col("chunk").alias("k"), "P")))
@@ -210,7 +266,24 @@ def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | N
     whole = (hours.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("k"), "P")))
                                       .alias("a"))
              .select(*KEYS, _compose(F.col("a"), machine).alias("P")))
-    return whole.select(*KEYS, F.get(F.col("P"), F.lit(machine.start)).alias("state"))
+    st = F.array(*[F.lit(x) for x in starts])
+    return whole.select(*KEYS, F.transform(st, lambda x: F.get(F.col("P"), x)).alias("states"))
+
+
+def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | None = None,
+                      day_keyed: bool = True) -> DataFrame:
+    """``group_by, ds, state`` (an index): the state after each key's last event.
+
+    Only the composition of all of a key's chunk functions is needed, and composition
+    is associative, so it is folded level by level with grouped aggregates: chunks into
+    hours (at most 3,600 per group), hours into the key (at most 24 when keys are
+    member-days).  With ``day_keyed=False`` (keys such as sessions that can outlast a
+    day) hours fold into UTC days first and days into the key.  No window and no
+    array larger than a level's bound is involved.
+    """
+    chunks = chunk_events(events) if chunks is None else chunks
+    v = final_state_vector(chunks, machine, [machine.start], day_keyed)
+    return v.select(*KEYS, F.get(F.col("states"), 0).alias("state"))
 
 
 def event_steps(events: DataFrame, machine: Machine, payload: Sequence[str] = (),
@@ -244,6 +317,44 @@ def event_steps(events: DataFrame, machine: Machine, payload: Sequence[str] = ()
     )
 
 
+def event_steps_joint(chunks: DataFrame, machines: MachineSet, payload: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`event_steps` for several machines in one pass: one row per event and
+    machine with ``machine_id``, ``pos``, and ``src``/``tgt`` as indexes in the joint
+    space (``tgt`` -1 when no transition fired).  The prefix windows and the replay
+    run once for all machines."""
+    joint = machines.joint
+    p = chunk_prefix(chunks, joint, starts=machines.starts).select(
+        F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("chunk").alias("_c"), "entry", "offset")
+    joined = chunks.join(p, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d"))
+                         & (F.col("chunk") == F.col("_c")))
+    delta = joint.delta_column()
+    zero = F.struct(F.col("entry").alias("cur"), F.array().cast("array<array<int>>").alias("src"),
+                    F.array().cast("array<array<int>>").alias("tgt"))
+
+    stay = F.array(*[F.lit(-1) for _ in machines.starts])
+
+    def step(acc: Column, e: Column) -> Column:
+        t = _targets(delta, e["name"])
+        nxt = F.transform(acc["cur"], lambda c: F.coalesce(F.get(t, c), F.lit(-1)))
+        cur = F.transform(acc["cur"], lambda c: F.when(F.get(t, c) >= 0, F.get(t, c)).otherwise(c))
+        # an event no machine knows moves nothing: skip the per-machine look-ups
+        return F.struct(F.when(t.isNull(), acc["cur"]).otherwise(cur).alias("cur"),
+                        F.concat(acc["src"], F.array(acc["cur"])).alias("src"),
+                        F.concat(acc["tgt"], F.array(F.when(t.isNull(), stay).otherwise(nxt))).alias("tgt"))
+
+    folded = F.aggregate("evs", zero, step)
+    rows = joined.select(*KEYS, "offset", F.posexplode(F.arrays_zip(
+        F.col("evs").alias("e"), folded["src"].alias("src"), folded["tgt"].alias("tgt"))).alias("i", "z"))
+    per = rows.select(
+        *KEYS, (F.col("offset") + F.col("i") + 1).cast("int").alias("pos"),
+        F.col("z.e.name").alias("event_name"), F.col("z.e.t").alias("event_time"),
+        *[F.col(f"z.e.{p}").alias(p) for p in payload],
+        F.posexplode(F.arrays_zip(machines.ids_column().alias("id"), F.col("z.src").alias("s"),
+                                  F.col("z.tgt").alias("t"))).alias("m", "v"))
+    return per.select(F.col("v.id").alias("machine_id"), *KEYS, "pos", "event_name", "event_time", *payload,
+                      F.col("v.s").alias("src"), F.col("v.t").alias("tgt"))
+
+
 def state_paths(events: DataFrame, machine: Machine, chunks: DataFrame | None = None) -> DataFrame:
     """``group_by, ds, states``: every state entered that differs from the one before,
     for member-days where at least one such change happened."""
@@ -279,6 +390,20 @@ def final_states_of_days(events: DataFrame, moving: DataFrame, machine: Machine,
     return j.select(*KEYS, F.coalesce(F.col("state"), F.lit(machine.start)).alias("state"))
 
 
+def final_states_of_days_joint(events: DataFrame, chunks: DataFrame, machines: MachineSet) -> DataFrame:
+    """``machine_id, group_by, ds, state`` (joint-space index) for every member-day of
+    ``events`` and every machine; ``chunks`` hold the events that can move some
+    machine.  Member-days none of whose events can move a machine keep its start."""
+    moved = final_state_vector(chunks, machines.joint, machines.starts).withColumnsRenamed(
+        {"group_by": "_g", "ds": "_d"})
+    days = events.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    j = days.join(moved, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d")), "left")
+    states = F.coalesce(F.col("states"), machines.starts_column())
+    x = j.select(*KEYS, F.posexplode(F.arrays_zip(machines.ids_column().alias("id"), states.alias("s")))
+                 .alias("m", "v"))
+    return x.select(F.col("v.id").alias("machine_id"), *KEYS, F.col("v.s").alias("state"))
+
+
 def state_name(machine: Machine, idx: Column) -> Column:
     """The declared name of a state index column."""
     return F.get(machine.state_names_column(), idx)

@@ -206,68 +206,76 @@ def session_funnel_paths(spark: SparkSession, root: str) -> DataFrame:
 
 # -- general state machines -----------------------------------------------------------
 
-def _per_machine(spark: SparkSession, root: str, build, moving_only: bool = False) -> DataFrame:
-    """Run ``build(events, chunks, machine)`` for every configured machine and stack the
-    results.  With ``moving_only`` the chunks hold only events that can move some
-    machine (for results that report no event positions)."""
+def _joint_steps(spark: SparkSession, root: str, moving_only: bool = False) -> tuple[DataFrame, Machine]:
+    """Every configured machine run over the member-days in one pass (their state
+    spaces laid end to end): one row per event and machine with ``source`` and
+    ``target`` names (``target`` null when no transition fired) and the joint-space
+    ``src`` index.  With ``moving_only`` only events that can move some machine are
+    scanned, for results that report no event positions."""
     ev = events_of(spark, root)
     ms = machines_of(spark, root)
     if moving_only:
         ev = fsm.keep_moving_events(ev, ms)
-    chunks = fsm.chunk_events(ev)
-    frames = [build(ev, chunks, m).select(F.lit(m.machine_id).cast("long").alias("machine_id"), "*") for m in ms]
-    return _union(frames)
+    joint = Machine.union(ms)
+    steps = fsm.event_steps_joint(fsm.chunk_events(ev), joint)
+    names = joint.joint.state_names_column()
+    return steps.select("machine_id", "group_by", "ds", "pos", "event_name", "event_time", "src",
+                        F.get(names, F.col("src")).alias("source"),
+                        F.when(F.col("tgt") >= 0, F.get(names, F.col("tgt"))).alias("target"),
+                        ((F.col("tgt") >= 0) & (F.col("tgt") != F.col("src"))).alias("_moved")), joint.joint
 
 
 def _final_states(spark: SparkSession, root: str) -> DataFrame:
     """``machine_id, group_by, ds, state`` for every member-day with an event."""
     ev = events_of(spark, root)
     ms = machines_of(spark, root)
-    moving = fsm.keep_moving_events(ev, ms)
-    chunks = fsm.chunk_events(moving)
-    return _union([fsm.final_states_of_days(ev, moving, m, chunks)
-                   .select(F.lit(m.machine_id).cast("long").alias("machine_id"), "group_by", "ds",
-                           fsm.state_name(m, F.col("state")).alias("state")) for m in ms])
+    joint = Machine.union(ms)
+    chunks = fsm.chunk_events(fsm.keep_moving_events(ev, ms))
+    f = fsm.final_states_of_days_joint(ev, chunks, joint)
+    return f.select("machine_id", "group_by", "ds", F.get(joint.joint.state_names_column(), F.col("state"))
+                    .alias("state"))
 
 
 def state_paths(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: fsm.state_paths(ev, m, chunks=ch), moving_only=True)
+    steps, _ = _joint_steps(spark, root, moving_only=True)
+    changed = steps.where(F.col("_moved"))
+    return (changed.groupBy("machine_id", "group_by", "ds")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "target"))).alias("p"))
+            .select("machine_id", "group_by", "ds", F.transform("p", lambda x: x["target"]).alias("states")))
 
 
 def final_states(spark: SparkSession, root: str) -> DataFrame:
     return _final_states(spark, root)
 
 
-def _steps_named(ev, ch, m: Machine) -> DataFrame:
-    st = fsm.event_steps(ev, m, chunks=ch)
-    return st.select("group_by", "ds", "pos", "event_name", "event_time",
-                     fsm.state_name(m, F.col("src")).alias("source"),
-                     F.when(F.col("tgt") >= 0, fsm.state_name(m, F.col("tgt"))).alias("target"))
-
-
 def fired_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: _steps_named(ev, ch, m).where(F.col("target").isNotNull()))
+    steps, _ = _joint_steps(spark, root)
+    return steps.where(F.col("target").isNotNull()).select(
+        "machine_id", "group_by", "ds", "pos", "event_name", "event_time", "source", "target")
 
 
 def unmatched_events(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: _steps_named(ev, ch, m).where(F.col("target").isNull())
-                        .drop("target"))
+    steps, _ = _joint_steps(spark, root)
+    return steps.where(F.col("target").isNull()).select(
+        "machine_id", "group_by", "ds", "pos", "event_name", "event_time", "source")
 
 
 def transition_fire_counts(spark: SparkSession, root: str) -> DataFrame:
-    def build(ev, ch, m: Machine) -> DataFrame:
-        fired = _steps_named(ev, ch, m).where(F.col("target").isNotNull())
-        counts = fired.groupBy("ds", "source", "event_name", "target").agg(F.count(F.lit(1)).alias("fires"))
-        ord_map = F.create_map(*[x for (s, name), o in sorted(m.ords.items(), key=lambda kv: kv[1])
-                                 for x in (F.lit(f"{m.states[s]}\u0000{name}"), F.lit(o))])
-        o = F.element_at(ord_map, F.concat(F.col("source"), F.lit("\u0000"), F.col("event_name")))
-        return counts.select("ds", o.cast("int").alias("ord"), "source", "event_name", "target", "fires")
-    return _per_machine(spark, root, build, moving_only=True)
+    steps, joint = _joint_steps(spark, root, moving_only=True)
+    fired = steps.where(F.col("target").isNotNull())
+    counts = fired.groupBy("machine_id", "ds", "src", "source", "event_name", "target").agg(
+        F.count(F.lit(1)).alias("fires"))
+    # the declared position of the transition that fired, by joint source index and name
+    ord_map = F.create_map(*[x for (src, name), o in sorted(joint.ords.items())
+                             for x in (F.lit(f"{src}\u0000{name}"), F.lit(o))])
+    o = F.element_at(ord_map, F.concat(F.col("src").cast("string"), F.lit("\u0000"), F.col("event_name")))
+    return counts.select("machine_id", "ds", o.cast("int").alias("ord"), "source", "event_name", "target", "fires")
 
 
 def unmatched_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: _steps_named(ev, ch, m).where(F.col("target").isNull())
-                        .groupBy("source", "event_name").agg(F.count(F.lit(1)).alias("events")))
+    steps, _ = _joint_steps(spark, root)
+    return (steps.where(F.col("target").isNull()).groupBy("machine_id", "source", "event_name")
+            .agg(F.count(F.lit(1)).alias("events")))
 
 
 def final_state_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -276,9 +284,8 @@ def final_state_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return _per_machine(spark, root, lambda ev, ch, m: fsm.state_paths(ev, m, chunks=ch)
-                        .groupBy(F.array_join("states", ",").alias("path"))
-                        .agg(F.count(F.lit(1)).alias("member_days")), moving_only=True)
+    return (state_paths(spark, root).groupBy("machine_id", F.array_join("states", ",").alias("path"))
+            .agg(F.count(F.lit(1)).alias("member_days")))
 
 
 def machine_state_reachability(spark: SparkSession, root: str) -> DataFrame:

@@ -166,3 +166,32 @@ def test_sessions_split_on_gaps_across_midnight(spark):
     starts = sorted({r.session_start for r in funnel.sessions(df, 1800).collect()})
     assert starts == [ts[0], ts[2]]
     assert F is not None
+
+
+def test_machines_run_side_by_side_as_one(spark):
+    """Several machines in one joint scan give each machine's own plain fold."""
+    rnd = random.Random(9)
+    letters = "ABCDE"
+    machines = []
+    for mid in range(3):
+        states = [f"q{i}" for i in range(rnd.randint(2, 6))]
+        trans = [(o, rnd.choice(states), rnd.choice(letters), rnd.choice(states + ["undeclared"]))
+                 for o in range(rnd.randint(3, 12))]
+        machines.append(Machine.from_transitions(states, states[0], trans, machine_id=mid + 10))
+    joint = Machine.union(machines)
+    days = {f"u{g}": "".join(rnd.choice(letters + "_") for _ in range(rnd.randint(1, 15))) for g in range(12)}
+    data = [r for g, seq in days.items() for r in rows(seq, g=g, spread=rnd.choice([0, 1, 5000]))]
+    df = spark.createDataFrame(data, SCHEMA)
+    chunks = fsm.chunk_events(df)
+    got_steps = {}
+    for r in fsm.event_steps_joint(chunks, joint).collect():
+        got_steps.setdefault((r.machine_id, r.group_by), []).append((r.pos, r.src, r.tgt))
+    finals = {(r.machine_id, r.group_by): r.state for r in fsm.final_states_of_days_joint(df, chunks, joint).collect()}
+    for i, m in enumerate(machines):
+        off = joint.starts[i] - m.start
+        for g, seq in days.items():
+            names = [None if c == "_" else c for c in seq]
+            final, _, steps = fold(m, names)
+            want = [(p + 1, s + off, t + off if t >= 0 else -1) for p, (s, t) in enumerate(steps)]
+            assert sorted(got_steps[(m.machine_id, g)]) == want
+            assert finals[(m.machine_id, g)] == final + off
