@@ -101,14 +101,14 @@ class Machine:
         return cls(states, 0, {n: tuple(v) for n, v in delta.items()}, ords)
 
     @classmethod
-    def named_funnel(cls, steps: Sequence[str], start_state: str = "^") -> Machine:
+    def named_funnel(cls, steps: Sequence[str], start_state: str = "^", machine_id: int | None = None) -> Machine:
         """A funnel whose states are named after its steps: a repeated step is one state,
         so ``A,B,A,C`` forms a cycle.  Transition ``k`` leads from ``steps[k-1]`` (the
         start for ``k = 1``) to ``steps[k]``; for one state and name the lowest ``k`` wins."""
         if start_state in steps:
             raise ValueError(f"start state {start_state!r} clashes with a step name")
         trans = [(k, steps[k - 1] if k > 0 else start_state, steps[k], steps[k]) for k in range(len(steps))]
-        return cls.from_transitions([start_state, *steps], start_state, trans)
+        return cls.from_transitions([start_state, *steps], start_state, trans, machine_id)
 
     @classmethod
     def union(cls, machines: Sequence[Machine]) -> MachineSet:

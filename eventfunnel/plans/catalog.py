@@ -129,20 +129,6 @@ def approx_members_per_step(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("members")))
 
 
-def _named_funnel_paths(spark: SparkSession, root: str) -> list[tuple[int, DataFrame, Machine]]:
-    ev = events_of(spark, root)
-    out = []
-    for f in read_funnels(scan_parquet(spark, table_path(root, "funnels"))):
-        m = Machine.named_funnel(f.steps, start_state=_fresh_start(f.steps))
-        if len(set(f.steps)) == len(f.steps):
-            # distinct steps: named states move exactly like positions, no cycles
-            out.append((f.funnel_id, funnel.funnel_paths(ev, f.steps), m))
-            continue
-        kept = filter_event_list(ev, f.steps)
-        out.append((f.funnel_id, fsm.state_paths(kept, m), m))
-    return out
-
-
 def _fresh_start(steps) -> str:
     start = "^"
     while start in steps:
@@ -150,39 +136,44 @@ def _fresh_start(steps) -> str:
     return start
 
 
+def _all_funnel_steps(spark: SparkSession, root: str) -> tuple[DataFrame, Machine, dict]:
+    """Every configured funnel as a machine with states named after its steps, all run
+    in one joint scan over the events named like some step.  Returns the fired
+    transitions (``machine_id`` is the funnel id; ``src``, ``tgt`` joint indexes), the
+    joint machine and each funnel's steps."""
+    fs = read_funnels(scan_parquet(spark, table_path(root, "funnels")))
+    ms = [Machine.named_funnel(f.steps, _fresh_start(f.steps), f.funnel_id) for f in fs]
+    joint = Machine.union(ms)
+    ev = fsm.keep_moving_events(events_of(spark, root), ms)
+    fired = fsm.event_steps_joint(fsm.chunk_events(ev), joint).where(F.col("tgt") >= 0)
+    return fired, joint.joint, {f.funnel_id: f.steps for f in fs}
+
+
 def all_funnels_paths(spark: SparkSession, root: str) -> DataFrame:
     """Paths of every configured funnel, states named after steps (repeats form cycles)."""
-    return _union([p.select(F.lit(fid).cast("long").alias("funnel_id"), "group_by", "ds", "states")
-                   for fid, p, _ in _named_funnel_paths(spark, root)])
+    fired, joint, _ = _all_funnel_steps(spark, root)
+    names = joint.state_names_column()
+    moved = fired.where(F.col("tgt") != F.col("src"))
+    return (moved.groupBy("machine_id", "group_by", "ds")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "tgt"))).alias("p"))
+            .select(F.col("machine_id").alias("funnel_id"), "group_by", "ds",
+                    F.transform("p", lambda x: F.get(names, x["tgt"])).alias("states")))
 
 
 def all_funnels_step_counts(spark: SparkSession, root: str) -> DataFrame:
     """Member-days that ever took transition k of each funnel, over the whole period."""
-    ev = events_of(spark, root)
-    frames = []
-    for f in read_funnels(scan_parquet(spark, table_path(root, "funnels"))):
-        names = F.array(*[F.lit(s) for s in f.steps])
-        if len(set(f.steps)) == len(f.steps):
-            r = funnel.reached_steps(funnel.funnel_depth(ev, f.steps))
-            frames.append(r.groupBy("step").agg(F.count(F.lit(1)).alias("member_days"))
-                          .select(F.lit(f.funnel_id).cast("long").alias("funnel_id"),
-                                  F.col("step").cast("int").alias("step"),
-                                  F.get(names, F.col("step") - 1).alias("step_name"), "member_days"))
-            continue
-        m = Machine.named_funnel(f.steps, start_state=_fresh_start(f.steps))
-        kept = filter_event_list(ev, f.steps)
-        st = fsm.event_steps(kept, m).where(F.col("tgt") >= 0)
-        ords = m.ords
-        # transition k (1-based) is the one declared at position k-1
-        ord_map = F.create_map(*[x for (s, name), o in sorted(ords.items(), key=lambda kv: kv[1])
-                                 for x in (F.lit(f"{s}\u0000{name}"), F.lit(o + 1))])
-        k = F.element_at(ord_map, F.concat(F.col("src").cast("string"), F.lit("\u0000"), F.col("event_name")))
-        taken = st.select("group_by", "ds", k.alias("step")).distinct()
-        frames.append(taken.groupBy("step").agg(F.count(F.lit(1)).alias("member_days"))
-                      .select(F.lit(f.funnel_id).cast("long").alias("funnel_id"),
-                              F.col("step").cast("int").alias("step"),
-                              F.get(names, F.col("step") - 1).alias("step_name"), "member_days"))
-    return _union(frames)
+    fired, joint, steps = _all_funnel_steps(spark, root)
+    # transition k (1-based) is the one declared at position k-1, found by joint source and name
+    k_map = F.create_map(*[x for (src, name), o in sorted(joint.ords.items())
+                           for x in (F.lit(f"{src}\u0000{name}"), F.lit(o + 1))])
+    k = F.element_at(k_map, F.concat(F.col("src").cast("string"), F.lit("\u0000"), F.col("event_name")))
+    taken = fired.select("machine_id", "group_by", "ds", k.alias("step")).distinct()
+    step_names = F.create_map(*[x for fid, st in sorted(steps.items())
+                                for x in (F.lit(fid).cast("long"), F.array(*[F.lit(n) for n in st]))])
+    return (taken.groupBy("machine_id", "step").agg(F.count(F.lit(1)).alias("member_days"))
+            .select(F.col("machine_id").alias("funnel_id"), F.col("step").cast("int").alias("step"),
+                    F.get(F.element_at(step_names, F.col("machine_id")), F.col("step") - 1).alias("step_name"),
+                    "member_days"))
 
 
 def step_labels(spark: SparkSession, root: str) -> DataFrame:

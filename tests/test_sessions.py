@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from eventfunnel.operators.funnel import session_funnel_paths, sessions
 from eventfunnel.operators.events import rank_user_events
