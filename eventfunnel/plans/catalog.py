@@ -32,6 +32,7 @@ PAY_PATH = "/api/pay/confirm"
 
 
 def request_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw request-log table of a folder."""
     return scan_parquet(spark, table_path(root, "request_log"))
 
 
@@ -41,10 +42,12 @@ def events_of(spark: SparkSession, root: str, extra=()) -> DataFrame:
 
 
 def funnel_steps(spark: SparkSession, root: str, funnel_id: int) -> tuple[str, ...]:
+    """The trimmed step list of one configured funnel."""
     return read_funnel(scan_parquet(spark, table_path(root, "funnels")), funnel_id).steps
 
 
 def machines_of(spark: SparkSession, root: str) -> list[Machine]:
+    """Every configured state machine, compiled."""
     cfgs = read_machines(scan_parquet(spark, table_path(root, "state_machines")),
                          scan_parquet(spark, table_path(root, "machine_transitions")))
     return [Machine.from_transitions(c.states, c.start_state, c.transitions, c.machine_id) for c in cfgs]
@@ -88,31 +91,38 @@ def browse_to_pay_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and step of the main funnel: the member-days that reached it."""
     return funnel.funnel_step_counts(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
 def funnel_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, step-to-step conversion of the main funnel (reached / previous)."""
     return funnel.funnel_conversion_rates(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
 def funnel_segment_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Completion of the main funnel by app version of each member-day's first step event."""
     ev = events_of(spark, root, extra=[F.col("requestheaders.mmappver").alias("mmappver")])
     return funnel.funnel_segment_conversion(ev, funnel_steps(spark, root, BROWSE_TO_PAY), "mmappver")
 
 
 def member_best_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per known member: the furthest step reached on any day, its first day, and active days."""
     return funnel.member_best_reach(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
 def cohort_conversion_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Members by first active day, and the share completing the funnel within seven days."""
     return funnel.cohort_conversion(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY), 7)
 
 
 def funnel_drop_off_next_uri(spark: SparkSession, root: str) -> DataFrame:
+    """Where member-days that stopped short of the last step went next."""
     return funnel.funnel_drop_off_next_uri(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
 def funnel_step_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile seconds between consecutive step matches."""
     return funnel.funnel_step_latency_quantiles(events_of(spark, root),
                                                 funnel_steps(spark, root, BROWSE_TO_PAY))
 
@@ -228,6 +238,7 @@ def _final_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_paths(spark: SparkSession, root: str) -> DataFrame:
+    """States each member-day entered, per configured machine (self-loops leave no trace)."""
     steps, _ = _joint_steps(spark, root, moving_only=True)
     changed = steps.where(F.col("_moved"))
     return (changed.groupBy("machine_id", "group_by", "ds")
@@ -236,22 +247,26 @@ def state_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_states(spark: SparkSession, root: str) -> DataFrame:
+    """The state each member-day ends in, per configured machine."""
     return _final_states(spark, root)
 
 
 def fired_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event that takes a transition, per machine, self-loops included."""
     steps, _ = _joint_steps(spark, root)
     return steps.where(F.col("target").isNotNull()).select(
         "machine_id", "group_by", "ds", "pos", "event_name", "event_time", "source", "target")
 
 
 def unmatched_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event that finds no transition from the current state, per machine."""
     steps, _ = _joint_steps(spark, root)
     return steps.where(F.col("target").isNull()).select(
         "machine_id", "group_by", "ds", "pos", "event_name", "event_time", "source")
 
 
 def transition_fire_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each declared transition fires per machine and day."""
     steps, joint = _joint_steps(spark, root, moving_only=True)
     fired = steps.where(F.col("target").isNotNull())
     counts = fired.groupBy("machine_id", "ds", "src", "source", "event_name", "target").agg(
@@ -264,17 +279,20 @@ def transition_fire_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events that found no transition, per machine, state and event name."""
     steps, _ = _joint_steps(spark, root)
     return (steps.where(F.col("target").isNull()).groupBy("machine_id", "source", "event_name")
             .agg(F.count(F.lit(1)).alias("events")))
 
 
 def final_state_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Member-days ending in each state, per machine and day."""
     return (_final_states(spark, root).groupBy("machine_id", "ds", "state")
             .agg(F.count(F.lit(1)).alias("member_days")))
 
 
 def state_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct state paths per machine and how many member-days followed each."""
     return (state_paths(spark, root).groupBy("machine_id", F.array_join("states", ",").alias("path"))
             .agg(F.count(F.lit(1)).alias("member_days")))
 
@@ -289,48 +307,59 @@ def machine_state_reachability(spark: SparkSession, root: str) -> DataFrame:
 # -- traffic reports ------------------------------------------------------------------
 
 def daily_active_members(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct members and all requests per day."""
     return analytics.daily_active_members(events_of(spark, root))
 
 
 def approx_daily_active_members(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct members per day."""
     return analytics.approx_daily_active_members(events_of(spark, root))
 
 
 def top_uris_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most requested paths of each day."""
     return analytics.top_uris_per_day(events_of(spark, root), 10)
 
 
 def approx_top_uris(spark: SparkSession, root: str) -> DataFrame:
+    """Paths with at least 1% of the day's requests, found in one aggregation pass."""
     return analytics.heavy_uris_per_day(events_of(spark, root), 0.01)
 
 
 def crawler_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members with bursts of more than 20 requests inside one second."""
     return analytics.crawler_members(events_of(spark, root), 20)
 
 
 def member_day_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: member-days, events, and the largest member-day with its member."""
     return analytics.member_day_size_profile(events_of(spark, root))
 
 
 def uri_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of consecutive request pairs within member-days."""
     return analytics.uri_transition_counts(events_of(spark, root))
 
 
 def next_uri_model(spark: SparkSession, root: str) -> DataFrame:
+    """Most likely next path after each path, with its probability."""
     return analytics.next_uri_model(events_of(spark, root))
 
 
 def uri_absorption_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a member-day passing through each path goes on to pay."""
     return markov.absorption_probability(events_of(spark, root), PAY_PATH)
 
 
 def sessionize_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each known member's sessions, split by 30 minutes of inactivity across midnight."""
     ev = events_of(spark, root).where(F.col("group_by").isNotNull())
     return analytics.sessionize(funnel.sessions(ev, 30 * 60)).select(
         "group_by", "session_start", "session_end", "events", "first_uri", "last_uri")
 
 
 def rejected_events_report(spark: SparkSession, root: str) -> DataFrame:
+    """Request rows the funnel jobs cannot use, counted by reason."""
     return quality.rejected_events_report(request_log(spark, root))
 
 
@@ -342,6 +371,7 @@ def dedupe_request_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_request_body(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of the JSON request bodies; invalid JSON gives nulls."""
     return quality.parse_request_body(request_log(spark, root))
 
 
@@ -382,6 +412,7 @@ LOOKUP_MEMBER = "42"
 
 
 def keyed_events(spark: SparkSession, root: str) -> DataFrame:
+    """All stored rows of the keyed event table."""
     return keyed.read_keyed(spark, table_path(root, "keyed_events"))
 
 
@@ -392,6 +423,7 @@ def keyed_full_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_key_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved keyed rows whose row key lies in a byte-order range."""
     lo, hi = KEY_RANGE
     s = keyed.keyed_scan(keyed.key_range(keyed_events(spark, root), lo, hi, True, False),
                          "info struct<event_name: string>")
@@ -399,6 +431,7 @@ def keyed_key_range_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_time_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events in a millisecond range, each once, through the time-first keys."""
     lo, hi = TIME_RANGE_MS
     r = keyed.resolve_latest(keyed.time_range(keyed_events(spark, root), lo, hi))
     return r.select("rowkey", F.regexp_extract("rowkey", keyed.TIME_FIRST_13, 1).cast("long").alias("timestamp"),
@@ -407,6 +440,7 @@ def keyed_time_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_user_history(spark: SparkSession, root: str) -> DataFrame:
+    """One member's stored events through the member-first keys, exact member only."""
     r = keyed.resolve_latest(keyed.member_history(keyed_events(spark, root), LOOKUP_MEMBER))
     return r.select("rowkey", F.substring("rowkey", len(LOOKUP_MEMBER) + 2, 13).cast("long").alias("event_ms"),
                     keyed.cell("info", "event_name").alias("event_name"),
@@ -423,16 +457,19 @@ def keyed_member_time_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_raw_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored cell of the resolved keyed table, as text."""
     return keyed.raw_cells(keyed.resolve_latest(keyed_events(spark, root)))
 
 
 def keyed_latest_write(spark: SparkSession, root: str) -> DataFrame:
+    """The latest write per row key, with the number of distinct stored versions."""
     r = keyed.resolve_latest(keyed_events(spark, root))
     return r.select("rowkey", "batch_id", "written_at", keyed.cell("info", "event_time").alias("event_time_text"),
                     keyed.cell("info", "event_name").alias("event_name"), "versions")
 
 
 def keyed_typed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed cells decoded by a declared value schema; missing or malformed cells are null."""
     s = keyed.keyed_scan(keyed_events(spark, root),
                          "info struct<event_time: bigint, event_name: string>, meta struct<src: string>")
     return s.select("rowkey", F.col("value.info.event_time").alias("event_time"),
@@ -440,16 +477,19 @@ def keyed_typed_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_row_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored row's timestamp: event time for time-first keys, write time otherwise."""
     k = keyed_events(spark, root)
     return k.select("rowkey", "batch_id",
                     keyed.row_key_timestamp(F.col("rowkey"), F.col("written_at")).alias("timestamp"))
 
 
 def keyed_member_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's stored events per UTC day, each event once."""
     return keyed.member_daily_counts(keyed_events(spark, root))
 
 
 def keyed_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Events stored under only one of their two row keys."""
     return keyed.orphan_rows(keyed_events(spark, root))
 
 
@@ -490,14 +530,17 @@ def daily_funnel_day_overwrite(spark: SparkSession, root: str) -> DataFrame:
 # -- message topic --------------------------------------------------------------------
 
 def log_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message-topic table with the broker source's columns."""
     return spark.read.schema(messages.MESSAGE_SCHEMA).parquet(table_path(root, "log_messages"))
 
 
 def request_schema_text(spark: SparkSession, root: str) -> str:
+    """The request record's Avro schema text."""
     return messages.avro_schema_text(scan_parquet(spark, table_path(root, "avro_schemas")))
 
 
 def message_key_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's binary key read as UTF-8 text."""
     return log_messages(spark, root).select("topic", "partition", "offset",
                                             messages.message_key_text().alias("key_text"))
 
@@ -518,12 +561,14 @@ def decode_request_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def records_to_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each decoded payload rendered as JSON text, nulls included."""
     d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
     return d.select("topic", "partition", "offset",
                     F.to_json("record", {"ignoreNullFields": "false"}).alias("json"))
 
 
 def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How late events reach the topic, by event day and lateness bucket."""
     d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root))
     return analytics.lateness_profile(d.where(F.col("record").isNotNull()))
 
@@ -545,6 +590,7 @@ def _run_stream(spark: SparkSession, start) -> str:
 
 
 def stream_keyed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream messages into a fresh keyed table and read it back resolved."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_keyed_ingest(
         message_stream(spark, root), schema, f"{b}/keyed", f"{b}/quarantine", ck, available_now=True))
@@ -554,6 +600,7 @@ def stream_keyed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream messages into member-day event lists (no late limit) and read the latest."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_incremental(
         message_stream(spark, root), schema, b, ck, sj.daily_lists_recompute("yyyyMMdd"), ("group_by", "ds"),
@@ -564,6 +611,7 @@ def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_sequence_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Stream member-day event lists emitted once a day closes under a watermark."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_watermarked_daily_lists(
         message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
@@ -572,6 +620,7 @@ def stream_daily_sequence_watermarked(spark: SparkSession, root: str) -> DataFra
 
 
 def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the main funnel's member-day progress and read the latest state per key."""
     schema = request_schema_text(spark, root)
     steps = funnel_steps(spark, root, BROWSE_TO_PAY)
     base = _run_stream(spark, lambda b, ck: sj.start_incremental(
@@ -582,6 +631,7 @@ def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream running per-day step counts of the main funnel and read the latest."""
     schema = request_schema_text(spark, root)
     steps = funnel_steps(spark, root, BROWSE_TO_PAY)
     base = _run_stream(spark, lambda b, ck: sj.start_incremental(
@@ -591,6 +641,7 @@ def stream_funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_uri_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream requests per path and UTC hour, late events counted in their own hour."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_hourly_uri_counts(
         message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
@@ -599,6 +650,7 @@ def stream_hourly_uri_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_member_last_seen_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream a per-member latest-request table merged batch by batch."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_member_last_seen(
         message_stream(spark, root), schema, f"{b}/members", ck, available_now=True))
@@ -606,6 +658,7 @@ def stream_member_last_seen_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_decoded_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every message decoded to JSON (console and Parquet) and read it back."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_decoded_preview(
         message_stream(spark, root), schema, f"{b}/out", ck, available_now=True, console=False))
@@ -614,6 +667,7 @@ def stream_decoded_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_corrupt_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the keyed ingestion and read back its quarantine of bad payloads."""
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_keyed_ingest(
         message_stream(spark, root), schema, f"{b}/keyed", f"{b}/quarantine", ck, available_now=True))
