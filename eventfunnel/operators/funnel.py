@@ -225,6 +225,64 @@ def funnel_time_limited(events: DataFrame, steps: Sequence[str], limit_seconds:
     return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
 
 
+def _latest_starts(prev: DataFrame, cur: DataFrame) -> DataFrame:
+    """For each ``cur`` event: ``b`` = the greatest ``b`` among ``prev`` events that come
+    before it in its member-day (order by time, then name), null when there is none.
+
+    A running maximum, computed without a window over raw events: one-second chunks
+    hold a chunk's own events in order; a window over the member-day's chunk
+    summaries (at most 86,400) carries the maximum of earlier chunks in."""
+    sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
+    item = F.struct(F.col("event_time").alias("t"), F.col("event_name").isNull().alias("nl"),
+                    F.col("event_name").alias("name"), F.col("kind"), F.col("b"))
+    items = (prev.select(*KEYS, "event_time", "event_name", F.lit(0).alias("kind"), "b")
+             .unionByName(cur.select(*KEYS, "event_time", "event_name", F.lit(1).alias("kind"),
+                                     F.lit(None).cast("long").alias("b"))))
+    chunks = (items.groupBy(*KEYS, sec.alias("chunk"))
+              .agg(F.array_sort(F.collect_list(item)).alias("evs"), F.max("b").alias("m")))
+    w = Window.partitionBy(*KEYS).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("carry", F.max("m").over(w))
+    zero = F.struct(F.col("carry").alias("run"), F.array().cast("array<long>").alias("out"))
+
+    def step(acc, e):
+        run = F.when(e["kind"] == 0, F.greatest(acc["run"], e["b"])).otherwise(acc["run"])
+        out = F.when(e["kind"] == 1, F.concat(acc["out"], F.array(acc["run"]))).otherwise(acc["out"])
+        return F.struct(run.alias("run"), out.alias("out"))
+
+    folded = F.aggregate("evs", zero, step)
+    curs = F.filter("evs", lambda e: e["kind"] == 1)
+    return (carried.select(*KEYS, F.explode(F.arrays_zip(curs.alias("e"), folded["out"].alias("b"))).alias("z"))
+            .select(*KEYS, F.col("z.e.t").alias("event_time"), F.col("z.e.name").alias("event_name"),
+                    F.col("z.b").alias("b")))
+
+
+def funnel_window_paths(events: DataFrame, steps: Sequence[str], window_seconds: int = 1800) -> DataFrame:
+    """Funnel paths where the whole funnel must complete within ``window_seconds`` of
+    its first step: a member-day reaches step k when some events e1..ek, in order,
+    are named steps 1..k and ek is at most the window after e1.
+
+    For every event named step j, ``b`` is the latest start (time of e1) of any chain
+    through steps 1..j ending at it: ``b`` of a step-1 event is its own time, and ``b``
+    of a step-j event is the greatest ``b`` of the step-(j-1) events before it.  The
+    latest start is the one most likely to fit, so step k is reached exactly when some
+    step-k event lies within the window of its ``b``.  Each step is one running
+    maximum over chunk summaries, so no pairs of events are formed.
+    """
+    if any(a == b for a, b in zip(steps, steps[1:])):
+        raise ValueError("a step repeated right after itself is not supported by the window funnel")
+    lim = int(window_seconds) * 1_000_000
+    kept = filter_event_list(events, steps).select(*KEYS, "event_time", "event_name")
+    prev = kept.where(F.col("event_name") == steps[0]).withColumn("b", F.unix_micros("event_time"))
+    reached = [prev.select(*KEYS).distinct().withColumn("depth", F.lit(1))]
+    for j in range(1, len(steps)):
+        cur = kept.where(F.col("event_name") == steps[j])
+        prev = _latest_starts(prev, cur).where(F.col("b").isNotNull())
+        fits = (F.unix_micros("event_time") - F.col("b")) <= lim
+        reached.append(prev.where(fits).select(*KEYS).distinct().withColumn("depth", F.lit(j + 1)))
+    depth = reduce(lambda a, b: a.unionByName(b), reached).groupBy(*KEYS).agg(F.max("depth").alias("depth"))
+    return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
+
+
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Attach ``session_start`` to each event: a member's session starts at its first
     event and after any gap longer than ``gap_seconds``, regardless of midnight.

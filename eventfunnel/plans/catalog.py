@@ -199,6 +199,12 @@ def funnel_time_limited(spark: SparkSession, root: str) -> DataFrame:
                                       limit_seconds=30 * 60)
 
 
+def funnel_window_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel paths where the whole main funnel completes within 30 minutes of step 1."""
+    return funnel.funnel_window_paths(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY),
+                                      window_seconds=30 * 60)
+
+
 def session_funnel_paths(spark: SparkSession, root: str) -> DataFrame:
     """Funnel paths per 30-minute-gap session instead of per day."""
     ev = events_of(spark, root).where(F.col("group_by").isNotNull())

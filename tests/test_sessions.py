@@ -55,3 +55,22 @@ def test_ranks_count_earlier_days(spark):
                  rank_user_events(spark.createDataFrame(rows, EV)).collect())
     assert [x[2] for x in got if x[0] == "m"] == [1, 1, 3, 4]
     assert [x[2] for x in got if x[0] == ""] == [1, 2]
+
+
+def test_window_funnel_measures_from_the_first_step(spark):
+    from eventfunnel.operators.funnel import funnel_window_paths
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        # each step within 20 minutes of the one before, but 40 minutes from step 1: only two steps fit
+        ev("slow", "/a", t0), ev("slow", "/b", t0 + 20 * m), ev("slow", "/c", t0 + 40 * m),
+        # an early start that cannot fit and a later one that does: the later start decides
+        ev("late", "/a", t0), ev("late", "/a", t0 + 50 * m), ev("late", "/b", t0 + 55 * m),
+        ev("late", "/c", t0 + 70 * m),
+        # steps out of order never chain; a repeated copy changes nothing
+        ev("order", "/b", t0), ev("order", "/a", t0 + m), ev("order", "/a", t0 + m), ev("order", "/c", t0 + 2 * m),
+        ev(None, "/a", t0), ev(None, "/b", t0 + 30 * m),
+    ]
+    got = {r.group_by: list(r.states) for r in
+           funnel_window_paths(spark.createDataFrame(rows, EV), STEPS, 1800).collect()}
+    assert got == {"slow": ["/a", "/b"], "late": STEPS, "order": ["/a"], None: ["/a", "/b"]}
