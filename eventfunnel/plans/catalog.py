@@ -660,7 +660,7 @@ def stream_member_last_seen_upsert(spark: SparkSession, root: str) -> DataFrame:
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_member_last_seen(
         message_stream(spark, root), schema, f"{b}/members", ck, available_now=True))
-    return sj.latest_version(spark, f"{base}/members")
+    return sj.read_last_seen(spark, f"{base}/members")
 
 
 def stream_decoded_preview(spark: SparkSession, root: str) -> DataFrame:

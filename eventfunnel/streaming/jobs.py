@@ -212,58 +212,66 @@ def start_quarantine(stream: DataFrame, schema_json: str, out: str, checkpoint:
 # -- merge into a table ---------------------------------------------------------------
 
 LAST_SEEN_SCHEMA = "group_by string, last_time timestamp, last_uri string, events long"
+# Micro-batches between snapshots of a merged member table.
+SNAPSHOT_EVERY = 16
+
+
+def _merge_last_seen(parts: DataFrame) -> DataFrame:
+    """Merge rows of the member table: the latest request (greatest time, then the
+    greatest name) and the summed event counts, per member."""
+    order = F.struct(F.col("last_time"), F.col("last_uri").isNotNull(), F.col("last_uri"))
+    return parts.groupBy("group_by").agg(
+        F.max_by(F.struct("last_time", "last_uri"), order).alias("m"),
+        F.sum("events").cast("long").alias("events")).select(
+        "group_by", F.col("m.last_time").alias("last_time"), F.col("m.last_uri").alias("last_uri"), "events")
 
 
 def start_member_last_seen(stream: DataFrame, schema_json: str, table: str, checkpoint: str,
-                           trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+                           trigger: str | None = None, available_now: bool = False,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Merge each micro-batch into a per-member table of the latest request seen.
 
-    Version ``n`` of the table (``table/batch_id=n``) is the merge of batch ``n`` into
-    the newest version below ``n``, so replaying a batch rewrites the same version."""
+    The table is kept the way log-structured stores keep one: micro-batch ``n``
+    writes only its own members' merged rows to ``table/deltas/batch_id=n``, and
+    every ``snapshot_every`` batches the newest snapshot and the deltas after it are
+    merged into ``table/snapshots/upto=n``.  A batch costs work in proportion to its
+    own size, a snapshot in proportion to the table.  Every folder is written with
+    overwrite and depends only on earlier batches, so a replayed batch rewrites the
+    same rows.  :func:`read_last_seen` merges the newest snapshot with later deltas.
+    """
     ev = request_events_of(decode_messages(stream, schema_json)).where(F.col("group_by").isNotNull())
+    root = table.rstrip("/")
 
     def each(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        order = F.struct(F.col("event_time"), F.col("event_name").isNotNull(), F.col("event_name"))
-        b = df.groupBy("group_by").agg(F.max_by(F.struct(F.col("event_time").alias("t"),
-                                                        F.col("event_name").alias("u")), order).alias("m"),
-                                       F.count(F.lit(1)).alias("n"))
-        prev = _previous_version(spark, table, batch_id)
-        if prev is None:
-            merged = b.select("group_by", F.col("m.t").alias("last_time"), F.col("m.u").alias("last_uri"),
-                              F.col("n").alias("events"))
-        else:
-            old = spark.read.schema(LAST_SEEN_SCHEMA).parquet(prev)
-            j = old.join(b, "group_by", "full")
-            newer = F.col("m.t").isNotNull() & (F.col("last_time").isNull() | (F.col("m.t") > F.col("last_time"))
-                                                | ((F.col("m.t") == F.col("last_time"))
-                                                   & (F.col("m.u") > F.col("last_uri"))))
-            merged = j.select("group_by",
-                              F.when(newer, F.col("m.t")).otherwise(F.col("last_time")).alias("last_time"),
-                              F.when(newer, F.col("m.u")).otherwise(F.col("last_uri")).alias("last_uri"),
-                              (F.coalesce("events", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long")
-                              .alias("events"))
-        _write_batch(merged, table, batch_id)
+        rows = df.select("group_by", F.col("event_time").alias("last_time"), F.col("event_name").alias("last_uri"),
+                         F.lit(1).cast("long").alias("events"))
+        _write_batch(_merge_last_seen(rows), f"{root}/deltas", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            merged = read_last_seen(df.sparkSession, root, upto=batch_id)
+            merged.write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(batch_id)}")
 
     return _start(ev.writeStream.foreachBatch(each), checkpoint, trigger, available_now)
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(f"{LAST_SEEN_SCHEMA}, batch_id long").parquet(table)
-
-
-def _previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    """The folder of the newest committed version below ``batch_id``, if any."""
+def _newest_snapshot(spark: SparkSession, root: str, upto: int) -> int | None:
     try:
-        best = _versions(spark, table).where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        snaps = spark.read.schema(f"{LAST_SEEN_SCHEMA}, upto long").parquet(f"{root}/snapshots")
     except AnalysisException:
         return None
-    return None if best is None else f"{table.rstrip('/')}/batch_id={best}"
+    return snaps.where(F.col("upto") <= upto).agg(F.max("upto")).first()[0]
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of a merged table."""
-    v = _previous_version(spark, table, 2 ** 62)
-    if v is None:
-        return spark.createDataFrame([], LAST_SEEN_SCHEMA)
-    return spark.read.schema(LAST_SEEN_SCHEMA).parquet(v)
+def read_last_seen(spark: SparkSession, table: str, upto: int = 2 ** 62) -> DataFrame:
+    """The merged member table as of micro-batch ``upto``: the newest snapshot at or
+    below it, merged with the deltas after that snapshot."""
+    root = table.rstrip("/")
+    snap = _newest_snapshot(spark, root, upto)
+    try:
+        deltas = spark.read.schema(f"{LAST_SEEN_SCHEMA}, batch_id long").parquet(f"{root}/deltas")
+    except AnalysisException:
+        deltas = spark.createDataFrame([], f"{LAST_SEEN_SCHEMA}, batch_id long")
+    after = -1 if snap is None else snap
+    parts = deltas.where((F.col("batch_id") > after) & (F.col("batch_id") <= upto)).drop("batch_id")
+    if snap is not None:
+        parts = parts.unionByName(spark.read.schema(LAST_SEEN_SCHEMA).parquet(f"{root}/snapshots/upto={snap}"))
+    return _merge_last_seen(parts)

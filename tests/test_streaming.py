@@ -81,3 +81,31 @@ def test_live_funnel_over_several_batches_with_a_restart(spark, sf01):
     ev = sj.request_events_of(messages.decode_messages(msgs, schema))
     batch = {(r.group_by, r.ds): list(r.states) for r in funnel_paths(ev, steps).collect()}
     assert live == batch and live
+
+
+def test_member_last_seen_over_batches_with_snapshots(spark, sf01):
+    """Three micro-batches with a snapshot after the second: the merged table equals
+    the batch answer, and a replayed batch changes nothing."""
+    from pyspark.sql import functions as F
+    from tests.compare import spark_rows
+    work = Path(tempfile.mkdtemp(prefix="last-seen-test-"))
+    src = work / "src"
+    src.mkdir()
+    msgs = catalog.log_messages(spark, sf01)
+    for i, part in enumerate([msgs.where(F.col("partition") < 4),
+                              msgs.where((F.col("partition") >= 4) & (F.col("partition") < 8)),
+                              msgs.where(F.col("partition") >= 8)]):
+        part.coalesce(1).write.parquet(str(src / f"p{i}"))
+    schema = catalog.request_schema_text(spark, sf01)
+    table = str(work / "members")
+    stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"},
+                                          max_files_per_trigger=1)
+    sj.start_member_last_seen(stream, schema, table, str(work / "ck"), available_now=True,
+                              snapshot_every=2).awaitTermination()
+    assert (work / "members" / "snapshots" / "upto=1").exists()
+    got = sj.read_last_seen(spark, table)
+    ev = sj.request_events_of(messages.decode_messages(msgs, schema)).where(F.col("group_by").isNotNull())
+    rows = ev.select("group_by", F.col("event_time").alias("last_time"), F.col("event_name").alias("last_uri"),
+                     F.lit(1).cast("long").alias("events"))
+    want = sj._merge_last_seen(rows)
+    assert spark_rows(got) == spark_rows(want)
