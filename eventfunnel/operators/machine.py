@@ -22,9 +22,13 @@ split the way a parallel prefix computation is:
 3. **Prefix.**  Outputs that need the state entering every chunk use a window over
    the member-day's chunk summaries (at most 86,400) that composes the functions
    with log-depth doubling (``P_j <- P_j o P_(j - 2^r)``, 17 rounds), also giving the
-   running event offset, without any per-member array.
+   running event offset, without any per-member array.  A row composes only in the
+   rounds where it has that many predecessors, so a short member-day costs little
+   beyond the window look-ups.
 4. **Replay.**  Only outputs that need per-event detail (fired transitions, paths)
    join the entry state back to the chunks and fold each chunk once more.
+5. **Several machines** are laid end to end in one joint state space
+   (:meth:`Machine.union`), so steps 1-4 run once for all of them.
 
 Everything is built from Spark's own higher-order functions and windows; no Python
 runs per row.
