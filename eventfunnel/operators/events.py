@@ -85,7 +85,8 @@ def rank_user_events(events: DataFrame) -> DataFrame:
     earlier = Window.unboundedPreceding, -1
     in_day = per_sec.withColumn("_day_before", F.coalesce(F.sum("_n").over(
         Window.partitionBy("group_by", "ds").orderBy("_sec").rowsBetween(*earlier)), F.lit(0)))
-    days = per_sec.groupBy("group_by", "ds").agg(F.sum("_n").alias("_dn"))
+    # grouped from the window's output, which is already clustered by member and day
+    days = in_day.groupBy("group_by", "ds").agg(F.sum("_n").alias("_dn"))
     days = days.select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.coalesce(F.sum("_dn").over(
         Window.partitionBy("group_by").orderBy("ds").rowsBetween(*earlier)), F.lit(0)).alias("_days_before"))
     before = (in_day.join(days, _keys_eq(("group_by", "ds"), ("_g", "_d")))
