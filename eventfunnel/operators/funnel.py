@@ -181,9 +181,35 @@ def funnel_time_limited(events: DataFrame, steps: Sequence[str], limit_seconds:
     """Funnel paths where each step follows the previous one within ``limit_seconds``.
 
     A member-day reaches step k when some events e1..ek, in order, are named steps
-    1..k and each follows the previous within the limit.  Identical events are
-    grouped with a count.  Step k's reachable events come from step k-1's through an
-    exact bucketed look-up: with buckets as wide as the limit, an event at time t can
+    1..k and each follows the previous within the limit.  An event named step j can
+    continue a chain exactly when the latest earlier event that ends a valid chain
+    through step j-1 is within the limit (a later predecessor is never worse), so
+    each step is one running maximum over chunk summaries, as in
+    :func:`funnel_window_paths`.  A step repeated right after itself needs copies of
+    one event to chain to each other and goes through :func:`_time_limited_with_repeats`.
+    """
+    if any(a == b for a, b in zip(steps, steps[1:])):
+        return _time_limited_with_repeats(events, steps, limit_seconds)
+    lim = int(limit_seconds) * 1_000_000
+    kept = filter_event_list(events, steps).select(*KEYS, "event_time", "event_name")
+    prev = kept.where(F.col("event_name") == steps[0]).withColumn("b", F.unix_micros("event_time"))
+    reached = [prev.select(*KEYS).distinct().withColumn("depth", F.lit(1))]
+    for j in range(1, len(steps)):
+        cur = kept.where(F.col("event_name") == steps[j])
+        linked = F.col("b").isNotNull() & (F.unix_micros("event_time") - F.col("b") <= lim)
+        # the events that end a valid chain through step j; their own time is what the next step needs
+        prev = _latest_starts(prev, cur).where(linked).withColumn("b", F.unix_micros("event_time"))
+        reached.append(prev.select(*KEYS).distinct().withColumn("depth", F.lit(j + 1)))
+    depth = reduce(lambda a, b: a.unionByName(b), reached).groupBy(*KEYS).agg(F.max("depth").alias("depth"))
+    return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
+
+
+def _time_limited_with_repeats(events: DataFrame, steps: Sequence[str], limit_seconds: int) -> DataFrame:
+    """:func:`funnel_time_limited` for step lists that repeat a step right after itself.
+
+    Identical events are grouped with a count.  Step k's reachable events come from
+    step k-1's through an exact bucketed look-up: with buckets as wide as the limit,
+    an event at time t can
     only be preceded in time by events of its own bucket (any earlier one qualifies)
     or of the previous bucket (the latest one decides).  Each look-up joins against
     one summary row per member-day and bucket, so no pairs are formed.

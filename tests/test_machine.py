@@ -143,7 +143,8 @@ def brute_time_limited(names_times, steps, limit):
     return best
 
 
-def test_time_limited_funnel_matches_brute_force(spark):
+@pytest.mark.parametrize("steps", [["A", "B", "C"], ["A", "B", "A"], ["A", "A", "B"]])
+def test_time_limited_funnel_matches_brute_force(spark, steps):
     rnd = random.Random(3)
     data, want = [], {}
     for g in range(40):
@@ -153,9 +154,9 @@ def test_time_limited_funnel_matches_brute_force(spark):
             t += dt.timedelta(seconds=rnd.choice([0, 5, 600, 1700, 1900, 3600]))
             evs.append((t, rnd.choice(["A", "B", "C", "X"])))
         data += [(str(g), "2024-01-01", t_, n_) for t_, n_ in evs]
-        want[str(g)] = brute_time_limited(evs, ["A", "B", "C"], 1800)
+        want[str(g)] = brute_time_limited(evs, steps, 1800)
     df = spark.createDataFrame(data, SCHEMA)
-    got = {r.group_by: len(r.states) for r in funnel.funnel_time_limited(df, ["A", "B", "C"], 1800).collect()}
+    got = {r.group_by: len(r.states) for r in funnel.funnel_time_limited(df, steps, 1800).collect()}
     assert got == {g: k for g, k in want.items() if k > 0}
 
 
