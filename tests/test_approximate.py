@@ -79,3 +79,30 @@ def test_json_rendering_round_trips_to_the_record(spark, sf01):
     assert bad.count() == 0
     assert back.where(F.col("json").isNull() != F.col("record").isNull()).count() == 0
     assert not math.isnan(back.count())
+
+
+def test_lateness_profile_matches_a_python_count(spark, sf01):
+    import datetime as dt
+    import re
+    from collections import Counter
+    schema = catalog.request_schema_text(spark, sf01)
+    d = messages.decode_messages(catalog.log_messages(spark, sf01), schema)
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$")
+    want = Counter()
+    for r in d.where("record IS NOT NULL").select("timestamp", "record.requestts").collect():
+        text = r.requestts
+        if text is None or not iso.match(text):
+            continue
+        body = text.rstrip("Z").replace("T", " ")
+        frac = body[20:] if len(body) > 19 else ""
+        try:
+            t = dt.datetime.strptime(body[:19], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        t += dt.timedelta(microseconds=int((frac + "000000")[:6]) if frac else 0)
+        late = (r.timestamp - t).total_seconds()
+        bucket = ("early" if late < 0 else "under_1m" if late < 60 else "under_1h" if late < 3600
+                  else "under_1d" if late < 86400 else "later")
+        want[(text[:10], bucket)] += 1
+    got = {(r.ds, r.bucket): r.messages for r in catalog.message_lateness_profile(spark, sf01).collect()}
+    assert got == dict(want)
