@@ -6,8 +6,9 @@ and general state machines over each member's daily sequence, and stores events
 in a keyed Parquet table that can be read by member or by time range.
 
 Every operator is a plain function from DataFrame to DataFrame built from Spark's
-own functions; nothing is collected to the driver except small configuration
-tables (funnel step lists and state machine definitions).
+own functions; no event data is collected to the driver, only size-checked
+configuration tables (funnel step lists, state machine definitions, the Avro
+schema) and small summaries such as convergence bounds.
 """
 
 __version__ = "0.1.0"
