@@ -109,3 +109,20 @@ def test_member_last_seen_over_batches_with_snapshots(spark, sf01):
                      F.lit(1).cast("long").alias("events"))
     want = sj._merge_last_seen(rows)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_decoded_preview_prints_records_untruncated(spark, sf01, capsys):
+    from pyspark.sql import functions as F
+    work = Path(tempfile.mkdtemp(prefix="preview-test-"))
+    src = work / "src"
+    msgs = catalog.log_messages(spark, sf01)
+    few = msgs.where(F.col("partition") == 0).orderBy("offset").limit(3)
+    few.coalesce(1).write.parquet(str(src / "a"))
+    schema = catalog.request_schema_text(spark, sf01)
+    stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"})
+    sj.start_decoded_preview(stream, schema, None, str(work / "ck"), available_now=True).awaitTermination()
+    printed = capsys.readouterr().out
+    decoded = messages.decode_messages(few, schema).select(
+        F.to_json("record", {"ignoreNullFields": "false"}).alias("j")).collect()
+    longest = max((r.j for r in decoded if r.j), key=len)
+    assert longest in printed and len(longest) > 100
