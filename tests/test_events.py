@@ -74,3 +74,17 @@ def test_dropped_rows_are_reported(spark):
     n = normalize_events(log).count()
     m = time_usability(log).first()
     assert n == 12 and m["dropped_null_time"] == 1 and m["rows"] == 13
+
+
+def test_json_records_are_parsed_strictly(spark):
+    from eventfunnel.operators.quality import parse_json_records
+    # made-up request bodies: one good, mistyped fields, a cut-off body, an array, trailing junk
+    texts = ['{"goodsId": 5, "qty": 2, "coupon": "A", "items": [{"goodsId": 1, "qty": 1}]}',
+             '{"goodsId": "5", "qty": 2.5, "coupon": 123}', '{"goodsId": 5, "qty": 2',
+             '[1, 2]', '{"goodsId": 7} x', None]
+    df = spark.createDataFrame([(t,) for t in texts], "b string")
+    schema = "goodsId long, qty int, coupon string, items array<struct<goodsId:long,qty:int>>"
+    got = [r.j for r in df.select(parse_json_records(F.col("b"), schema).alias("j")).collect()]
+    assert (got[0].goodsId, got[0].qty, got[0].coupon, len(got[0].items)) == (5, 2, "A", 1)
+    assert (got[1].goodsId, got[1].qty, got[1].coupon) == (None, None, None)
+    assert got[2] is None and got[3] is None and got[4] is None and got[5] is None
