@@ -18,6 +18,8 @@ after each doubling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame
@@ -48,7 +50,6 @@ def absorption_probability(events: DataFrame, target: str, tolerance: float = 1e
     Lineage is cut with ``checkpoint()`` after each doubling.
     """
     spark = events.sparkSession
-    sc = spark.sparkContext
     checkpoint_root(spark)
     named = events.where(F.col("event_name").isNotNull())
     # c(a, b) and c(a, END) in one pass; the counts have one row per pair of paths
@@ -69,12 +70,22 @@ def absorption_probability(events: DataFrame, target: str, tolerance: float = 1e
     y = _blocks(probs.where(F.col("to_uri") == target).withColumn("j", F.lit(0)), k, 1, block)
     ones = _blocks(index.select(F.col("idx").alias("i"), F.lit(0).alias("j"), F.lit(1.0).alias("v")), k, 1, block)
     m, y = q.persist(StorageLevel.MEMORY_AND_DISK), y.persist(StorageLevel.MEMORY_AND_DISK)
+    unchecked = 0
     for d in range(max_doublings):
-        # every p lies in [0, 1], so the error left is at most the largest row sum of Q^m
-        bound = m.multiply(ones).toCoordinateMatrix().entries.map(lambda e: e.value).fold(0.0, max)
-        if bound < tolerance:
-            break
+        if unchecked == 0:
+            # every p lies in [0, 1], so the error left is at most the largest row sum of Q^m
+            bound = m.multiply(ones).toCoordinateMatrix().entries.map(lambda e: e.value).fold(0.0, max)
+            if bound < tolerance:
+                break
+            if bound <= 0.5:
+                # row sums are a submultiplicative norm, so r more squarings leave at most
+                # bound ** (2 ** r): the doublings still needed are known without checking
+                unchecked = max(1, math.ceil(math.log2(math.log(tolerance) / math.log(bound))))
         y, m = m.multiply(y).add(y), m.multiply(m)
+        if unchecked:
+            unchecked -= 1
+            if unchecked == 0:
+                break
         if (d + 1) % CUT_EVERY == 0:
             y, m = _cut(y), _cut(m)
         else:
