@@ -71,3 +71,18 @@ def test_missing_and_malformed_cells_are_null(spark):
                                     "meta struct<src: string>").alias("v")).first().v
     assert r.info.event_time is None and r.info.event_name is None and r.meta.src == "s"
     assert F is not None
+
+
+def test_reads_through_the_compacted_table_give_the_same_answers(spark, sf01, tmp_path):
+    from eventfunnel.plans import catalog, jobs
+    from tests.compare import spark_rows
+    src = f"{sf01}/keyed_events.parquet"
+    out = jobs.compact_keyed_table(spark, src, str(tmp_path / "compacted"))
+    compacted = spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long"))
+    original = keyed.read_keyed(spark, src)
+    schema = "info struct<event_time: bigint, event_name: string>, meta struct<src: string>"
+    assert spark_rows(keyed.keyed_scan(compacted, schema)) == spark_rows(keyed.keyed_scan(original, schema))
+    lo, hi = catalog.TIME_RANGE_MS
+    a = keyed.resolve_latest(keyed.time_range(compacted, lo, hi)).select("rowkey", "cells")
+    b = keyed.resolve_latest(keyed.time_range(original, lo, hi)).select("rowkey", "cells")
+    assert spark_rows(a) == spark_rows(b)
