@@ -86,3 +86,16 @@ def test_reads_through_the_compacted_table_give_the_same_answers(spark, sf01, tm
     a = keyed.resolve_latest(keyed.time_range(compacted, lo, hi)).select("rowkey", "cells")
     b = keyed.resolve_latest(keyed.time_range(original, lo, hi)).select("rowkey", "cells")
     assert spark_rows(a) == spark_rows(b)
+
+
+def test_backfill_reports_rejections_and_writes_both_keys(spark, sf01, tmp_path):
+    from eventfunnel.operators.quality import rejected_events_report
+    from eventfunnel.plans import catalog, jobs
+    log = catalog.request_log(spark, sf01)
+    path, rejected = jobs.backfill_keyed_table(spark, log, str(tmp_path / "k"), batch_id=0, written_at=5)
+    assert rejected == {r.reason: r.rows for r in rejected_events_report(log).collect()}
+    stored = keyed.read_keyed(spark, str(tmp_path / "k"))
+    ev = keyed.parse_event_keys(stored)
+    forms = ev.groupBy("member", "event_ms").agg(F.count_distinct("form").alias("n"))
+    assert forms.where("n != 2").count() == 0
+    assert stored.where(F.col("written_at") != 5).count() == 0
