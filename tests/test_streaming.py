@@ -126,3 +126,26 @@ def test_decoded_preview_prints_records_untruncated(spark, sf01, capsys):
         F.to_json("record", {"ignoreNullFields": "false"}).alias("j")).collect()
     longest = max((r.j for r in decoded if r.j), key=len)
     assert longest in printed and len(longest) > 100
+
+
+def test_hourly_counts_over_batches_keep_late_events_in_their_hour(spark, sf01):
+    from pyspark.sql import functions as F
+    from tests.compare import spark_rows
+    work = Path(tempfile.mkdtemp(prefix="hourly-test-"))
+    src = work / "src"
+    msgs = catalog.log_messages(spark, sf01)
+    lo, hi = msgs.agg(F.min("timestamp"), F.max("timestamp")).first()
+    cut = lo + (hi - lo) / 2
+    msgs.where(F.col("timestamp") < cut).coalesce(1).write.parquet(str(src / "a"))
+    msgs.where(F.col("timestamp") >= cut).coalesce(1).write.parquet(str(src / "b"))
+    schema = catalog.request_schema_text(spark, sf01)
+    stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"},
+                                          max_files_per_trigger=1)
+    out = str(work / "out")
+    sj.start_hourly_uri_counts(stream, schema, out, str(work / "ck"), available_now=True).awaitTermination()
+    got = sj.latest_per_key(spark, out, "window_start timestamp, requesturi string, requests long",
+                            ("window_start", "requesturi"))
+    ev = sj.request_events_of(messages.decode_messages(msgs, schema)).where(F.col("event_name").isNotNull())
+    want = ev.groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
+                      F.col("event_name").alias("requesturi")).agg(F.count(F.lit(1)).alias("requests"))
+    assert spark_rows(got) == spark_rows(want)
