@@ -149,3 +149,25 @@ def test_hourly_counts_over_batches_keep_late_events_in_their_hour(spark, sf01):
     want = ev.groupBy(F.date_trunc("hour", "event_time").alias("window_start"),
                       F.col("event_name").alias("requesturi")).agg(F.count(F.lit(1)).alias("requests"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_daily_lists_over_batches_take_late_events_into_their_day(spark, sf01):
+    from pyspark.sql import functions as F
+    from tests.compare import spark_rows
+    work = Path(tempfile.mkdtemp(prefix="daily-lists-test-"))
+    src = work / "src"
+    msgs = catalog.log_messages(spark, sf01)
+    lo, hi = msgs.agg(F.min("timestamp"), F.max("timestamp")).first()
+    cut = lo + (hi - lo) / 2
+    msgs.where(F.col("timestamp") < cut).coalesce(1).write.parquet(str(src / "a"))
+    msgs.where(F.col("timestamp") >= cut).coalesce(1).write.parquet(str(src / "b"))
+    schema = catalog.request_schema_text(spark, sf01)
+    stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"},
+                                          max_files_per_trigger=1)
+    root = str(work / "lists")
+    sj.start_incremental(stream, schema, root, str(work / "ck"), sj.daily_lists_recompute("yyyyMMdd"),
+                         ("group_by", "ds"), available_now=True).awaitTermination()
+    got = sj.latest_per_key(spark, f"{root}/out",
+                            "group_by string, ds string, info array<struct<event_name:string,event_time:timestamp>>",
+                            ("group_by", "ds"))
+    assert spark_rows(got) == spark_rows(catalog.stream_daily_sequence_job(spark, sf01))
