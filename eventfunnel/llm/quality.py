@@ -18,8 +18,10 @@ from eventfunnel.llm.common import texts
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
-# Documents on which rules are timed; the verdicts do not depend on them, only the order of the rules.
-SAMPLE_ROWS = 2_000
+# Documents on which rules are timed, and the most bytes of one.  The driver reads these few; the
+# verdicts do not depend on them, only the order of the rules.
+SAMPLE_ROWS = 1_000
+SAMPLE_BYTES = 1 << 16
 
 
 class Page:
@@ -105,36 +107,21 @@ RULES = (
 )
 
 
-def order_rules(sample: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
+def order_rules(sample: list[bytes], rules: tuple[Rule, ...] = RULES) -> tuple[Rule, ...]:
     """The rules, those first that reject the most of what is left per second they take.
 
-    Every rule runs alone on every text of the sample.  What comes back is one row for each
-    distinct combination of verdicts, with its count, and the time each rule took.  Rules are
-    then taken greedily, so one that only repeats an earlier rule's rejections moves back.
+    Every rule runs alone on every text of the sample.  Rules are then taken greedily, so one
+    that only repeats an earlier rule's rejections moves back.
     """
-    if len(rules) < 2:
-        return rules
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        combos, spent = Counter(), [0.0] * len(rules)
-        for b in batches:
-            for data in b.column(1).cast(pa.binary()).to_pylist():
-                verdicts = 0
-                for i, r in enumerate(rules):
-                    page = Page(data)  # a fresh one, so the rule pays for the measures it needs
-                    began = time.perf_counter()
-                    verdicts |= bool(r.rejects(page)) << i
-                    spent[i] += time.perf_counter() - began
-                combos[verdicts] += 1
-        yield pa.RecordBatch.from_pylist(
-            [{"verdicts": v, "n": n, "spent": spent if k == 0 else None} for k, (v, n) in enumerate(combos.items())],
-            schema=pa.schema([("verdicts", pa.int64()), ("n", pa.int64()), ("spent", pa.list_(pa.float64()))]))
-
-    got = sample.mapInArrow(profile, "verdicts long, n long, spent array<double>")
-    total = got.groupBy("verdicts").agg(F.sum("n").alias("n"), *[
-        F.sum(F.col("spent")[i]).alias(f"s{i}") for i in range(len(rules))]).collect()
-    spent = [sum(r[f"s{i}"] or 0 for r in total) + 1e-9 for i in range(len(rules))]
-    left = {r.verdicts: r.n for r in total}
+    left, spent = Counter(), [1e-9] * len(rules)
+    for data in sample:
+        verdicts = 0
+        for i, r in enumerate(rules):
+            page = Page(data)  # a fresh one, so the rule pays for the measures it needs
+            began = time.perf_counter()
+            verdicts |= bool(r.rejects(page)) << i
+            spent[i] += time.perf_counter() - began
+        left[verdicts] += 1
     order, todo = [], list(range(len(rules)))
     while todo:
         gain = {i: sum(n for v, n in left.items() if v >> i & 1) / spent[i] for i in todo}
@@ -156,7 +143,8 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures:
     columns of ``docs`` are not read.
     """
     data = texts(docs, id_col, text_col)
-    ordered = order_rules(data.limit(sample_rows), rules)
+    sample = data.where(F.octet_length("text") <= SAMPLE_BYTES).select("text").take(sample_rows)
+    ordered = order_rules([r.text.encode() for r in sample], rules)
     arrow = pa.schema([("doc_id", pa.int64()), *[(m, pa.int64()) for m in measures],
                        ("kept", pa.bool_()), ("rejected_by", pa.string())])
 
