@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventfunnel.llm.common import Memo, texts
+from eventfunnel.llm.common import Memo, sliced, texts
 
 # White space as Unicode defines it; Python's own \s holds four more control characters.
 _WS = r"\t-\r \x85\xa0  -     　"
@@ -30,6 +30,8 @@ SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 NO_RANK = (1 << 31) - 1
 BUCKETS = 4096
 LONG_PIECE = 256
+# Pieces a task remembers before it starts afresh, and half the words.
+CACHED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,7 +138,7 @@ def encoder(ranks: dict[bytes, int], known: dict[str, list[int]]):
     runs = re.compile(r"\s\s").search
     pack = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
     ready = {w: pack(ids) for w, ids in known.items()}
-    piece = Memo(lambda p: ready.get(p) or pack(_merge(p.encode(), ranks)))
+    piece = Memo(lambda p: ready.get(p) or pack(_merge(p.encode(), ranks)), CACHED_PIECES)
     whole = lambda text: b"".join([piece[p] for p in split(text)])
 
     def spaced(word: str) -> bytes:
@@ -145,7 +147,7 @@ def encoder(ranks: dict[bytes, int], known: dict[str, list[int]]):
             return piece[" " + letters] + (piece[word[len(letters):]] if len(letters) < len(word) else b"")
         return whole(" " + word)
 
-    after_space = Memo(spaced)
+    after_space = Memo(spaced, 2 * CACHED_PIECES)
     newline = piece["\n"]
 
     def encode(text: str) -> bytes:
@@ -176,7 +178,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], vocabulary_words: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks, known)
-        for b in batches:
+        for b in sliced(batches):
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array([encode(t) for t in b.column(1).to_pylist()], pa.binary())],
                 names=["doc_id", "ids"])
@@ -191,7 +193,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: t for t, rank in ranks.items()}
-        for b in batches:
+        for b in sliced(batches):
             out = [None if ids is None else b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                    for ids in b.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(out, pa.binary())], names=[*names, "decoded"])
