@@ -86,7 +86,7 @@ def _links(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """For every candidate: where the chain that starts there leaves its split, and its last record in the split."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "split", "start", "leaves", "last", "length"]
-        types = [pa.string(), *[pa.int64()] * 5]
+        types = [pa.int64()] * 6
         for (file, split), part in _splits(batches):
             starts, following, at = [], [], 0
             for *_, data in part:
@@ -100,7 +100,7 @@ def _links(spark: SparkSession, rows: DataFrame) -> DataFrame:
                     [leaves[s][1] for s in starts], [at] * len(starts)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)], names=names)
 
-    return rows.mapInArrow(run, "file string, split long, start long, leaves long, last long, length long")
+    return rows.mapInArrow(run, "file long, split long, start long, leaves long, last long, length long")
 
 
 def _entries(links: DataFrame) -> DataFrame:
@@ -145,14 +145,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     joined again.  A chain that breaks, in a damaged file, ends there.
     """
     rows = (spark.read.option("lineSep", MAGIC).text(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+            .select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                     F.col("value").cast("binary").alias("data")))
     entries = written(_entries(written(_links(spark, rows), "warc-links")), "warc-entries")
     placed = rows.join(entries, ["file", "split"]).select("file", "split", "base", "entry", "before", "data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "record", "at", "whole", "data"]
-        types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
         for (file, _, at, expected, record), part in _splits(batches, extra=3):
             out = []
             for *_, data in part:
@@ -170,8 +170,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    pieces = written(placed.mapInArrow(run, "file string, record long, at long, whole boolean, data binary"),
-                     "warc-pieces")
+    # both kinds of pieces are cut from the archives when read, rather than from a second copy of them
+    pieces = placed.mapInArrow(run, "file long, record long, at long, whole boolean, data binary")
     joined = (pieces.where("not whole").groupBy("file", "record")
               .agg(F.array_sort(F.collect_list(F.struct("at", "data"))).alias("parts"))
               .select(F.array_join(F.transform("parts", lambda p: p.data.cast("string")), MAGIC).cast("binary")
