@@ -133,7 +133,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id
 
     Texts are dealt out by ranges of ids before they are encoded, so each task writes one
     stretch of the corpus.  A row of the Parquet files holds up to ``CHUNK_IDS`` ids of whole
-    documents: ``part`` and ``seq`` (its place in the order), ``ids`` (16 bits each where the
+    documents: ``part`` and ``seq`` (its place in the order), ``before`` (the part's ids before it), ``ids`` (16 bits each where the
     vocabulary allows, else 32), and the document ids and the ends of the documents as
     Elias-Fano sequences.  Null and empty texts are documents of one id, the end.  Rows
     without a document id come first, marked by ``nulls``.
@@ -144,19 +144,20 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id
     end, width = np.array([end_id], dtype).tobytes(), int(dtype[-1])
     seq = pa.struct([("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary())])
     arrow = pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("n_docs", pa.int32()), ("nulls", pa.int32()),
-                       ("first_id", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()), ("ids", pa.binary()),
+                       ("first_id", pa.int64()), ("before", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()), ("ids", pa.binary()),
                        ("doc_ids", seq), ("ends", seq)])
     fields = lambda e: {"low_bits": e.low_bits, "low": e.low, "high": e.high}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, count = word_encoder(tokenizer_json, dtype), TaskContext.get().partitionId(), 0
+        before = 0
 
         def chunk(ids: list, data: list) -> pa.RecordBatch:
             known = np.array([i for i in ids if i is not None], np.int64)
             first = int(known[0]) if len(known) else 0
             ends = np.cumsum([len(d) // width for d in data])
             row = {"part": part, "seq": count, "n_docs": len(ids), "nulls": len(ids) - len(known), "first_id": first,
-                   "n_ids": int(ends[-1]), "width": width, "ids": b"".join(data),
+                   "before": before, "n_ids": int(ends[-1]), "width": width, "ids": b"".join(data),
                    "doc_ids": fields(EliasFano.of(known - first)), "ends": fields(EliasFano.of(ends))}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
@@ -166,6 +167,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id
                 new = encode(t) + end
                 if ids and held + len(new) > CHUNK_IDS * width:
                     yield chunk(ids, data)
+                    before += held // width
                     ids, data, held, count = [], [], 0, count + 1
                 ids.append(i)
                 data.append(new)
@@ -176,7 +178,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id
     ef = "struct<low_bits:int,low:binary,high:binary>"
     (texts(docs, id_col, text_col).repartitionByRange(F.col("doc_id").asc_nulls_first())
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
-     .mapInArrow(run, "part int, seq int, n_docs int, nulls int, first_id long, n_ids long, width int, ids binary, "
+     .mapInArrow(run, "part int, seq int, n_docs int, nulls int, first_id long, before long, n_ids long, width int, ids binary, "
                       f"doc_ids {ef}, ends {ef}").write.parquet(path))
 
 
@@ -190,11 +192,6 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     base, before = {}, 0
     for p in sorted(part):
         base[p], before = before, before + part[p]
-    from pyspark.sql import Window
-    w = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    # places are worked out on the small columns and joined to the rows, whose ids stay where they are
-    place = rows.select("part", "seq", F.coalesce(F.sum("n_ids").over(w), F.lit(0)).alias("before"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
@@ -208,4 +205,4 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(starts + base[r["part"]] + r["before"]), pa.array(out, pa.binary())],
                     names=["doc_id", "start", "ids"])
 
-    return rows.join(place, ["part", "seq"]).mapInArrow(run, "doc_id long, start long, ids binary")
+    return rows.mapInArrow(run, "doc_id long, start long, ids binary")
