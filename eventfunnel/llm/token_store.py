@@ -192,6 +192,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     base, before = {}, 0
     for p in sorted(part):
         base[p], before = before, before + part[p]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
