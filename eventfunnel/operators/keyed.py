@@ -17,6 +17,7 @@ import json
 import re
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,6 +84,15 @@ def write_keyed_batches(rows: DataFrame, table: str, written_at: int | None = No
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
 
 
+def batch_ids(spark: SparkSession, table: str) -> set[int]:
+    """Ids of the batches a table holds: one small row per batch; none if there is no table yet."""
+    try:
+        rows = spark.read.schema("rowkey string, batch_id long").parquet(table)
+    except AnalysisException:
+        return set()
+    return {int(r.batch_id) for r in rows.select("batch_id").distinct().collect()}
+
+
 # -- reading --------------------------------------------------------------------------
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:

@@ -79,10 +79,11 @@ class Machine:
         if start_state not in names:
             names.insert(0, start_state)
         index = {s: i for i, s in enumerate(names)}
+        declared = set(states)  # an undeclared start is a state to begin in, but no transition leaves it
         delta: dict[str, list[int]] = {}
         ords: dict[tuple[int, str], int] = {}
         for o, src, ev, tgt in sorted(transitions, key=lambda t: t[0]):
-            if src not in index or tgt not in index or ev is None:
+            if src not in declared or tgt not in declared or ev is None:
                 continue
             s = index[src]
             if (s, ev) in ords:

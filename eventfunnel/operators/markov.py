@@ -90,6 +90,8 @@ def absorption_probability(events: DataFrame, target: str, tolerance: float = 1e
             y, m = _cut(y), _cut(m)
         else:
             y, m = y.persist(StorageLevel.MEMORY_AND_DISK), m.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        raise RuntimeError(f"absorption did not converge to {tolerance} in {max_doublings} doublings")
     yv = spark.createDataFrame(y.toCoordinateMatrix().entries.map(lambda e: (int(e.i), float(e.value))),
                                "idx long, y double")
     return (index.join(yv, "idx", "left")

@@ -142,7 +142,7 @@ def propensity_features(events: DataFrame, steps: Sequence[str], early_minutes:
         F.min("event_time").alias("first_time"),
         F.min_by(F.struct(*[F.col(c) for c in device], F.col("has_wifi")), order).alias("d"))
     f = first.select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), "first_time")
-    early = (events.join(f, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d")))
+    early = (events.where(~F.col("event_name").eqNullSafe(F.lit(list(steps)[-1]))).join(f, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d")))
              .where(F.col("event_time") <= F.col("first_time") + F.make_dt_interval(F.lit(0), F.lit(0),
                                                                                    F.lit(early_minutes)))
              .groupBy(*KEYS).agg(
@@ -152,12 +152,12 @@ def propensity_features(events: DataFrame, steps: Sequence[str], early_minutes:
                    for k, s in enumerate(list(dict.fromkeys(steps))[:-1])]))
     depth = funnel_depth(events, steps)
     counts = [c for c in early.columns if c not in KEYS]
-    out = _join_keys(_join_keys(first, early, "inner"), depth, "left")
+    out = _join_keys(_join_keys(first, early, "left"), depth, "left")
     return out.select(
         # UTC hour of the day's first request, whatever the session time zone
         *KEYS, F.floor(F.pmod(F.unix_micros("first_time"), F.lit(86_400_000_000)) / F.lit(3_600_000_000))
         .cast("double").alias("first_hour"),
-        *[F.col(c).cast("double").alias(c) for c in counts],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in counts],
         *[F.col(f"d.{c}").alias(c) for c in device],
         F.coalesce(F.col("d.has_wifi"), F.lit(False)).cast("double").alias("has_wifi"),
         (F.coalesce(F.col("depth"), F.lit(0)) == len(steps)).cast("int").alias("completed"),
@@ -238,7 +238,8 @@ def crawler_features(events: DataFrame, burst: int = BURST_PER_SECOND) -> DataFr
         member_split(F.col("group_by")).alias("split"))
 
 
-CRAWLER_NUMERIC = ("mean_per_second", "log_max_per_second", "burst_share", "active_share", "path_variety",
+# Without the burst measures, which the weak label is made from.
+CRAWLER_NUMERIC = ("mean_per_second", "active_share", "path_variety",
                    "top_path_share", "path_entropy", "no_agent_share", "no_device_share", "wifi_share", "agents")
 
 

@@ -310,6 +310,14 @@ def machine_state_reachability(spark: SparkSession, root: str) -> DataFrame:
         scan_parquet(spark, table_path(root, "machine_transitions")))
 
 
+def machine_unvisited_states(spark: SparkSession, root: str) -> DataFrame:
+    """Declared states that transitions can reach from the start but no member-day entered, per machine."""
+    steps, _ = _joint_steps(spark, root, moving_only=True)
+    visited = steps.where(F.col("_moved")).select("machine_id", F.col("target").alias("state")).distinct()
+    return (machine_state_reachability(spark, root).where("hops > 0").select("machine_id", "state")
+            .join(visited, ["machine_id", "state"], "left_anti"))
+
+
 # -- traffic reports ------------------------------------------------------------------
 
 def daily_active_members(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +325,11 @@ def daily_active_members(spark: SparkSession, root: str) -> DataFrame:
     return analytics.daily_active_members(events_of(spark, root))
 
 
+def request_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, failures and typical and slow response times per day and request path."""
+    return analytics.request_health(request_log(spark, root))
+
+
 def approx_daily_active_members(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct members per day."""
     return analytics.approx_daily_active_members(events_of(spark, root))
@@ -509,7 +522,7 @@ def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
 def keyed_backfill_from_logs(spark: SparkSession, root: str) -> DataFrame:
     """Load the request log into a fresh keyed table and read it back resolved."""
     table = scratch_path(spark, "keyed-backfill")
-    jobs.backfill_keyed_table(spark, request_log(spark, root), table, batch_id=0)
+    jobs.backfill_keyed_table(spark, request_log(spark, root), table)
     r = keyed.resolve_latest(keyed.read_keyed(spark, table))
     return r.select("rowkey", keyed.cell("info", "event_time").cast("long").alias("event_ms"),
                     keyed.cell("info", "event_name").alias("event_name"))
@@ -582,8 +595,9 @@ def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming jobs, run over the message table as a file stream ------------------------
 
 def message_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The message table read as a stream (the stand-in for the topic)."""
-    return messages.read_message_stream(spark, root, file_glob="log_messages.parquet")
+    """The message table, one file or a folder of part files, read as a stream (the stand-in for the topic)."""
+    # a stream reads a folder of files; as a pattern, the name stands for either
+    return messages.read_message_stream(spark, f"{root.rstrip('/')}/log_messages.parque[t]")
 
 
 def _run_stream(spark: SparkSession, start) -> str:

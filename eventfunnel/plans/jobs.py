@@ -72,7 +72,8 @@ def daily_funnel_job(spark: SparkSession, log: DataFrame, steps, output: str,
 
 def _write_daily(df: DataFrame, path: str, mode: str, files_per_day: int | None) -> None:
     # rebalance by day so no single task writes everything; AQE splits skewed days
-    out = df.repartition(files_per_day, "ds") if files_per_day else df.hint("rebalance", "ds")
+    out = (df.repartition("ds", F.pmod(F.xxhash64("group_by"), F.lit(files_per_day))) if files_per_day
+           else df.hint("rebalance", "ds"))
     w = out.write.mode(mode).partitionBy("ds")
     if mode == "overwrite":
         w = w.option("partitionOverwriteMode", "dynamic")
@@ -88,12 +89,21 @@ def read_funnel_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FUNNEL_SCHEMA).parquet(path).select("group_by", "ds", "states")
 
 
-def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_id: int = 0,
+def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_id: int | None = None,
                          written_at: int | None = None) -> tuple[str, dict]:
     """Load request logs into the keyed table as one batch, two rows per event,
-    exactly as the stream ingestion stores them.  Returns the batch folder and the
+    exactly as the stream ingestion stores them.
+
+    The batch gets an id below every stored one, and below zero, where streams never write:
+    stored rows stay, and count as later writes.  An explicit ``batch_id`` already in use is
+    refused.  Returns the batch folder and the
     count of rejected rows by reason."""
     events = normalize_events(log).where(F.col("group_by").isNotNull())
+    used = keyed.batch_ids(spark, table)
+    if batch_id is None:
+        batch_id = min([0, *used]) - 1
+    elif batch_id in used:
+        raise ValueError(f"{table} already holds a batch {batch_id}")
     path = keyed.write_keyed_batch(keyed.keyed_event_rows(events), table, batch_id, written_at)
     rejected = {r.reason: int(r.rows) for r in rejected_events_report(log).collect()}
     return path, rejected

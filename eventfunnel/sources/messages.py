@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfunnel.sources.avro import decode_avro
-from eventfunnel.sources.tables import _collect_config
 
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
@@ -20,7 +19,7 @@ REQUEST_SCHEMA_NAME = "request_record"
 
 def avro_schema_text(schemas: DataFrame, name: str = REQUEST_SCHEMA_NAME) -> str:
     """The Avro schema text registered under ``name``."""
-    rows = _collect_config(schemas.where(F.col("schema_name") == name).select("schema_json"), "avro_schemas")
+    rows = schemas.where(F.col("schema_name") == name).select("schema_json").collect()
     if not rows:
         raise KeyError(f"no Avro schema named {name!r}")
     return rows[0].schema_json
@@ -44,18 +43,16 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 
 def read_message_stream(spark: SparkSession, source: str, options: dict | None = None,
-                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a message source as a stream.
 
     ``source`` is ``"kafka"`` (options are passed through, e.g. brokers and topics) or a
-    folder of Parquet files with the message columns, which stands in for a topic
+    folder of Parquet files (or a pattern for one) with the message columns, which stands in for a topic
     where no broker is available.
     """
     if source == "kafka":
         return spark.readStream.format("kafka").options(**(options or {})).load()
     r = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():

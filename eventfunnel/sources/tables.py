@@ -1,7 +1,7 @@
 """Parquet scans of request logs and of the small configuration tables.
 
 Configuration tables (funnel step lists, state machines and their transitions) are
-job parameters: they are read once on the driver, after a size check, and turned
+job parameters: they are read once on the driver, within ``spark.driver.maxResultSize``, and turned
 into literal expressions.  Log tables are never collected.
 """
 
@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Configuration tables larger than this are refused rather than collected.
-MAX_CONFIG_ROWS = 10_000
-
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Load a table with the schema stored in its Parquet footers."""
@@ -26,13 +23,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _collect_config(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def split_steps(steps_text: str) -> list[str]:
     """A funnel's step list: comma-separated request paths, each trimmed of spaces."""
     return [s.strip(" ") for s in steps_text.split(",")]
@@ -47,7 +37,7 @@ class Funnel:
 
 def read_funnels(funnels: DataFrame) -> list[Funnel]:
     """All configured funnels, ordered by id."""
-    rows = _collect_config(funnels.select("funnel_id", "name", "steps"), "funnels")
+    rows = funnels.select("funnel_id", "name", "steps").collect()
     return sorted((Funnel(int(r.funnel_id), r.name, tuple(split_steps(r.steps))) for r in rows),
                   key=lambda f: f.funnel_id)
 
@@ -72,10 +62,8 @@ class MachineConfig:
 
 def read_machines(machines: DataFrame, transitions: DataFrame) -> list[MachineConfig]:
     """All configured state machines with their transitions in declaration order."""
-    mrows = _collect_config(machines.select("machine_id", "name", "start_state", "states"), "state_machines")
-    trows = _collect_config(
-        transitions.select("machine_id", "ord", "source", "event_name", "target").distinct(),
-        "machine_transitions")
+    mrows = machines.select("machine_id", "name", "start_state", "states").collect()
+    trows = transitions.select("machine_id", "ord", "source", "event_name", "target").distinct().collect()
     out = []
     for m in sorted(mrows, key=lambda r: r.machine_id):
         ts = sorted((int(t.ord), t.source, t.event_name, t.target) for t in trows if t.machine_id == m.machine_id)

@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,23 @@ def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) ->
     return w.start()
 
 
+def claim_output(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Make a checkpoint the only writer of a folder of micro-batches.
+
+    A new checkpoint numbers its batches from zero again and would replace stored ones, so a
+    folder that another checkpoint has claimed is refused.  The claim is a small file that
+    readers of the folder do not see.
+    """
+    claim = f"{folder.rstrip('/')}/_writer"
+    try:
+        owner = [r.value for r in spark.read.text(claim).collect()]
+    except AnalysisException:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.text(claim)
+        return
+    if owner != [checkpoint]:
+        raise ValueError(f"{folder} belongs to the stream with checkpoint {owner}; resume that one or name another folder")
+
+
 def request_events_of(decoded: DataFrame, extra: Sequence = ()) -> DataFrame:
     """Canonical events of the valid records (null-time events dropped)."""
     return normalize_events(decoded.where(F.col("record").isNotNull()).select("record.*"), extra=extra)
@@ -66,6 +83,7 @@ def start_keyed_ingest(stream: DataFrame, schema_json: str, table: str, quaranti
                        trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Decode messages, quarantine bad payloads, drop unknown members and store each
     event under both row keys, one table folder per micro-batch."""
+    claim_output(stream.sparkSession, table, checkpoint)
     decoded = decode_messages(stream, schema_json)
 
     def each(df: DataFrame, batch_id: int) -> None:
@@ -93,6 +111,7 @@ def start_incremental(stream: DataFrame, schema_json: str, root: str, checkpoint
     (a condition on the events) limits the store to the events the job can use, so a
     funnel job stores only step events and re-reads only those.
     """
+    claim_output(stream.sparkSession, root, checkpoint)
     decoded = decode_messages(stream, schema_json)
     store = f"{root.rstrip('/')}/events"
 
@@ -167,12 +186,33 @@ def start_hourly_uri_counts(stream: DataFrame, schema_json: str, out: str, check
     return _start(writer, checkpoint, trigger, available_now)
 
 
+def _dated_events(stream: DataFrame, schema_json: str) -> DataFrame:
+    d = decode_messages(stream, schema_json).where(F.col("record").isNotNull())
+    return normalize_events(d.select("record.*", F.col("timestamp").alias("received_at")), extra=["received_at"])
+
+
+def _future_dated(ahead: str) -> Column:
+    return F.col("event_time") > F.col("received_at") + F.expr(f"interval {ahead}")
+
+
+def start_future_dated(stream: DataFrame, schema_json: str, out: str, checkpoint: str, ahead: str = "1 day",
+                       trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Keep events dated more than ``ahead`` after the broker received them, to count and inspect."""
+    ev = _dated_events(stream, schema_json).where(_future_dated(ahead))
+    return _start(ev.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, trigger,
+                  available_now)
+
+
 def start_watermarked_daily_lists(stream: DataFrame, schema_json: str, out: str, checkpoint: str,
                                   watermark: str = "3 days", trigger: str | None = None,
-                                  available_now: bool = False) -> StreamingQuery:
+                                  available_now: bool = False, ahead: str = "1 day") -> StreamingQuery:
     """Member-day event lists emitted once per day after the watermark passes the day's
-    end; events later than the watermark are dropped.  Days are UTC windows."""
-    ev = request_events_of(decode_messages(stream, schema_json)).withWatermark("event_time", watermark)
+    end; events later than the watermark are dropped.  Days are UTC windows.
+
+    Events dated more than ``ahead`` after the broker received them come from wrong clocks.
+    They are left out, since one of them would move the watermark past all ordinary events;
+    :func:`start_future_dated` keeps them."""
+    ev = _dated_events(stream, schema_json).where(~_future_dated(ahead)).withWatermark("event_time", watermark)
     g = ev.groupBy(F.window("event_time", "1 day").alias("w"), "group_by").agg(
         F.array_sort(F.collect_list(F.struct("event_time", "event_name"))).alias("info"))
     out_df = g.select("group_by", day_bucket(F.col("w.start"), "yyyyMMdd").alias("ds"),
@@ -241,6 +281,7 @@ def start_member_last_seen(stream: DataFrame, schema_json: str, table: str, chec
     """
     ev = request_events_of(decode_messages(stream, schema_json)).where(F.col("group_by").isNotNull())
     root = table.rstrip("/")
+    claim_output(stream.sparkSession, root, checkpoint)
 
     def each(df: DataFrame, batch_id: int) -> None:
         rows = df.select("group_by", F.col("event_time").alias("last_time"), F.col("event_name").alias("last_uri"),
