@@ -6,6 +6,7 @@ import base64
 import binascii
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -127,13 +128,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
     document that encodes it; one that an outer layer already reports there is not repeated.
     """
     found = {(a, b, k): 0 for a, b, k in plain_secrets(text)}
-    todo = []
+    todo = deque()
     if "%" in text or "\\" in text or BASE64.search(text):
         index = range(len(text) + 1)
-        todo = [(Layer(text, index[:-1], index[1:]), 0)]
+        todo.append((Layer(text, index[:-1], index[1:]), 0))
     seen = {text}
     while todo:
-        layer, depth = todo.pop()
+        layer, depth = todo.popleft()
         for below in _inner_layers(layer):
             if below.text in seen:
                 continue
