@@ -17,6 +17,10 @@ GRAM = 64
 PIECE = 1 << 19
 # Bytes of segments that are put in suffix order together; a single gram's segments always are.
 SORTED_BYTES = 1 << 20
+# Differing segments with one gram that are compared in one task.  Where there are more, segments are
+# divided so that each holds windows with the gram at nearly, and then at exactly, the same place.
+GROUP_SEGMENTS = 20_000
+NEARLY, EXACTLY = 16, 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -31,14 +35,14 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h * _A
 
 
-def _segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The windows of ``length`` bytes in a text, in runs that share their smallest gram.
 
-    Returns where each run starts, how many windows it has, and the gram's hash.  Equal
-    windows have equal smallest grams, wherever they stand.
+    Returns where each run starts, how many windows it has, the gram's hash and its place.
+    Equal windows have equal smallest grams, wherever they stand.
     """
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     grams = _gram_hashes(np.frombuffer(data, np.uint8))
     low = np.uint64((1 << 20) - 1)
     key = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
@@ -50,7 +54,7 @@ def _segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         key = np.minimum(key[:span - width], key[width - span:])
     place = (key & low).astype(np.int64)
     start = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
-    return start, np.diff(np.concatenate([start, [len(place)]])), grams[place[start]]
+    return start, np.diff(np.concatenate([start, [len(place)]])), grams[place[start]], place[start]
 
 
 def _nearest_smaller(order: np.ndarray) -> np.ndarray:
@@ -113,7 +117,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
             for i, (key, data) in enumerate(zip(b.column(1).to_pylist(), b.column(2).to_pylist())):
                 for cut in range(0, max(1, len(data) - length + 1), PIECE):
                     piece = data[cut:cut + PIECE + length - 1]
-                    start, count, gram = _segments(piece, length)
+                    start, count, gram, _ = _segments(piece, length)
                     seg = np.fromiter((digest(piece[s:e]) for s, e in zip(
                         start.tolist(), (start + count + length - 1).tolist())), np.uint64, len(start))
                     out.append((np.full(len(start), i), np.full(len(start), key), start + cut, count,
@@ -175,7 +179,50 @@ def _matches(slices: DataFrame, length: int) -> DataFrame:
             .sortWithinPartitions("gram").mapInArrow(run, "doc_id long, text_key long, start long, end long, later boolean"))
 
 
-def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def _divided(slices: DataFrame, length: int, span: int) -> DataFrame:
+    """The segments cut into shorter ones, whose windows hold the gram at ``span`` neighbouring places.
+
+    All windows of such a segment share ``length - span + 1`` bytes around the gram, and a
+    hash of those takes the place of the gram's.  Equal windows still get equal hashes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+        digest = xxhash.xxh3_64_intdigest
+        for b in batches:
+            out = []
+            for doc, key, start, windows, data in zip(*[b.column(i).to_pylist() for i in range(5)]):
+                place = int(_segments(data, length)[3][0])
+                for block in range((place - windows + 1) // span, place // span + 1):
+                    last = place - block * span
+                    first = last - span + 1
+                    shared = digest(data[last:first + length], block)
+                    first, last = max(first, 0), min(last, windows - 1)
+                    out.append((doc, key, start + first, last - first + 1, shared,
+                                digest(data[first:last + length])))
+            cols = list(zip(*out)) or [()] * 6
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(c, pa.int64()) for c in cols[:4]],
+                 *[pa.array(np.array(c, np.uint64).view(np.int64)) for c in cols[4:]]],
+                names=["doc_id", "text_key", "start", "windows", "gram", "segment"])
+
+    return slices.select("doc_id", "text_key", "start", "windows", "data").mapInArrow(
+        run, "doc_id long, text_key long, start long, windows long, gram long, segment long")
+
+
+def _settled(cut: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the segments that equal another one, and all kinds of segments: ``gram, segment, n, first``."""
+    cut = written(cut, "passage-windows")
+    shared = written(cut.groupBy("gram").count().where("count > 1").select("gram"), "passage-grams")
+    runs = written(cut.join(shared, "gram"), "passage-runs")
+    kinds = written(runs.groupBy("gram", "segment").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("first")),
+        "passage-kinds")
+    return runs.join(kinds.where("n > 1"), ["gram", "segment"]).select(
+        "doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"),
+        (~F.struct("doc_id", "text_key", "start", "windows").eqNullSafe(F.col("first"))).alias("later")), kinds
+
+
+def repeated_passages(docs: DataFrame, length: int = 400, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """Spans of bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     ``docs`` has ``doc_id``, ``text_key`` and ``data`` (binary).  Returns those two keys,
@@ -185,24 +232,27 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     Windows travel in runs that share their smallest gram, one row for about 170 of them.
     Runs whose gram stands nowhere else are dropped, and equal runs are settled by their
     hashes.  Only runs that differ but share a gram, mostly at the ends of copied passages,
-    are fetched as bytes and compared in suffix order.
+    are fetched as bytes and compared in suffix order, at most ``group_segments`` of one gram
+    together.  A more frequent gram has its runs divided and settled anew, in the end window
+    by window, so no task ever holds all runs of a passage that very many texts share.
     """
-    cut = written(_cut(docs, length), "passage-windows")
-    shared = written(cut.groupBy("gram").count().where("count > 1").select("gram"), "passage-grams")
-    runs = written(cut.join(shared, "gram"), "passage-runs")
-    kinds = written(runs.groupBy("gram", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("first")),
-        "passage-kinds")
-    copies = runs.join(kinds.where("n > 1"), ["gram", "segment"]).select(
-        "doc_id", "text_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"),
-        (~F.struct("doc_id", "text_key", "start", "windows").eqNullSafe(F.col("first"))).alias("later"))
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    wanted = kinds.join(mixed, "gram").select("first.*", "gram")
-    return copies.unionByName(_matches(_slices(docs, wanted, length), length))
+    cut, out = _cut(docs, length), None
+    for span in (NEARLY, EXACTLY, None):
+        copies, kinds = _settled(cut, length)
+        out = copies if out is None else out.unionByName(copies)
+        if span is None:  # single windows: equal or not, nothing is left to compare
+            return out
+        mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        wanted = lambda grams: _slices(docs, kinds.join(grams.select("gram"), "gram").select("first.*", "gram"), length)
+        out = out.unionByName(_matches(wanted(mixed.where(F.col("kinds") <= group_segments)), length))
+        crowded = mixed.where(F.col("kinds") > group_segments)
+        if crowded.isEmpty():
+            return out
+        cut = _divided(wanted(crowded), length, span)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """Cut repeated passages out of every text, treated as UTF-8 bytes.
 
     With ``keep_first`` the first copy of a passage stays, in the order of ids and places;
@@ -213,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     """
     data = texts(docs, id_col, text_col).select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.encode("text", "utf-8").alias("data"))
-    spans = repeated_passages(data, length)
+    spans = repeated_passages(data, length, group_segments)
     if keep_first:
         spans = spans.where("later")
     spans = written(spans.groupBy("doc_id", "text_key").agg(

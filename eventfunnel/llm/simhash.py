@@ -14,8 +14,10 @@ from eventfunnel.llm.common import map_texts, texts, written
 from eventfunnel.llm.components import components
 
 SEED = 42
-# Distinct fingerprints that may share a bucket by chance before wider buckets keys are used.
+# Distinct fingerprints that may share a bucket by chance before wider bucket keys are used.
 CHANCE_PER_BUCKET = 4
+# Distinct fingerprints of one bucket that are compared with each other in one task.
+BUCKET_MEMBERS = 1 << 18
 
 
 def _fingerprinter(shingle_words: int):
@@ -83,14 +85,40 @@ def _forest(members: np.ndarray, distance: int) -> list[tuple[int, np.ndarray]]:
     return out
 
 
-def close_fingerprints(distinct: DataFrame, distance: int = 4) -> DataFrame:
+def _between(distance: int) -> np.ndarray:
+    """Bit changes that lead from a fingerprint to all those half of ``distance`` away, or nearer."""
+    return np.array([sum(1 << b for b in bits) for n in range((distance + 1) // 2 + 1)
+                     for bits in combinations(range(64), n)], np.uint64).view(np.int64)
+
+
+def _thinned(keyed: DataFrame, distance: int, bucket_members: int) -> DataFrame:
+    """``keyed`` with the members of crowded buckets dealt out to many small ones.
+
+    Two close fingerprints have one in between that is half as far from both.  So each member
+    goes to a bucket for every value that near to it, and no such bucket can hold more
+    members than there are such values, however dense the group is.
+    """
+    crowded = written(keyed.groupBy("choice", "bits").count().where(F.col("count") > bucket_members)
+                      .select("choice", "bits"), "simhash-crowded")
+    if crowded.isEmpty():
+        return keyed
+    dense = keyed.join(crowded, ["choice", "bits"]).select("fingerprint").distinct()
+    return keyed.join(crowded, ["choice", "bits"], "left_anti").unionByName(dense.select(
+        F.lit(-1).alias("choice"), F.explode(F.transform(
+            F.lit(_between(distance)), lambda change: F.col("fingerprint").bitwiseXOR(change))).alias("bits"),
+        "fingerprint"))
+
+
+def close_fingerprints(distinct: DataFrame, distance: int = 4, bucket_members: int = BUCKET_MEMBERS) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints at most ``distance`` bits apart.
 
     The 64 bits are cut into more blocks than ``distance``, so a close pair agrees on some
     choice of blocks; fingerprints are bucketed by every such choice and compared within
     their buckets.  The links connect exactly the fingerprints that all close pairs would
     connect, with at most one link per bucket member.  More fingerprints get more blocks
-    and so wider keys, which keeps chance neighbours in a bucket few at any size.
+    and so wider keys, which keeps chance neighbours in a bucket few at any size.  Buckets of
+    more than ``bucket_members`` fingerprints, as a huge group of near copies fills them, are
+    broken up without losing a close pair.
     """
     n = distinct.count()
     blocks = distance + 2
@@ -101,6 +129,8 @@ def close_fingerprints(distinct: DataFrame, distance: int = 4) -> DataFrame:
     keyed = distinct.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
         for i, m in enumerate(signed)])).alias("k")).select("k.choice", "k.bits", "fingerprint")
+    if n > bucket_members:
+        keyed = _thinned(keyed, distance, bucket_members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(choice, bits, fp):

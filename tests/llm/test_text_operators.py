@@ -188,13 +188,14 @@ def test_elias_fano(top):
     assert [packed.select(i) for i in range(0, 3000, 37)] == values[::37].tolist()
 
 
+@pytest.mark.parametrize("group_segments", [20_000, 3])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_passages_against_brute_force(spark, nothing, keep_first):
+def test_repeated_passages_against_brute_force(spark, nothing, keep_first, group_segments):
     length, shared, line = 100, prose(77, 60), prose(78, 12)
     texts = [prose(i, 30) + shared[i * 3:] + prose(i + 100, 20) for i in range(12)]
     texts += [shared, shared, line * 5, "z" * 700, None, "", "é" * 120, texts[0]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in passages.remove_repeats(docs, length, keep_first).collect()}
+    got = {r.doc_id: r for r in passages.remove_repeats(docs, length, keep_first, group_segments=group_segments).collect()}
     data = [(t or "").encode() for t in texts]
     places: dict[bytes, list] = {}
     for i, d in enumerate(data):
@@ -218,7 +219,9 @@ def test_simhash_groups_against_all_pairs(spark, odd, nothing):
             v ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4)))
             values.append(v)
     signed = [v - (1 << 64) if v >> 63 else v for v in set(values)]
-    links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()
+    distinct = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    links = simhash.close_fingerprints(distinct).collect()
+    broken_up = simhash.close_fingerprints(distinct, bucket_members=5).collect()
 
     def groups(pairs):
         parent = {v: v for v in signed}
@@ -234,7 +237,7 @@ def test_simhash_groups_against_all_pairs(spark, odd, nothing):
         return {frozenset(g) for g in out.values()}
 
     near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4]
-    assert groups(links) == groups(near)
+    assert groups(links) == groups(broken_up) == groups(near)
     got = simhash.near_duplicate_groups(odd).collect()
     assert len(got) == len(ODD)
     component = {r.doc_id: r.component_id for r in got}
