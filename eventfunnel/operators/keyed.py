@@ -9,6 +9,11 @@ files through Parquet min/max statistics.
 
 Readers resolve overwrites per row key: the greatest ``batch_id`` wins, then the
 greatest ``info.event_name`` (missing lowest), then the greatest ``written_at``.
+
+Compaction adds a snapshot inside the table: ``_snapshots/data/number=<n>`` holds the
+latest write per key, and ``_snapshots/covers/number=<n>``, written last, lists the batches
+in it.  :func:`read_keyed` takes the newest snapshot that has such a list, and the batches
+outside it, so ingestion goes on in the same table and the covered folders may be deleted.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 import time
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +44,8 @@ def build_row_keys(member: Column, ms: Column) -> tuple[Column, Column]:
     return F.concat(t, F.lit("m"), member), F.concat(F.lit("m"), member, t)
 
 
-def keyed_event_rows(events: DataFrame, cf: str = "info") -> DataFrame:
-    """Two stored rows per event: ``rowkey, cells``.
+def keyed_event_rows(events: DataFrame, cf: str = "info", extra: Sequence[str] = ()) -> DataFrame:
+    """Two stored rows per event: ``rowkey, cells`` and the ``extra`` columns.
 
     Expects ``group_by`` (non-null), ``event_name`` and ``event_time``; events whose
     epoch milliseconds lack exactly 13 digits are dropped, because the untagged key
@@ -51,7 +57,7 @@ def keyed_event_rows(events: DataFrame, cf: str = "info") -> DataFrame:
     tkey, mkey = build_row_keys(F.col("group_by"), ms)
     cells = F.create_map(F.lit(cf), F.create_map(F.lit("event_time"), ms.cast("string"),
                                                  F.lit("event_name"), F.col("event_name")))
-    return ok.select(F.explode(F.array(tkey, mkey)).alias("rowkey"), cells.alias("cells"))
+    return ok.select(F.explode(F.array(tkey, mkey)).alias("rowkey"), cells.alias("cells"), *extra)
 
 
 def key_ordered(rows: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -84,21 +90,56 @@ def write_keyed_batches(rows: DataFrame, table: str, written_at: int | None = No
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
 
 
+def store_batches(rows: DataFrame, table: str) -> None:
+    """Write rows that already carry ``batch_id`` and ``written_at``, such as those of an
+    exported table, as the first batches of a new keyed table."""
+    (rows.select("rowkey", "written_at", "cells", "batch_id").repartitionByRange("batch_id", "rowkey")
+     .sortWithinPartitions("batch_id", "rowkey").write.mode("errorifexists").partitionBy("batch_id").parquet(table))
+
+
 def batch_ids(spark: SparkSession, table: str) -> set[int]:
-    """Ids of the batches a table holds: one small row per batch; none if there is no table yet."""
+    """Ids of the batches a table holds or has compacted: one small row per batch; none if
+    there is no table yet."""
+    _, covered = newest_snapshot(spark, table)
+    compacted = {i for lo, hi in covered for i in range(lo, hi + 1)}
     try:
         rows = spark.read.schema("rowkey string, batch_id long").parquet(table)
     except AnalysisException:
-        return set()
-    return {int(r.batch_id) for r in rows.select("batch_id").distinct().collect()}
+        return compacted
+    return compacted | {int(r.batch_id) for r in rows.select("batch_id").distinct().collect()
+                        if r.batch_id is not None}
 
 
 # -- reading --------------------------------------------------------------------------
 
+def newest_snapshot(spark: SparkSession, table: str) -> tuple[int | None, list[tuple[int, int]]]:
+    """The number of the newest complete snapshot, and the first and last id of each run of
+    batches in it; ``(None, [])`` if the table was never compacted."""
+    try:
+        covers = spark.read.schema("first long, last long, number int").parquet(f"{table.rstrip('/')}/_snapshots/covers")
+    except AnalysisException:
+        return None, []
+    number = covers.agg(F.max("number")).first()[0]
+    if number is None:
+        return None, []
+    return number, [tuple(r) for r in covers.where(F.col("number") == number).select("first", "last").collect()]
+
+
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
-    """All stored rows of a keyed table, ``batch_id`` included."""
+    """The stored rows of a keyed table, ``batch_id`` included: the newest snapshot's and
+    those of all batches outside it."""
     schema = f"rowkey string, written_at long, cells {CELLS_TYPE}, batch_id long"
-    return spark.read.schema(schema).parquet(table)
+    batches = spark.read.schema(schema).parquet(table)
+    number, covered = newest_snapshot(spark, table)
+    if number is None:
+        return batches
+    for first, last in covered:
+        batches = batches.where(~F.col("batch_id").between(first, last))
+    return spark.read.schema(schema).parquet(_snapshot(table, number)).unionByName(batches)
+
+
+def _snapshot(table: str, number: int, part: str = "data") -> str:
+    return f"{table.rstrip('/')}/_snapshots/{part}/number={number}"
 
 
 def cell(family: str, qualifier: str, cells: str = "cells") -> Column:
@@ -111,11 +152,13 @@ def _canonical_cells(cells: Column) -> Column:
         F.map_entries(cells), lambda e: F.struct(e["key"], F.array_sort(F.map_entries(e["value"]))))))
 
 
-def resolve_latest(keyed: DataFrame) -> DataFrame:
+def resolve_latest(keyed: DataFrame, last_batch: int | None = None) -> DataFrame:
     """One row per ``rowkey``: the latest write, with ``versions`` = distinct stored
-    rows under that key.  Filters on ``rowkey`` placed before this reach the scan."""
+    rows under that key.  Filters on ``rowkey`` placed before this reach the scan.
+    ``last_batch`` names a batch that counts as later than all others, whatever its id."""
     name = cell("info", "event_name")
-    order = F.struct(F.col("batch_id"), name.isNotNull(), name, F.col("written_at"))
+    last = F.lit(False) if last_batch is None else F.col("batch_id").eqNullSafe(last_batch)
+    order = F.struct(last, F.col("batch_id"), name.isNotNull(), name, F.col("written_at"))
     chosen = F.struct("batch_id", "written_at", "cells")
     g = keyed.groupBy("rowkey").agg(
         F.max_by(chosen, order).alias("c"),
@@ -249,15 +292,27 @@ def raw_cells(resolved: DataFrame) -> DataFrame:
     return fam.select("rowkey", "timestamp", "family", F.explode("q").alias("qualifier", "value"))
 
 
-def compact(keyed: DataFrame, out: str, partitions: int | None = None) -> str:
-    """Rewrite all batches as one table holding only the latest write per key.
+def compact(spark: SparkSession, table: str, upto: int | None = None, last_batch: int | None = None,
+            partitions: int | None = None) -> str:
+    """Rewrite a table's batches as one snapshot holding only the latest write per key.
 
-    The new table is written to ``out`` in full before anything points at it; the
-    caller switches readers over afterwards, so the old batches stay readable until
-    the new table is complete.
+    Readers switch to the snapshot once it is complete; until then, and if the job fails,
+    they read the batches as before.  While a stream writes to the table, name the last batch
+    it has finished as ``upto``: later ones stay outside.  Returns the snapshot's folder.
     """
-    r = resolve_latest(keyed).select("rowkey", "batch_id", "written_at", "cells")
-    key_ordered(r, partitions).write.mode("errorifexists").parquet(out)
+    ids = sorted(i for i in batch_ids(spark, table) if upto is None or i <= upto)
+    starts = [i for k, i in enumerate(ids) if k == 0 or ids[k - 1] != i - 1]
+    ends = [i for k, i in enumerate(ids) if k == len(ids) - 1 or ids[k + 1] != i + 1]
+    number = (newest_snapshot(spark, table)[0] or 0) + 1
+    rows = read_keyed(spark, table)
+    if upto is not None:
+        rows = rows.where(F.coalesce(F.col("batch_id") <= upto, F.lit(True)))
+    out = _snapshot(table, number)
+    latest = resolve_latest(rows, last_batch).select("rowkey", "written_at", "cells", "batch_id")
+    # what a failed run left under this number was never read, so it may be replaced
+    key_ordered(latest, partitions).write.mode("overwrite").parquet(out)
+    spark.createDataFrame(list(zip(starts, ends)), "first long, last long").coalesce(1).write.mode("overwrite").parquet(
+        _snapshot(table, number, "covers"))
     return out
 
 

@@ -512,11 +512,29 @@ def keyed_orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     return keyed.orphan_rows(keyed_events(spark, root))
 
 
+def _live_keyed_table(spark: SparkSession, root: str) -> str:
+    """The stored keyed events as a table of their own, batch by batch, that jobs may write to."""
+    table = scratch_path(spark, "keyed-live")
+    keyed.store_batches(keyed_events(spark, root), table)
+    return table
+
+
 def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the keyed table into a new folder and read the compacted table back."""
-    out = jobs.compact_keyed_table(spark, table_path(root, "keyed_events"), scratch_path(spark, "keyed-compacted"))
-    return spark.read.schema(f"rowkey string, batch_id long, written_at long, cells {keyed.CELLS_TYPE}") \
-        .parquet(out)
+    """Compact the keyed table and read it back: the latest write per row key."""
+    table = _live_keyed_table(spark, root)
+    keyed.compact(spark, table)
+    return keyed.read_keyed(spark, table).select("rowkey", "batch_id", "written_at", "cells")
+
+
+def keyed_backfill_live_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load the request log into a keyed table that a stream has filled and that was compacted
+    since; the loaded events count as the later write."""
+    table = _live_keyed_table(spark, root)
+    keyed.compact(spark, table)
+    jobs.backfill_keyed_table(spark, request_log(spark, root), table, replaces=True)
+    r = keyed.resolve_latest(keyed.read_keyed(spark, table))
+    return r.select("rowkey", keyed.cell("info", "event_time").alias("event_time_text"),
+                    keyed.cell("info", "event_name").alias("event_name"))
 
 
 def keyed_backfill_from_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 * :func:`daily_funnel_job` reads request logs once and writes the stage table and the
   funnel table, both partitioned by day.
 * :func:`backfill_keyed_table` loads request logs into the keyed event table.
-* :func:`compact_keyed_table` rewrites a keyed table as one resolved table.
 * :func:`dedupe_request_log` writes the request log with redelivered copies removed.
 * :func:`decode_message_table` decodes a table of message payloads once and writes the
   decoded table and a quarantine of undecodable messages.
@@ -17,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfunnel.functions.time import epoch_millis
 from eventfunnel.operators import keyed
 from eventfunnel.operators.events import (daily_sequences, filter_event_list, normalize_events,
                                           rank_user_events, time_usability)
@@ -90,14 +88,15 @@ def read_funnel_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_id: int | None = None,
-                         written_at: int | None = None) -> tuple[str, dict]:
+                         written_at: int | None = None, replaces: bool = False) -> tuple[str, dict]:
     """Load request logs into the keyed table as one batch, two rows per event,
     exactly as the stream ingestion stores them.
 
     The batch gets an id below every stored one, and below zero, where streams never write:
     stored rows stay, and count as later writes.  An explicit ``batch_id`` already in use is
-    refused.  Returns the batch folder and the
-    count of rejected rows by reason."""
+    refused.  With ``replaces`` the backfilled events count as later than everything stored so
+    far: the table is compacted in that order, and what a stream writes afterwards is later
+    still.  Returns the batch folder and the count of rejected rows by reason."""
     events = normalize_events(log).where(F.col("group_by").isNotNull())
     used = keyed.batch_ids(spark, table)
     if batch_id is None:
@@ -105,6 +104,8 @@ def backfill_keyed_table(spark: SparkSession, log: DataFrame, table: str, batch_
     elif batch_id in used:
         raise ValueError(f"{table} already holds a batch {batch_id}")
     path = keyed.write_keyed_batch(keyed.keyed_event_rows(events), table, batch_id, written_at)
+    if replaces:
+        keyed.compact(spark, table, last_batch=batch_id)
     rejected = {r.reason: int(r.rows) for r in rejected_events_report(log).collect()}
     return path, rejected
 
@@ -113,29 +114,13 @@ def replay_batches(spark: SparkSession, events: DataFrame, table: str, replays=(
                    written_at: int | None = None) -> None:
     """Write events as micro-batches (their ``batch_id`` column names the batch), then
     deliver the batches in ``replays`` again; each delivery replaces its own folder."""
-    rows = _rows_with_batch(events, F.col("batch_id"))
+    rows = keyed.keyed_event_rows(events, extra=["batch_id"])
     keyed.write_keyed_batches(rows, table, written_at)
     if replays:
         again = rows.where(F.col("batch_id").isin(list(replays)))
         keyed.write_keyed_batches(again, table, written_at)
 
 
-def _rows_with_batch(events: DataFrame, batch_of) -> DataFrame:
-    ms = epoch_millis("event_time")
-    ok = events.where(F.col("group_by").isNotNull() & F.col("event_name").isNotNull()
-                      & ms.between(10 ** 12, 10 ** 13 - 1))
-    tkey, mkey = keyed.build_row_keys(F.col("group_by"), ms)
-    cells = F.create_map(F.lit("info"), F.create_map(F.lit("event_time"), ms.cast("string"),
-                                                     F.lit("event_name"), F.col("event_name")))
-    return ok.select(F.explode(F.array(tkey, mkey)).alias("rowkey"), cells.alias("cells"),
-                     batch_of.cast("long").alias("batch_id"))
-
-
-def compact_keyed_table(spark: SparkSession, table: str, out: str) -> str:
-    """Write the resolved table to ``out``; readers switch to it once it is complete."""
-    return keyed.compact(keyed.read_keyed(spark, table), out)
-
-
 def dedupe_request_log(log: DataFrame, out: str) -> str:
     """Write the request log once per record id, full record schema plus ``copies``.
 

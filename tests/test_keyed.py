@@ -73,19 +73,47 @@ def test_missing_and_malformed_cells_are_null(spark):
     assert F is not None
 
 
-def test_reads_through_the_compacted_table_give_the_same_answers(spark, sf01, tmp_path):
-    from eventfunnel.plans import catalog, jobs
+def test_reads_of_a_compacted_table_with_later_batches_give_the_same_answers(spark, sf01, tmp_path):
+    from eventfunnel.plans import catalog
     from tests.compare import spark_rows
-    src = f"{sf01}/keyed_events.parquet"
-    out = jobs.compact_keyed_table(spark, src, str(tmp_path / "compacted"))
-    compacted = spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long"))
-    original = keyed.read_keyed(spark, src)
-    schema = "info struct<event_time: bigint, event_name: string>, meta struct<src: string>"
-    assert spark_rows(keyed.keyed_scan(compacted, schema)) == spark_rows(keyed.keyed_scan(original, schema))
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    stored = catalog.keyed_events(spark, sf01)
+    late = stored.where("batch_id % 3 = 0").select("rowkey", F.create_map(
+        F.lit("info"), F.create_map(F.lit("event_name"), F.lit("/later"))).alias("cells"))
+    for table in (plain, compacted):
+        keyed.store_batches(stored, table)
+        if table == compacted:
+            keyed.compact(spark, table, upto=20)
+            keyed.compact(spark, table)
+        keyed.write_keyed_batch(late, table, max(keyed.batch_ids(spark, table)) + 1, written_at=9)
+    # what a compaction that never finished leaves behind
+    late.selectExpr("rowkey", "9L AS written_at", "cells", "99L AS batch_id").write.parquet(
+        f"{compacted}/_snapshots/data/number=3")
+    a, b = keyed.read_keyed(spark, plain), keyed.read_keyed(spark, compacted)
+    assert b.count() < a.count() and keyed.batch_ids(spark, plain) == keyed.batch_ids(spark, compacted)
     lo, hi = catalog.TIME_RANGE_MS
-    a = keyed.resolve_latest(keyed.time_range(compacted, lo, hi)).select("rowkey", "cells")
-    b = keyed.resolve_latest(keyed.time_range(original, lo, hi)).select("rowkey", "cells")
-    assert spark_rows(a) == spark_rows(b)
+    schema = "info struct<event_time: bigint, event_name: string>, meta struct<src: string>"
+    latest = lambda k: keyed.resolve_latest(k).drop("versions")
+    for read in (lambda k: keyed.keyed_scan(k, schema), latest, keyed.member_daily_counts, keyed.orphan_rows,
+                 lambda k: latest(keyed.time_range(k, lo, hi)), lambda k: latest(keyed.member_history(k, "42"))):
+        assert spark_rows(read(a)) == spark_rows(read(b))
+
+
+def test_replacing_backfill_wins_over_stored_rows_but_not_over_later_batches(spark, tmp_path):
+    from eventfunnel.plans import jobs
+    table = str(tmp_path / "k")
+    log = spark.createDataFrame([("2018-08-17 03:34:40", "/log", ("7",)), ("2018-08-17 03:34:41", "/log", ("7",))],
+                                "requestts string, requesturi string, requestheaders struct<mmticket2: string>")
+    write(spark, table, [("7", "/stored", T0)], 5, 1)
+    names = lambda: {r.rowkey: r.cells["info"]["event_name"] for r in keyed.resolve_latest(
+        keyed.read_keyed(spark, table)).where("rowkey like 'm%'").collect()}
+    for _ in range(2):
+        jobs.backfill_keyed_table(spark, log, table, replaces=True)
+        assert names() == {"m71534476880000": "/log", "m71534476881000": "/log"}
+    write(spark, table, [("7", "/later", T0)], 6, 1)
+    assert names() == {"m71534476880000": "/later", "m71534476881000": "/log"}
+    jobs.backfill_keyed_table(spark, log, table)
+    assert names()["m71534476880000"] == "/later"
 
 
 def test_backfill_reports_rejections_and_writes_both_keys(spark, sf01, tmp_path):
