@@ -55,7 +55,7 @@ class Model:
 
 
 def _train(rows: list[tuple[np.ndarray, int]], bits: int, epochs: int, alpha: float, beta: float,
-           l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+           l1: float, l2: float, toxic_weight: float) -> tuple[np.ndarray, np.ndarray]:
     z, n = np.zeros(1 << bits), np.zeros(1 << bits)
 
     def weights(i):
@@ -65,7 +65,7 @@ def _train(rows: list[tuple[np.ndarray, int]], bits: int, epochs: int, alpha: fl
     for _ in range(epochs):
         for i, label in rows:
             w = weights(i)
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            g = (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label) * (toxic_weight if label else 1)
             step = np.sqrt(n[i] + g * g) - np.sqrt(n[i])
             z[i] += g - step / alpha * w
             n[i] += g * g
@@ -74,14 +74,15 @@ def _train(rows: list[tuple[np.ndarray, int]], bits: int, epochs: int, alpha: fl
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", train_rows: int = TRAIN_ROWS, bits: int = BITS,
-        epochs: int = 5, alpha: float = 1.0, beta: float = 1.0, l1: float = 5.0, l2: float = 0.1) -> Model:
+        epochs: int = 5, alpha: float = 1.0, beta: float = 1.0, l1: float = 10.0, l2: float = 0.1,
+        toxic_weight: float = 3.0) -> Model:
     """Fit a model on at most ``train_rows`` labelled texts.
 
     ``labels`` has ``doc_id`` and a 0/1 column; null labels and ids are ignored, and so are
     labels without a text.  The chosen ids are few by construction, so they are broadcast and
     no text is shuffled but theirs.  Updates are sequential: one task makes them, on the
     hashed features of those texts.  What returns to the driver are the weights that L1 left,
-    at most one per bucket.  Without any labelled text every score is one half.
+    at most one per bucket.  Toxic texts are rare, so each counts ``toxic_weight`` times.  Without any labelled text every score is one half.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label_col).cast("int").alias("label"))
@@ -97,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", train_rows
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(f.values.to_numpy(), y) for b in batches for f, y in zip(b.column(2), b.column(1).to_pylist())]
-        index, weight = _train(rows, bits, epochs, alpha, beta, l1, l2)
+        index, weight = _train(rows, bits, epochs, alpha, beta, l1, l2, toxic_weight)
         yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(weight)], names=["index", "weight"])
 
     rows = (sample.mapInArrow(features_of, "doc_id long, label int, features array<int>")
