@@ -165,6 +165,27 @@ def funnel_step_latency_quantiles(events: DataFrame, steps: Sequence[str], accur
                  F.percentile_approx(secs, 0.9, accuracy).cast("double").alias("p90_seconds")))
 
 
+def funnel_failure_impact(events: DataFrame, steps: Sequence[str], error: str = "exceptionmsg") -> DataFrame:
+    """Whether member-days go on after a failed request as often as after a good one.
+
+    ``events`` carries the ``error`` column, null for good requests.  A match counts as failed
+    if any event of the member-day with its time and name failed.  One row per step below
+    the last and ``failed`` (1 or 0): ``member_days``, ``continued`` and ``rate``.
+    """
+    kept = filter_event_list(events, steps)
+    m = step_matches(kept.drop(error), steps)
+    # a member-day has at most len(steps) matches, so this window is bounded
+    m = m.withColumn("depth", F.max("step").over(Window.partitionBy(*KEYS))).where(F.col("step") < len(steps))
+    m = m.withColumn("event_name", F.element_at(steps_column(steps), F.col("step").cast("int")))
+    bad = kept.where(F.col(error).isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in (
+        *KEYS, "event_time", "event_name")]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*KEYS, "event_time", "event_name")]
+    return (m.join(bad, reduce(Column.__and__, same), "left")
+            .groupBy(F.col("step").cast("int").alias("step"), F.col("_ds").isNotNull().cast("int").alias("failed"))
+            .agg(F.count(F.lit(1)).alias("member_days"), F.count_if(F.col("depth") > F.col("step")).alias("continued"))
+            .withColumn("rate", F.col("continued") / F.col("member_days")))
+
+
 def step_label(name: Column, steps: Sequence[str]) -> Column:
     """``e<i>`` for the position ``i`` (from 0) of ``name`` in ``steps``; a repeated step
     takes its last position; null when the name is not a step or is null."""

@@ -127,6 +127,12 @@ def funnel_step_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                                 funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
+def funnel_failure_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per funnel step, how many member-days went on after a failed request and after a good one."""
+    return funnel.funnel_failure_impact(events_of(spark, root, ["exceptionmsg"]),
+                                        funnel_steps(spark, root, BROWSE_TO_PAY))
+
+
 def approx_members_per_step(spark: SparkSession, root: str) -> DataFrame:
     """Distinct known members reaching each step per day.
 
