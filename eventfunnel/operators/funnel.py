@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfunnel.operators.events import filter_event_list
-from eventfunnel.operators.machine import KEYS, Machine, chunk_events, event_steps, final_state_index
+from eventfunnel.operators.machine import KEYS, Machine, event_steps, final_state_index
 
 
 def steps_column(steps: Sequence[str]) -> Column:
@@ -132,19 +132,14 @@ def step_matches(events: DataFrame, steps: Sequence[str], payload: Sequence[str]
 def funnel_drop_off_next_uri(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """For member-days that stopped at step k below the last: the request right after
     step k's match.  Columns ``stopped_step, next_uri, member_days``."""
-    machine = Machine.positional_funnel(steps)
-    chunks = chunk_events(events)
-    st = event_steps(events, machine, chunks=chunks)
-    last = (st.where(F.col("tgt") >= 0).groupBy(*KEYS)
-            .agg(F.max_by(F.struct("tgt", "pos"), "pos").alias("m"))
-            .where((F.col("m.tgt") >= 1) & (F.col("m.tgt") < len(steps)))
-            .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"),
-                    F.col("m.tgt").alias("stopped_step"), (F.col("m.pos") + 1).alias("_next")))
-    nxt = st.select(*KEYS, "pos", "event_name")
-    j = last.join(nxt, F.col("_g").eqNullSafe(F.col("group_by")) & (F.col("_d") == F.col("ds"))
-                  & (F.col("_next") == F.col("pos")), "left")
-    return (j.groupBy(F.col("stopped_step").cast("int").alias("stopped_step"),
-                      F.col("event_name").alias("next_uri"))
+    st = event_steps(events, Machine.positional_funnel(steps))
+    # a funnel enters each depth once, so the events met at its last depth are those after the last match
+    last = st.groupBy(*KEYS).agg(F.max(F.greatest("src", "tgt")).alias("stopped_step"),
+                                 F.max_by(F.struct("src", "event_name"),
+                                          F.struct("src", F.negative("pos"))).alias("next"))
+    return (last.where((F.col("stopped_step") >= 1) & (F.col("stopped_step") < len(steps)))
+            .groupBy(F.col("stopped_step").cast("int").alias("stopped_step"),
+                     F.when(F.col("next.src") == F.col("stopped_step"), F.col("next.event_name")).alias("next_uri"))
             .agg(F.count(F.lit(1)).alias("member_days")))
 
 
@@ -194,113 +189,87 @@ def step_label(name: Column, steps: Sequence[str]) -> Column:
     return F.when(name.isNotNull(), F.try_element_at(m, name))
 
 
-def _order_key(t: Column, name: Column) -> Column:
-    return F.struct(t.alias("t"), name.isNull().alias("nl"), name.alias("name"))
+def _pairs(steps: Sequence[str]) -> dict[tuple[int, int], int]:
+    """Positions of the pairs ``(i, j)``, ``0 <= i < j <= len(steps)``, in a chunk's summary."""
+    k = len(steps)
+    return {p: n for n, p in enumerate((i, j) for i in range(k) for j in range(i + 1, k + 1))}
+
+
+def _chains(steps: Sequence[str], first: bool) -> Column:
+    """For each pair ``(i, j)``, the first or last time (in microseconds) at which an event of
+    the chunk ends a chain of steps ``i+1`` to ``j`` that lies in the chunk; null without one."""
+    pairs = _pairs(steps)
+
+    def step(acc: Column, e: Column) -> Column:
+        def ended(i: int, j: int) -> Column:
+            now = F.get(acc, F.lit(pairs[i, j]))
+            hit = e["name"] == steps[j - 1]
+            if j > i + 1:
+                hit = hit & F.get(acc, F.lit(pairs[i, j - 1])).isNotNull()
+            if first:
+                hit = hit & now.isNull()
+            return F.when(hit, F.unix_micros(e["t"])).otherwise(now)
+
+        return F.array(*[ended(i, j) for i, j in pairs])
+
+    return F.aggregate("evs", F.array_repeat(F.lit(None).cast("long"), len(pairs)), step)
+
+
+def _latest_starts(steps: Sequence[str]) -> Column:
+    """For each step ``j``, the latest start (in microseconds) of a chain of steps 1 to ``j`` in the chunk."""
+    def step(acc: Column, e: Column) -> Column:
+        return F.array(*[F.when(e["name"] == name, F.coalesce(F.get(acc, F.lit(j - 1)) if j else F.unix_micros(e["t"]),
+                                                              F.get(acc, F.lit(j))))
+                         .otherwise(F.get(acc, F.lit(j))) for j, name in enumerate(steps)])
+
+    return F.aggregate("evs", F.array_repeat(F.lit(None).cast("long"), len(steps)), step)
+
+
+def _step_chunks(events: DataFrame, steps: Sequence[str], limit: int, *summary: Column) -> DataFrame:
+    """``group_by, ds, c``: the summaries of each member-day's chunks of step events, in order.
+
+    Chunks are a second long, or shorter if the limit is, so that any two events of a chunk
+    are within it.  A summary is a few numbers per pair of steps however many events the chunk
+    has, so a member-day's array holds at most 86,400 of them."""
+    width = max(1, min(1_000_000, limit + 1))
+    ev = F.struct(F.col("event_time").alias("t"), F.col("event_name").alias("name"))
+    return (filter_event_list(events, steps)
+            .groupBy(*KEYS, F.floor(F.unix_micros("event_time") / F.lit(width)).alias("k"))
+            .agg(F.array_sort(F.collect_list(ev)).alias("evs"))
+            .select(*KEYS, F.struct("k", *summary).alias("c"))
+            .groupBy(*KEYS).agg(F.array_sort(F.collect_list("c")).alias("c")))
+
+
+def _reached_paths(days: DataFrame, steps: Sequence[str], reached: Column) -> DataFrame:
+    """``group_by, ds, states`` from an array that is not null at each step reached."""
+    return (days.select(*KEYS, F.size(F.array_compact(reached)).alias("depth")).where(F.col("depth") >= 1)
+            .select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states")))
 
 
 def funnel_time_limited(events: DataFrame, steps: Sequence[str], limit_seconds: int = 1800) -> DataFrame:
     """Funnel paths where each step follows the previous one within ``limit_seconds``.
 
     A member-day reaches step k when some events e1..ek, in order, are named steps
-    1..k and each follows the previous within the limit.  An event named step j can
-    continue a chain exactly when the latest earlier event that ends a valid chain
-    through step j-1 is within the limit (a later predecessor is never worse), so
-    each step is one running maximum over chunk summaries, as in
-    :func:`funnel_window_paths`.  A step repeated right after itself needs copies of
-    one event to chain to each other and goes through :func:`_time_limited_with_repeats`.
-    """
-    if any(a == b for a, b in zip(steps, steps[1:])):
-        return _time_limited_with_repeats(events, steps, limit_seconds)
-    lim = int(limit_seconds) * 1_000_000
-    kept = filter_event_list(events, steps).select(*KEYS, "event_time", "event_name")
-    prev = kept.where(F.col("event_name") == steps[0]).withColumn("b", F.unix_micros("event_time"))
-    reached = [prev.select(*KEYS).distinct().withColumn("depth", F.lit(1))]
-    for j in range(1, len(steps)):
-        cur = kept.where(F.col("event_name") == steps[j])
-        linked = F.col("b").isNotNull() & (F.unix_micros("event_time") - F.col("b") <= lim)
-        # the events that end a valid chain through step j; their own time is what the next step needs
-        prev = _latest_starts(prev, cur).where(linked).withColumn("b", F.unix_micros("event_time"))
-        reached.append(prev.select(*KEYS).distinct().withColumn("depth", F.lit(j + 1)))
-    depth = reduce(lambda a, b: a.unionByName(b), reached).groupBy(*KEYS).agg(F.max("depth").alias("depth"))
-    return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
-
-
-def _time_limited_with_repeats(events: DataFrame, steps: Sequence[str], limit_seconds: int) -> DataFrame:
-    """:func:`funnel_time_limited` for step lists that repeat a step right after itself.
-
-    Identical events are grouped with a count.  Step k's reachable events come from
-    step k-1's through an exact bucketed look-up: with buckets as wide as the limit,
-    an event at time t can
-    only be preceded in time by events of its own bucket (any earlier one qualifies)
-    or of the previous bucket (the latest one decides).  Each look-up joins against
-    one summary row per member-day and bucket, so no pairs are formed.
+    1..k and each follows the previous within the limit.  A later predecessor is never
+    worse, so the time of the latest event that ends a valid chain through each step is
+    all that the rest of the day needs.  A chunk moves step i's time on to step j when its
+    first event named step i+1 is within the limit and a chain from there reaches step j.
     """
     lim = int(limit_seconds) * 1_000_000
-    kept = filter_event_list(events, steps)
-    groups = (kept.groupBy(*KEYS, "event_time", "event_name").agg(F.count(F.lit(1)).alias("cnt"))
-              .withColumn("b", F.floor(F.unix_micros("event_time") / F.lit(lim)).cast("long"))
-              .withColumn("ok", _order_key(F.col("event_time"), F.col("event_name"))))
-    reach = groups.where(F.col("event_name") == steps[0]).select(
-        *KEYS, "event_time", "event_name", "b", "ok", F.lit(1).alias("u"))
-    depth_frames = [reach.select(*KEYS).distinct().withColumn("depth", F.lit(1))]
-    for k in range(1, len(steps)):
-        cand = groups.where(F.col("event_name") == steps[k])
-        summ = reach.groupBy(*KEYS, "b").agg(F.min("ok").alias("min_ok"), F.max("event_time").alias("max_t"))
-        same = summ.select(F.col("group_by").alias("_g1"), F.col("ds").alias("_d1"), F.col("b").alias("_b1"),
-                           "min_ok")
-        prev = summ.select(F.col("group_by").alias("_g2"), F.col("ds").alias("_d2"),
-                           (F.col("b") + 1).alias("_b2"), "max_t")
-        c = (cand.join(same, F.col("group_by").eqNullSafe(F.col("_g1")) & (F.col("ds") == F.col("_d1"))
-                       & (F.col("b") == F.col("_b1")), "left")
-             .join(prev, F.col("group_by").eqNullSafe(F.col("_g2")) & (F.col("ds") == F.col("_d2"))
-                   & (F.col("b") == F.col("_b2")), "left"))
-        linked = (F.coalesce(F.col("min_ok") < F.col("ok"), F.lit(False))
-                  | F.coalesce(F.unix_micros("event_time") - F.unix_micros("max_t") <= lim, F.lit(False)))
-        c = c.select(*KEYS, "event_time", "event_name", "b", "ok", "cnt", linked.alias("linked"))
-        if steps[k] == steps[k - 1]:
-            # a later copy of the same event can follow an earlier copy
-            own = reach.select(F.col("group_by").alias("_g3"), F.col("ds").alias("_d3"),
-                               F.col("ok").alias("_ok3"), F.col("u").alias("_u3"))
-            c = c.join(own, F.col("group_by").eqNullSafe(F.col("_g3")) & (F.col("ds") == F.col("_d3"))
-                       & (F.col("ok") == F.col("_ok3")), "left")
-            u = F.when(F.col("linked"), F.lit(1)).when(F.col("_u3") + 1 <= F.col("cnt"), F.col("_u3") + 1)
-        else:
-            u = F.when(F.col("linked"), F.lit(1))
-        reach = c.select(*KEYS, "event_time", "event_name", "b", "ok", u.alias("u")).where(F.col("u").isNotNull())
-        depth_frames.append(reach.select(*KEYS).distinct().withColumn("depth", F.lit(k + 1)))
-    depth = reduce(lambda a, b: a.unionByName(b), depth_frames).groupBy(*KEYS).agg(F.max("depth").alias("depth"))
-    return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
-
-
-def _latest_starts(prev: DataFrame, cur: DataFrame) -> DataFrame:
-    """For each ``cur`` event: ``b`` = the greatest ``b`` among ``prev`` events that come
-    before it in its member-day (order by time, then name), null when there is none.
-
-    A running maximum, computed without a window over raw events: one-second chunks
-    hold a chunk's own events in order; a window over the member-day's chunk
-    summaries (at most 86,400) carries the maximum of earlier chunks in."""
-    sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
-    item = F.struct(F.col("event_time").alias("t"), F.col("event_name").isNull().alias("nl"),
-                    F.col("event_name").alias("name"), F.col("kind"), F.col("b"))
-    items = (prev.select(*KEYS, "event_time", "event_name", F.lit(0).alias("kind"), "b")
-             .unionByName(cur.select(*KEYS, "event_time", "event_name", F.lit(1).alias("kind"),
-                                     F.lit(None).cast("long").alias("b"))))
-    chunks = (items.groupBy(*KEYS, sec.alias("chunk"))
-              .agg(F.array_sort(F.collect_list(item)).alias("evs"), F.max("b").alias("m")))
-    w = Window.partitionBy(*KEYS).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.withColumn("carry", F.max("m").over(w))
-    zero = F.struct(F.col("carry").alias("run"), F.array().cast("array<long>").alias("out"))
-
-    def step(acc, e):
-        run = F.when(e["kind"] == 0, F.greatest(acc["run"], e["b"])).otherwise(acc["run"])
-        out = F.when(e["kind"] == 1, F.concat(acc["out"], F.array(acc["run"]))).otherwise(acc["out"])
-        return F.struct(run.alias("run"), out.alias("out"))
-
-    folded = F.aggregate("evs", zero, step)
-    curs = F.filter("evs", lambda e: e["kind"] == 1)
-    return (carried.select(*KEYS, F.explode(F.arrays_zip(curs.alias("e"), folded["out"].alias("b"))).alias("z"))
-            .select(*KEYS, F.col("z.e.t").alias("event_time"), F.col("z.e.name").alias("event_name"),
-                    F.col("z.b").alias("b")))
+    pairs = _pairs(steps)
+    days = _step_chunks(events, steps, lim, _chains(steps, first=True).alias("first"),
+                        _chains(steps, first=False).alias("last"))
+
+    def step(acc: Column, c: Column) -> Column:
+        def latest(j: int) -> Column:
+            ends = [F.get(acc, F.lit(j - 1)), F.get(c["last"], F.lit(pairs[0, j]))]
+            ends += [F.when(F.get(c["first"], F.lit(pairs[i, i + 1])) - F.get(acc, F.lit(i - 1)) <= lim,
+                            F.get(c["last"], F.lit(pairs[i, j]))) for i in range(1, j)]
+            return F.greatest(*ends)
+
+        return F.array(*[latest(j) for j in range(1, len(steps) + 1)])
+
+    return _reached_paths(days, steps, F.aggregate("c", F.array_repeat(F.lit(None).cast("long"), len(steps)), step))
 
 
 def funnel_window_paths(events: DataFrame, steps: Sequence[str], window_seconds: int = 1800) -> DataFrame:
@@ -308,26 +277,33 @@ def funnel_window_paths(events: DataFrame, steps: Sequence[str], window_seconds:
     its first step: a member-day reaches step k when some events e1..ek, in order,
     are named steps 1..k and ek is at most the window after e1.
 
-    For every event named step j, ``b`` is the latest start (time of e1) of any chain
-    through steps 1..j ending at it: ``b`` of a step-1 event is its own time, and ``b``
-    of a step-j event is the greatest ``b`` of the step-(j-1) events before it.  The
-    latest start is the one most likely to fit, so step k is reached exactly when some
-    step-k event lies within the window of its ``b``.  Each step is one running
-    maximum over chunk summaries, so no pairs of events are formed.
+    The latest start of any chain through each step is the one most likely to fit, so it is
+    all that the rest of the day needs.  A chunk takes step i's start on to step j when it
+    holds a chain from step i+1 to j; step j is reached if the first such chain ends in time.
     """
-    if any(a == b for a, b in zip(steps, steps[1:])):
-        raise ValueError("a step repeated right after itself is not supported by the window funnel")
     lim = int(window_seconds) * 1_000_000
-    kept = filter_event_list(events, steps).select(*KEYS, "event_time", "event_name")
-    prev = kept.where(F.col("event_name") == steps[0]).withColumn("b", F.unix_micros("event_time"))
-    reached = [prev.select(*KEYS).distinct().withColumn("depth", F.lit(1))]
-    for j in range(1, len(steps)):
-        cur = kept.where(F.col("event_name") == steps[j])
-        prev = _latest_starts(prev, cur).where(F.col("b").isNotNull())
-        fits = (F.unix_micros("event_time") - F.col("b")) <= lim
-        reached.append(prev.where(fits).select(*KEYS).distinct().withColumn("depth", F.lit(j + 1)))
-    depth = reduce(lambda a, b: a.unionByName(b), reached).groupBy(*KEYS).agg(F.max("depth").alias("depth"))
-    return depth.select(*KEYS, F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
+    pairs, k = _pairs(steps), len(steps)
+    days = _step_chunks(events, steps, lim, _chains(steps, first=True).alias("first"),
+                        _latest_starts(steps).alias("start"))
+    none = F.array_repeat(F.lit(None).cast("long"), k)
+
+    def step(acc: Column, c: Column) -> Column:
+        def via(i: int, j: int) -> tuple[Column, Column]:
+            return F.get(acc["start"], F.lit(i - 1)), F.get(c["first"], F.lit(pairs[i, j]))
+
+        def latest(j: int) -> Column:
+            starts = [F.get(acc["start"], F.lit(j - 1)), F.get(c["start"], F.lit(j - 1))]
+            return F.greatest(*starts, *[F.when(end.isNotNull(), s) for s, end in (via(i, j) for i in range(1, j))])
+
+        def fits(j: int) -> Column:
+            ends = [F.get(acc["fits"], F.lit(j - 1)), F.get(c["start"], F.lit(j - 1))]
+            return F.coalesce(*ends, *[F.when(end - s <= lim, end) for s, end in (via(i, j) for i in range(1, j))])
+
+        return F.struct(F.array(*[latest(j) for j in range(1, k + 1)]).alias("start"),
+                        F.array(*[fits(j) for j in range(1, k + 1)]).alias("fits"))
+
+    done = F.aggregate("c", F.struct(none.alias("start"), none.alias("fits")), step)
+    return _reached_paths(days, steps, done["fits"])
 
 
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:

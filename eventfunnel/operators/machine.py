@@ -19,14 +19,13 @@ split the way a parallel prefix computation is:
 2. **Final states.**  Composition is associative, so the state after a member-day
    comes from folding chunk functions level by level with grouped aggregates:
    seconds into hours (at most 3,600 per group), hours into the day (at most 24).
-3. **Prefix.**  Outputs that need the state entering every chunk use a window over
-   the member-day's chunk summaries (at most 86,400) that composes the functions
-   with log-depth doubling (``P_j <- P_j o P_(j - 2^r)``, 17 rounds), also giving the
-   running event offset, without any per-member array.  A row composes only in the
-   rounds where it has that many predecessors, so a short member-day costs little
-   beyond the window look-ups.
+3. **Entry states.**  Outputs that need the state entering every chunk carry it in the
+   same two levels: a window over at most 24 hour functions gives the state entering
+   each hour, and a fold over the hour's chunk functions the state entering each chunk,
+   with the running event offset.
 4. **Replay.**  Only outputs that need per-event detail (fired transitions, paths)
-   join the entry state back to the chunks and fold each chunk once more.
+   join the entry state back to the chunks and fold each chunk once more, in time
+   linear in its events (:func:`running`).
 5. **Several machines** are laid end to end in one joint state space
    (:meth:`Machine.union`), so steps 1-4 run once for all of them.
 
@@ -36,15 +35,15 @@ runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A member-day spans at most 86,400 one-second chunks; 2**17 covers them.
-PREFIX_ROUNDS = 17
 KEYS = ("group_by", "ds")
+# Items whose results `running` appends to one array before it starts the next.
+RUN_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -185,6 +184,36 @@ def chunk_events(events: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
             .withColumn("n", F.size("evs")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column], out_type: str) -> Column:
+    """What ``step`` gives for each item of an array while a state goes from item to item.
+
+    ``step(state, item)`` returns ``struct(state, out)``; the result is the array of all
+    ``out``.  Appending copies an array, so results are gathered in blocks and joined at
+    the end: long arrays cost little more per item than short ones.
+    """
+    def gather(done: Column, before: Column) -> Column:
+        return _let(done, lambda r: F.struct(r["state"].alias("state"),
+                                             F.concat(before, F.array(r["out"])).alias("out")))
+
+    def run_block(acc: Column, block: Column) -> Column:
+        zero = F.struct(acc["state"].alias("state"), F.array().cast(f"array<{out_type}>").alias("out"))
+        return gather(F.aggregate(block, zero, lambda a, e: gather(step(a["state"], e), a["out"])), acc["out"])
+
+    last = F.floor((F.size(items) - 1) / F.lit(RUN_BLOCK)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * RUN_BLOCK + 1, F.lit(RUN_BLOCK)))
+    zero = F.struct(start.alias("state"), F.array().cast(f"array<array<{out_type}>>").alias("out"))
+    return F.flatten(F.aggregate(blocks, zero, run_block)["out"])
+
+
+def _identity(machine: Machine) -> Column:
+    return F.array(*[F.lit(i) for i in range(machine.n)])
+
+
 def _targets(delta: Column, name: Column) -> Column:
     return F.when(name.isNotNull(), F.try_element_at(delta, name))
 
@@ -192,66 +221,42 @@ def _targets(delta: Column, name: Column) -> Column:
 def chunk_function(machine: Machine, evs: str = "evs") -> Column:
     """The chunk's transition function ``fn[s]`` as an array over all states."""
     delta = machine.delta_column()
-    ident = F.array(*[F.lit(i) for i in range(machine.n)])
 
     def step(acc: Column, e: Column) -> Column:
-        t = _targets(delta, e["name"])
-        moved = F.transform(acc, lambda s: F.when(F.get(t, s) >= 0, F.get(t, s)).otherwise(s))
-        return F.when(t.isNull(), acc).otherwise(moved)
-
-    return F.aggregate(evs, ident, step)
-
-
-def chunk_prefix(chunks: DataFrame, machine: Machine, rounds: int = PREFIX_ROUNDS,
-                 starts: Sequence[int] | None = None) -> DataFrame:
-    """Per chunk: the state entering it, the state after it, whether it is the
-    member-day's last chunk, and the number of earlier events in the member-day.
-
-    ``rounds`` doublings compose up to ``2 ** rounds`` chunks; the default covers
-    every second of a day.  With ``starts`` (several machines in one joint space),
-    ``entry`` and ``after`` are arrays with one state per start."""
-    if starts is not None:
-        return _chunk_prefix_vector(chunks, machine, rounds, starts)
-    w = Window.partitionBy(*KEYS).orderBy("chunk")
-    s = chunks.select(*KEYS, "chunk", "n", chunk_function(machine).alias("P"))
-    for r in range(rounds):
-        prev = F.lag("P", 1 << r).over(w)
-        s = s.withColumn("P", F.when(prev.isNull(), F.col("P"))
-                         .otherwise(F.transform(prev, lambda x: F.get(F.col("P"), x))))
-    after = F.get(F.col("P"), F.lit(machine.start))
-    return s.select(
-        *KEYS, "chunk", "n",
-        F.coalesce(F.lag(after, 1).over(w), F.lit(machine.start)).alias("entry"),
-        after.alias("after"),
-        F.lead("chunk", 1).over(w).isNull().alias("is_last"),
-        F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
-        .alias("offset"),
-    )
+        return _let(_targets(delta, e["name"]), lambda t: F.when(t.isNull(), acc).otherwise(
+            F.transform(acc, lambda s: _let(F.get(t, s), lambda x: F.when(x >= 0, x).otherwise(s)))))
 
+    return F.aggregate(evs, _identity(machine), step)
 
-def _compose(items: Column, machine: Machine) -> Column:
-    """The function of running an ordered array of ``struct(k, P)`` functions in turn."""
-    ident = F.array(*[F.lit(i) for i in range(machine.n)])
-    return F.aggregate(items, ident, lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
 
+def chunk_entries(chunks: DataFrame, machine: Machine, starts: Sequence[int]) -> DataFrame:
+    """``group_by, ds, chunk, entry, offset``: for each start state, the state entering the
+    chunk, and the number of earlier events of the member-day."""
+    f = chunks.select(*KEYS, F.floor(F.col("chunk") / F.lit(3600)).alias("hour"),
+                      F.struct(F.col("chunk").alias("k"), F.col("n").cast("long").alias("n"),
+                               chunk_function(machine).alias("P")).alias("c"))
+    hours = (f.groupBy(*KEYS, "hour").agg(F.array_sort(F.collect_list("c")).alias("a"), F.sum("c.n").alias("n"))
+             .withColumn("P", _compose(F.col("a"), machine)))
+    earlier = Window.partitionBy(*KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*KEYS, "a", F.collect_list(F.struct("P")).over(earlier).alias("before"),
+                         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    at_start = F.array(*[F.lit(x) for x in starts])
+    entry = F.aggregate("before", at_start, lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
 
-def _chunk_prefix_vector(chunks: DataFrame, machine: Machine, rounds: int, starts: Sequence[int]) -> DataFrame:
-    w = Window.partitionBy(*KEYS).orderBy("chunk")
-    s = chunks.select(*KEYS, "chunk", "n", chunk_function(machine).alias("P"))
-    for r in range(rounds):
-        prev = F.lag("P", 1 << r).over(w)
-        s = s.withColumn("P", F.when(prev.isNull(), F.col("P"))
-                         .otherwise(F.transform(prev, lambda x: F.get(F.col("P"), x))))
-    st = F.array(*[F.lit(x) for x in starts])
-    after = F.transform(st, lambda x: F.get(F.col("P"), x))
-    return s.select(
-        *KEYS, "chunk", "n",
-        F.coalesce(F.lag(after, 1).over(w), st).alias("entry"),
-        after.alias("after"),
-        F.lead("chunk", 1).over(w).isNull().alias("is_last"),
-        F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
-        .alias("offset"),
-    )
+    def step(state: Column, c: Column) -> Column:
+        after = F.struct(F.transform(state["entry"], lambda x: F.get(c["P"], x)).alias("entry"),
+                         (state["offset"] + c["n"]).alias("offset"))
+        return F.struct(after.alias("state"), F.struct(c["k"].alias("chunk"), state["entry"].alias("entry"),
+                                                       state["offset"].alias("offset")).alias("out"))
+
+    out = running(F.col("a"), F.struct(entry.alias("entry"), F.col("offset").alias("offset")), step,
+                  "struct<chunk: bigint, entry: array<int>, offset: bigint>")
+    return hours.select(*KEYS, F.explode(out).alias("z")).select(*KEYS, "z.chunk", "z.entry", "z.offset")
+
+
+def _compose(items: Column, machine: Machine) -> Column:
+    """The function of running an ordered array of ``struct(k, P)`` functions in turn."""
+    return F.aggregate(items, _identity(machine), lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
 
 
 def final_state_vector(chunks: DataFrame, machine: Machine, starts: Sequence[int],
@@ -291,71 +296,47 @@ def final_state_index(events: DataFrame, machine: Machine, chunks: DataFrame | N
     return v.select(*KEYS, F.get(F.col("states"), 0).alias("state"))
 
 
-def event_steps(events: DataFrame, machine: Machine, payload: Sequence[str] = (),
-                chunks: DataFrame | None = None) -> DataFrame:
-    """One row per event with its 1-based position in the member-day and the state
-    before (``src``) and after (``tgt``, -1 when no transition fired), as indexes."""
-    chunks = chunk_events(events, payload) if chunks is None else chunks
-    p = chunk_prefix(chunks, machine).select(
+def _replay(chunks: DataFrame, machine: Machine, starts: Sequence[int], payload: Sequence[str]) -> DataFrame:
+    """One row per event: its 1-based position in the member-day, and as arrays with one
+    item per start the states before it (``src``) and after it (``tgt``, -1 when no transition fired)."""
+    p = chunk_entries(chunks, machine, starts).select(
         F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("chunk").alias("_c"), "entry", "offset")
     joined = chunks.join(p, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d"))
                          & (F.col("chunk") == F.col("_c")))
     delta = machine.delta_column()
-    zero = F.struct(F.col("entry").alias("cur"), F.array().cast("array<int>").alias("src"),
-                    F.array().cast("array<int>").alias("tgt"))
 
-    def step(acc: Column, e: Column) -> Column:
-        t = _targets(delta, e["name"])
-        nxt = F.coalesce(F.get(t, acc["cur"]), F.lit(-1))
-        return F.struct(F.when(nxt >= 0, nxt).otherwise(acc["cur"]).alias("cur"),
-                        F.concat(acc["src"], F.array(acc["cur"])).alias("src"),
-                        F.concat(acc["tgt"], F.array(nxt)).alias("tgt"))
-
-    folded = F.aggregate("evs", zero, step)
-    rows = joined.select(*KEYS, "offset", F.posexplode(F.arrays_zip(
-        F.col("evs").alias("e"), folded["src"].alias("src"), folded["tgt"].alias("tgt"))).alias("i", "z"))
+    def step(src: Column, e: Column) -> Column:
+        tgt = _let(_targets(delta, e["name"]),
+                   lambda t: F.transform(src, lambda s: F.coalesce(F.get(t, s), F.lit(-1))))
+        return _let(tgt, lambda t: F.struct(
+            F.zip_with(src, t, lambda s, x: F.when(x >= 0, x).otherwise(s)).alias("state"),
+            F.struct(src.alias("src"), t.alias("tgt")).alias("out")))
+
+    moves = running(F.col("evs"), F.col("entry"), step, "struct<src: array<int>, tgt: array<int>>")
+    rows = joined.select(*KEYS, "offset", F.posexplode(F.arrays_zip(F.col("evs").alias("e"), moves.alias("m")))
+                         .alias("i", "z"))
     return rows.select(
         *KEYS, (F.col("offset") + F.col("i") + 1).cast("int").alias("pos"),
         F.col("z.e.name").alias("event_name"), F.col("z.e.t").alias("event_time"),
-        *[F.col(f"z.e.{p}").alias(p) for p in payload],
-        F.col("z.src").alias("src"), F.col("z.tgt").alias("tgt"),
-    )
+        *[F.col(f"z.e.{p}").alias(p) for p in payload], F.col("z.m.src").alias("src"), F.col("z.m.tgt").alias("tgt"))
+
+
+def event_steps(events: DataFrame, machine: Machine, payload: Sequence[str] = (),
+                chunks: DataFrame | None = None) -> DataFrame:
+    """One row per event with its 1-based position in the member-day and the state
+    before (``src``) and after (``tgt``, -1 when no transition fired), as indexes."""
+    chunks = chunk_events(events, payload) if chunks is None else chunks
+    rows = _replay(chunks, machine, [machine.start], payload)
+    return rows.withColumns({"src": F.get("src", F.lit(0)), "tgt": F.get("tgt", F.lit(0))})
 
 
 def event_steps_joint(chunks: DataFrame, machines: MachineSet, payload: Sequence[str] = ()) -> DataFrame:
     """Like :func:`event_steps` for several machines in one pass: one row per event and
     machine with ``machine_id``, ``pos``, and ``src``/``tgt`` as indexes in the joint
-    space (``tgt`` -1 when no transition fired).  The prefix windows and the replay
-    run once for all machines."""
-    joint = machines.joint
-    p = chunk_prefix(chunks, joint, starts=machines.starts).select(
-        F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("chunk").alias("_c"), "entry", "offset")
-    joined = chunks.join(p, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d"))
-                         & (F.col("chunk") == F.col("_c")))
-    delta = joint.delta_column()
-    zero = F.struct(F.col("entry").alias("cur"), F.array().cast("array<array<int>>").alias("src"),
-                    F.array().cast("array<array<int>>").alias("tgt"))
-
-    stay = F.array(*[F.lit(-1) for _ in machines.starts])
-
-    def step(acc: Column, e: Column) -> Column:
-        t = _targets(delta, e["name"])
-        nxt = F.transform(acc["cur"], lambda c: F.coalesce(F.get(t, c), F.lit(-1)))
-        cur = F.transform(acc["cur"], lambda c: F.when(F.get(t, c) >= 0, F.get(t, c)).otherwise(c))
-        # an event no machine knows moves nothing: skip the per-machine look-ups
-        return F.struct(F.when(t.isNull(), acc["cur"]).otherwise(cur).alias("cur"),
-                        F.concat(acc["src"], F.array(acc["cur"])).alias("src"),
-                        F.concat(acc["tgt"], F.array(F.when(t.isNull(), stay).otherwise(nxt))).alias("tgt"))
-
-    folded = F.aggregate("evs", zero, step)
-    rows = joined.select(*KEYS, "offset", F.posexplode(F.arrays_zip(
-        F.col("evs").alias("e"), folded["src"].alias("src"), folded["tgt"].alias("tgt"))).alias("i", "z"))
-    per = rows.select(
-        *KEYS, (F.col("offset") + F.col("i") + 1).cast("int").alias("pos"),
-        F.col("z.e.name").alias("event_name"), F.col("z.e.t").alias("event_time"),
-        *[F.col(f"z.e.{p}").alias(p) for p in payload],
-        F.posexplode(F.arrays_zip(machines.ids_column().alias("id"), F.col("z.src").alias("s"),
-                                  F.col("z.tgt").alias("t"))).alias("m", "v"))
+    space (``tgt`` -1 when no transition fired)."""
+    rows = _replay(chunks, machines.joint, machines.starts, payload)
+    per = rows.select(*KEYS, "pos", "event_name", "event_time", *payload, F.explode(F.arrays_zip(
+        machines.ids_column().alias("id"), F.col("src").alias("s"), F.col("tgt").alias("t"))).alias("v"))
     return per.select(F.col("v.id").alias("machine_id"), *KEYS, "pos", "event_name", "event_time", *payload,
                       F.col("v.s").alias("src"), F.col("v.t").alias("tgt"))
 
@@ -384,17 +365,6 @@ def keep_moving_events(events: DataFrame, machines: Sequence[Machine]) -> DataFr
     return events.where(F.col("event_name").isin(moving_names(machines)))
 
 
-def final_states_of_days(events: DataFrame, moving: DataFrame, machine: Machine,
-                         chunks: DataFrame | None = None) -> DataFrame:
-    """``group_by, ds, state`` (an index) for every member-day of ``events``: the state
-    after its last event, or the start state when none of its events can move the
-    machine.  ``moving`` holds the events that can (see :func:`keep_moving_events`)."""
-    moved = final_state_index(moving, machine, chunks).withColumnsRenamed({"group_by": "_g", "ds": "_d"})
-    days = events.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    j = days.join(moved, F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("ds") == F.col("_d")), "left")
-    return j.select(*KEYS, F.coalesce(F.col("state"), F.lit(machine.start)).alias("state"))
-
-
 def final_states_of_days_joint(events: DataFrame, chunks: DataFrame, machines: MachineSet) -> DataFrame:
     """``machine_id, group_by, ds, state`` (joint-space index) for every member-day of
     ``events`` and every machine; ``chunks`` hold the events that can move some
@@ -407,8 +377,3 @@ def final_states_of_days_joint(events: DataFrame, chunks: DataFrame, machines: M
     x = j.select(*KEYS, F.posexplode(F.arrays_zip(machines.ids_column().alias("id"), states.alias("s")))
                  .alias("m", "v"))
     return x.select(F.col("v.id").alias("machine_id"), *KEYS, F.col("v.s").alias("state"))
-
-
-def state_name(machine: Machine, idx: Column) -> Column:
-    """The declared name of a state index column."""
-    return F.get(machine.state_names_column(), idx)
