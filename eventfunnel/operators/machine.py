@@ -141,13 +141,14 @@ class Machine:
 
     # -- Spark expressions ----------------------------------------------------------
 
-    def delta_column(self) -> Column:
-        """The transition table as a literal ``map<string, array<int>>``."""
+    def delta_column(self, stay: bool = False) -> Column:
+        """The transition table as a literal ``map<string, array<int>>``.  With ``stay``, a
+        state without a transition has itself as target instead of -1."""
         if not self.delta:
             return F.lit(None).cast("map<string,array<int>>")
         parts = []
         for name, targets in sorted(self.delta.items()):
-            parts += [F.lit(name), F.array(*[F.lit(t) for t in targets])]
+            parts += [F.lit(name), F.array(*[F.lit(s if stay and t < 0 else t) for s, t in enumerate(targets)])]
         return F.create_map(*parts)
 
     def state_names_column(self) -> Column:
@@ -220,13 +221,15 @@ def _targets(delta: Column, name: Column) -> Column:
 
 def chunk_function(machine: Machine, evs: str = "evs") -> Column:
     """The chunk's transition function ``fn[s]`` as an array over all states."""
-    delta = machine.delta_column()
+    moves = machine.delta_column(stay=True)
 
     def step(acc: Column, e: Column) -> Column:
-        return _let(_targets(delta, e["name"]), lambda t: F.when(t.isNull(), acc).otherwise(
-            F.transform(acc, lambda s: _let(F.get(t, s), lambda x: F.when(x >= 0, x).otherwise(s)))))
+        return _let(_targets(moves, e["name"]),
+                    lambda t: F.when(t.isNull(), acc).otherwise(F.transform(acc, lambda s: F.get(t, s))))
 
-    return F.aggregate(evs, _identity(machine), step)
+    # most chunks hold one event, whose function is in the table
+    only = F.coalesce(_targets(moves, F.get(evs, F.lit(0))["name"]), _identity(machine))
+    return F.when(F.size(evs) == 1, only).otherwise(F.aggregate(evs, _identity(machine), step))
 
 
 def chunk_entries(chunks: DataFrame, machine: Machine, starts: Sequence[int]) -> DataFrame:
