@@ -2,6 +2,7 @@
 
 * :func:`daily_funnel_job` reads request logs once and writes the stage table and the
   funnel table, both partitioned by day.
+* :func:`write_daily_events` writes canonical events, partitioned by day.
 * :func:`backfill_keyed_table` loads request logs into the keyed event table.
 * :func:`dedupe_request_log` writes the request log with redelivered copies removed.
 * :func:`decode_message_table` decodes a table of message payloads once and writes the
@@ -68,6 +69,13 @@ def daily_funnel_job(spark: SparkSession, log: DataFrame, steps, output: str,
     return FunnelJobResult(stage_path, funnel_path, int(m["rows"]), int(m["dropped_null_time"]))
 
 
+def write_daily_events(log: DataFrame, path: str, mode: str = "append", files_per_day: int | None = None) -> int:
+    """Write the canonical events of a request log, partitioned by ``ds``, and return how many
+    rows were left out for lack of a usable time.  ``mode`` is as in :func:`daily_funnel_job`."""
+    _write_daily(normalize_events(log), path, mode, files_per_day)
+    return int(time_usability(log).first()["dropped_null_time"])
+
+
 def _write_daily(df: DataFrame, path: str, mode: str, files_per_day: int | None) -> None:
     # rebalance by day so no single task writes everything; AQE splits skewed days
     out = (df.repartition("ds", F.pmod(F.xxhash64("group_by"), F.lit(files_per_day))) if files_per_day

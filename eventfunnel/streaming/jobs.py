@@ -234,21 +234,14 @@ def start_decoded_preview(stream: DataFrame, schema_json: str, out: str | None,
 
     def each(df: DataFrame, batch_id: int) -> None:
         if console:
-            df.show(n=2 ** 31 - 1, truncate=False)
+            for row in df.toLocalIterator():  # the driver holds one partition at a time
+                print(row.topic, row.partition, row.offset, row.record, flush=True)
         if out:
             _write_batch(df, out, batch_id)
 
     return _start(d.writeStream.foreachBatch(each), checkpoint, trigger, available_now)
 
 
-def start_quarantine(stream: DataFrame, schema_json: str, out: str, checkpoint: str,
-                     trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Divert messages whose payload is not a valid request record to ``out``."""
-    q = quarantine_rows(decode_messages(stream, schema_json))
-    return _start(q.writeStream.foreachBatch(lambda df, i: _write_batch(df, out, i)), checkpoint, trigger,
-                  available_now)
-
-
 # -- merge into a table ---------------------------------------------------------------
 
 LAST_SEEN_SCHEMA = "group_by string, last_time timestamp, last_uri string, events long"

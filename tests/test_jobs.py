@@ -38,3 +38,14 @@ def test_one_name_for_both_tables_is_refused(spark, sf01):
     with pytest.raises(ValueError):
         jobs.daily_funnel_job(spark, catalog.request_log(spark, sf01), ["/m/home"], tempfile.mkdtemp(),
                               tables=("same", "same"))
+
+
+def test_daily_events_hold_every_usable_row(spark, sf01):
+    out = tempfile.mkdtemp(prefix="daily-events-")
+    log = catalog.request_log(spark, sf01)
+    for _ in range(2):
+        dropped = jobs.write_daily_events(log, out, mode="overwrite", files_per_day=2)
+    stored = spark.read.schema("group_by string, event_name string, event_time timestamp, ds string").parquet(out)
+    want = catalog.normalize_request_events(spark, sf01)
+    assert spark_rows(stored.select(want.columns)) == spark_rows(want)
+    assert dropped == log.count() - want.count()

@@ -196,3 +196,14 @@ def test_machines_run_side_by_side_as_one(spark):
             want = [(p + 1, s + off, t + off if t >= 0 else -1) for p, (s, t) in enumerate(steps)]
             assert sorted(got_steps[(m.machine_id, g)]) == want
             assert finals[(m.machine_id, g)] == final + off
+
+
+def test_a_second_with_many_events_is_replayed_in_order(spark):
+    from datetime import datetime, timezone
+    at = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
+    n = 5000
+    m = Machine.from_transitions(["A", "B"], "A", [(0, "A", "x", "B"), (1, "B", "x", "A")])
+    df = spark.range(n).select(F.lit("1").alias("group_by"), F.lit("2026-03-01").alias("ds"), F.lit("x").alias("event_name"),
+                               F.lit(at).alias("event_time"))
+    rows = sorted((r.pos, r.src, r.tgt) for r in fsm.event_steps(df, m).collect())
+    assert rows == [(i + 1, i % 2, 1 - i % 2) for i in range(n)]
