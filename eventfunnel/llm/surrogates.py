@@ -39,7 +39,9 @@ GROUPS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêë
 _GROUP = {c: g for g in [*GROUPS, *[x.upper() for x in GROUPS[1:4]], "ÇÑ", *[x.upper() for x in GROUPS[5:]]] for c in g}
 _TITLED = re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\.? ([^\W\d_]+(?: [^\W\d_]+)?)")
 _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
-WORTH_A_LOOK = rf"@|\d{{3}}|\d\.\d|\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\b"
+# One fast scan by Arrow passes every text in which ``entities`` can find something.  Arrow knows ``\d`` and ``\b`` for
+# ASCII only, so digits are named by their Unicode class and titles may stand inside words.
+WORTH_A_LOOK = rf"@|\p{{Nd}}[ .-]?\p{{Nd}}|{'|'.join(t for ts in TITLES.values() for t in ts)}"
 
 
 def _permuted(key: bytes, tweak: str, value: int, size: int) -> int:

@@ -114,6 +114,16 @@ def test_surrogates(spark, odd, nothing):
     assert surrogates.replace_personal_data(nothing, b"key").count() == 0
 
 
+def test_every_kind_of_personal_data_is_found_alone_in_a_text(spark):
+    # numbers, addresses and people made up for this test
+    alone = ["a@b.example", "10.1.2.3", "+33 6 12 34 56 78", "+49 30 12 34 56 78", "(555) 555-0113", "555.555.0113",
+             "123-45-6789", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "DE12 ABCD EFGH", "Господин Иванов", "г-жа Петрова",
+             "Señor Novak"]
+    docs = spark.createDataFrame(list(enumerate(alone)), "doc_id long, text string")
+    got = {alone[r.doc_id]: r.n_entities for r in surrogates.replace_personal_data(docs, b"key").collect()}
+    assert got == dict.fromkeys(alone, 1)
+
+
 def test_surrogates_avoid_entities_of_the_corpus(spark):
     first = surrogates.surrogate(b"key", "ip", "10.0.0.1")
     known = spark.createDataFrame([("ip", "10.0.0.1"), ("ip", first)], "kind string, entity string")
