@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,8 +54,6 @@ def _spliced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     text, starts, ends, at = [], [], [], 0
     for m in pattern.finditer(layer.text):
         new = decode(m)
-        if new is None:
-            continue
         text += [layer.text[at:m.start()], new]
         starts += layer.starts[at:m.start()]
         ends += layer.ends[at:m.start()]
@@ -68,22 +67,19 @@ def _spliced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(text), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
 
 
-def _percent(m: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(m[0].replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _percent(m: re.Match) -> str:
+    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _readings(data: bytes) -> Iterator[str]:
+    """The data as text; bytes that are none are replaced, so that they hide nothing beside them."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data:  # as every ASCII letter has in UTF-16
+        yield data.decode("utf-16-le", "replace")
+        yield data.decode("utf-16-be", "replace")
 
 
-def _unpacked(data: bytes) -> Iterator[str]:
+def _unpacked(data: bytes) -> Iterator[bytes]:
     """The pieces of a gzip or zlib stream, or nothing; pieces overlap so that no secret is cut."""
     if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0):
         return
@@ -93,7 +89,7 @@ def _unpacked(data: bytes) -> Iterator[str]:
             piece = reader.decompress(data, UNPACK_BYTES)
             data = reader.unconsumed_tail
             if piece:
-                yield (tail + piece).decode("utf-8", "replace")
+                yield tail + piece
                 tail = piece[-4096:]
     except zlib.error:
         return
@@ -114,9 +110,9 @@ def _inner_layers(layer: Layer) -> Iterator[Layer]:
         except binascii.Error:
             continue
         a, b = layer.span(m.start(), m.end())
-        plain = _readable(data)
-        for text in _unpacked(data) if plain is None else [plain]:
-            yield Layer(text, [a] * len(text), [b] * len(text))
+        for piece in chain([data], _unpacked(data)):
+            for text in _readings(piece):
+                yield Layer(text, [a] * len(text), [b] * len(text))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:

@@ -96,6 +96,20 @@ def test_secrets_in_layers(spark, odd, nothing):
     assert secrets.scan_secrets(nothing).count() == 0
 
 
+@pytest.mark.parametrize("around", ["\ufeff{}", "a\u00a0b {}", "a\u200bb {}", "\0{}\0"])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "utf-16-be"])
+def test_secrets_beside_unprintable_characters(around, encoding):
+    inner = around.format("password = not-a-real-one").encode(encoding)  # made up for this test
+    text = base64.b64encode(inner).decode()
+    assert secrets.find_secrets(f"see {text} end") == [(4, 4 + len(text), 0, 1)]
+
+
+def test_secrets_beside_bytes_of_another_encoding():
+    inner = "café, password = not-a-real-one".encode("latin-1")  # made up for this test
+    for text in (base64.b64encode(inner).decode(), "".join(f"%{b:02X}" for b in inner)):
+        assert "[secret]" in secrets.redact(text, secrets.find_secrets(text))
+
+
 def test_surrogates(spark, odd, nothing):
     # people, numbers and addresses made up for this test
     texts = ["Write to ann.b@mail.example.com or call +1 (017) 555-0113.", "From 10.1.2.3: Mrs Linda Novak. Novak paid.",
