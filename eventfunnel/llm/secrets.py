@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections import deque
@@ -23,7 +22,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+# One line or several, up to the dashes that close a PEM block: encoders wrap long output.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*(?!-----)[A-Za-z0-9+/_-]+)*"
+                    r"(?:(?:[ \t]*\r?\n[ \t]*)?=){0,2}(?![A-Za-z0-9+/_=-])")
 # One fast scan by Arrow decides which texts can hold a secret or a layer at all.
 WORTH_A_LOOK = (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
                 r"""|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}""")
@@ -40,10 +41,13 @@ def plain_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 class Layer:
-    """A decoded text and, for each of its characters, the span of the document it came from."""
+    """A decoded text and, for each of its characters, the span of the document it came from.
 
-    def __init__(self, text: str, starts, ends):
-        self.text, self.starts, self.ends = text, starts, ends
+    ``block`` is the span of the wrapped lines that the text is only one line of.
+    """
+
+    def __init__(self, text: str, starts, ends, block: tuple[int, int] | None = None):
+        self.text, self.starts, self.ends, self.block = text, starts, ends, block
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         return self.starts[start], self.ends[end - 1]
@@ -64,7 +68,7 @@ def _spliced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     if not text:
         return None
     text.append(layer.text[at:])
-    return Layer("".join(text), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
+    return Layer("".join(text), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]], layer.block)
 
 
 def _percent(m: re.Match) -> str:
@@ -95,6 +99,29 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
         return
 
 
+def _encoded(m: re.Match) -> Iterator[tuple[int, int, str, tuple[int, int] | None]]:
+    """``(start, end, characters, block)`` of what may be one encoded value in a match of ``BASE64``.
+
+    Lines of one length, with a shorter one after them, are a wrapped value.  A list of values
+    looks the same, so every line is given alone too, after the block it stands in.
+    """
+    lines = [(m.start() + x.start(), m.start() + x.end(), x[0]) for x in re.finditer(r"\S+", m[0])]
+    sizes = [len(x) for _, _, x in lines]
+    first, block = 0, None
+    while first < len(lines):
+        last = first
+        while last + 1 < len(lines) and sizes[last + 1] == sizes[first]:
+            last += 1
+        end = last + 1 + (last + 1 < len(lines) and sizes[last + 1] < sizes[first])
+        if end - first > 1 and sizes[first] >= 16:
+            block = lines[first][0], lines[end - 1][1]
+            yield *block, "".join(x for _, _, x in lines[first:end]), None
+        for a, b, x in lines[first:last + 1]:
+            if len(x.rstrip("=")) >= 16:
+                yield a, b, x, block if block and b <= block[1] else None
+        first = last + 1
+
+
 def _inner_layers(layer: Layer) -> Iterator[Layer]:
     """Each text found one step below ``layer``."""
     if "%" in layer.text and (below := _spliced(layer, PERCENT, _percent)):
@@ -102,17 +129,14 @@ def _inner_layers(layer: Layer) -> Iterator[Layer]:
     if "\\" in layer.text and (below := _spliced(layer, UNICODE, lambda m: chr(int(m[1] or m[2], 16)))):
         yield below
     for m in BASE64.finditer(layer.text):
-        raw = m[0].rstrip("=")
-        if len(raw) % 4 == 1:
-            continue
-        try:
+        for start, end, raw, block in _encoded(m):
+            raw = raw.rstrip("=")
+            raw = raw[:len(raw) - (len(raw) % 4 == 1)]  # a character left over holds no byte
             data = base64.b64decode(raw.translate({45: 43, 95: 47}) + "=" * (-len(raw) % 4), validate=True)
-        except binascii.Error:
-            continue
-        a, b = layer.span(m.start(), m.end())
-        for piece in chain([data], _unpacked(data)):
-            for text in _readings(piece):
-                yield Layer(text, [a] * len(text), [b] * len(text))
+            a, b = layer.span(start, end)
+            for piece in chain([data], _unpacked(data)):
+                for text in _readings(piece):
+                    yield Layer(text, [a] * len(text), [b] * len(text), layer.block or block and layer.span(*block))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
@@ -136,7 +160,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
                 continue
             seen.add(below.text)
             for a, b, k in plain_secrets(below.text):
-                found.setdefault((*below.span(a, b), k), depth + 1)
+                if not below.block or (*below.block, k) not in found:
+                    found.setdefault((*below.span(a, b), k), depth + 1)
             todo.append((below, depth + 1))
     return sorted(((a, b, k, d) for (a, b, k), d in found.items()), key=lambda x: (x[0], x[2], x[1]))
 

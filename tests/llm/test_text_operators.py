@@ -110,6 +110,23 @@ def test_secrets_beside_bytes_of_another_encoding():
         assert "[secret]" in secrets.redact(text, secrets.find_secrets(text))
 
 
+@pytest.mark.parametrize("width", [64, 70, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n  "])
+def test_secrets_in_wrapped_base64(width, pack, line_break):
+    for shift in range(60):
+        inner = f"{prose(1, 8)[:shift]} password = not-a-real-one {prose(2, 30)}"  # made up for this test
+        flat = base64.b64encode(pack(inner.encode())).decode()
+        text = line_break.join(flat[i:i + width] for i in range(0, len(flat), width))
+        assert secrets.find_secrets(f"-----BEGIN X-----\n{text}\n-----END X-----") == [(18, 18 + len(text), 0, 1)]
+
+
+def test_secrets_in_lists_of_encoded_values():
+    inner = ["password = not-a-real-one", "token = not-a-real-two!!!"]  # made up for this test
+    text = "\n".join(base64.b64encode(zlib.compress(x.encode())).decode().rstrip("=") for x in inner)
+    assert secrets.redact(text, secrets.find_secrets(text)).replace("[secret]", "").strip() == ""
+
+
 def test_surrogates(spark, odd, nothing):
     # people, numbers and addresses made up for this test
     texts = ["Write to ann.b@mail.example.com or call +1 (017) 555-0113.", "From 10.1.2.3: Mrs Linda Novak. Novak paid.",
