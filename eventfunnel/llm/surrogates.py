@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import accumulate
 from operator import mul
 
@@ -35,7 +37,7 @@ GIVEN = {
 }
 # Letters are exchanged only within a group, which keeps script, case and the look of a word.
 GROUPS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñß", "аеёиоуыэюя",
-          "бвгджзйклмнпрстфхцчшщ"]
+          "бвгджзйклмнпрстфхцчшщ", "ь", "ъ"]
 _GROUP = {c: g for g in [*GROUPS, *[x.upper() for x in GROUPS[1:4]], "ÇÑ", *[x.upper() for x in GROUPS[5:]]] for c in g}
 _TITLED = re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\.? ([^\W\d_]+(?: [^\W\d_]+)?)")
 _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
@@ -44,6 +46,24 @@ _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 WORTH_A_LOOK = rf"@|\p{{Nd}}[ .-]?\p{{Nd}}|{'|'.join(t for ts in TITLES.values() for t in ts)}"
 
 
+# So many surrogates of an entity's own format, or from its list of names, are tried before longer ones.
+PLAIN_ATTEMPTS = 3
+MOST_ATTEMPTS = 200
+
+
+@cache
+def _group(c: str) -> str | None:
+    """The characters that may stand for ``c``; None if it is neither a letter nor a digit."""
+    if c in _GROUP or not (c.isalpha() or c.isdecimal()):
+        return _GROUP.get(c)
+
+    def look(x: str) -> tuple[str, str]:
+        return unicodedata.category(x), unicodedata.name(x, "").partition(" ")[0]
+
+    near = map(chr, range(ord(c) & ~255, (ord(c) | 255) + 1))
+    return "".join(x for x in near if x not in _GROUP and look(x) == look(c))
+
+
 def _permuted(key: bytes, tweak: str, value: int, size: int) -> int:
     """A keyed permutation of the integers below ``size``: a Feistel network, walked until it lands in range."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
@@ -64,7 +84,7 @@ def _exchanged(key: bytes, tweak: str, text: str, keep: Callable[[str], object]
     Distinct texts of one format stay distinct.  ``keep`` names a property, such as a valid
     check digit, that the result shares with the text.
     """
-    groups = [_GROUP.get(c) for c in text]
+    groups = [_group(c) for c in text]
     sizes = [len(g) if g else 1 for g in groups]
     weight = [1, *accumulate(sizes, mul)]
     shape = "".join(g[0] if g else c for g, c in zip(groups, text))
@@ -81,6 +101,27 @@ def _luhn(text: str) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
+def _longer(text: str, attempt: int) -> str:
+    """The text with letters of its own kind added for late attempts, so that there are ever more surrogates."""
+    letter = next((c for c in reversed(text) if c.isalpha() and len(_group(c)) > 1), "a")
+    return text + letter * (attempt + 1 - PLAIN_ATTEMPTS)
+
+
+def _given_name(key: bytes, tweak: str, entity: str, attempt: int) -> str | None:
+    """Another given name of the same gender and script, from the list or, for late attempts, made up."""
+    for gender, lists in GIVEN.items():
+        for names in lists:
+            if entity in names:
+                at = names.index(entity)
+                if attempt < PLAIN_ATTEMPTS:
+                    return names[_permuted(key, tweak, at, len(names))]
+                vowels, consonants = GROUPS[1:3] if names[0].isascii() else GROUPS[5:7]
+                first = consonants[at // len(vowels)].upper() + vowels[at % len(vowels)] + consonants[0]
+                made = _exchanged(key, tweak, first + (vowels[0] + consonants[0]) * (attempt + 1 - PLAIN_ATTEMPTS))
+                return made + vowels[0] * (gender == "f")
+    return None
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The replacement of an entity; another one for every attempt."""
     tweak = f"{kind}|{attempt}"
@@ -91,12 +132,10 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         local, _, domain = entity.partition("@")
         *labels, top = domain.split(".")
         # labels alone, so that addresses of one domain stay together
-        return ".".join([_exchanged(key, tweak, local) + "@" + _exchanged(key, "label", labels[0]),
+        return ".".join([_exchanged(key, tweak, _longer(local, attempt)) + "@" + _exchanged(key, "label", labels[0]),
                          *[_exchanged(key, "label", x) for x in labels[1:]], top])
-    if kind.startswith("name"):
-        for names in GIVEN.get(kind[-1], ()):
-            if entity in names:
-                return names[_permuted(key, tweak, names.index(entity), len(names))]
+    if kind == "name":
+        return _given_name(key, tweak, entity, attempt) or _exchanged(key, tweak, _longer(entity, attempt))
     return _exchanged(key, tweak, entity, _luhn if kind == "number" else lambda t: None)
 
 
@@ -108,15 +147,10 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     """
     found = [(m.start(), m.end(), m.lastgroup, m[0].lower() if m.lastgroup == "email" else m[0])
              for m in _FIND.finditer(text)]
-    names: dict[str, str] = {}
-    for m in _TITLED.finditer(text):
-        gender = "m" if m[1] in TITLES["m"] else "f"
-        words = [w for w in m[2].split() if w[0].isupper()]
-        for i, w in enumerate(words):
-            names.setdefault(w, f"name_{gender}" if i == 0 and len(words) > 1 else "name")
+    names = {w for m in _TITLED.finditer(text) for w in m[2].split() if w[0].isupper()}
     if names:
         pattern = rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)"
-        found += [(m.start(), m.end(), names[m[0]], m[0]) for m in re.finditer(pattern, text)]
+        found += [(m.start(), m.end(), "name", m[0]) for m in re.finditer(pattern, text)]
     out, at = [], 0
     for f in sorted(found):
         if f[0] >= at:
@@ -161,16 +195,17 @@ def _second_choices(key: bytes, known: DataFrame) -> DataFrame:
     """
     now = written(_replaced(key, known.withColumn("attempt", F.lit(0))), "surrogates")
     real = known.select(F.col("entity").alias("surrogate")).distinct().withColumn("real", F.lit(True))
-    while True:
+    for _ in range(MOST_ATTEMPTS):
         owner = now.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "entity")).alias("owner"))
         judged = now.join(owner, "surrogate").join(real, "surrogate", "left").withColumn(
             "clash", F.col("real").isNotNull() | (F.struct("attempt", "kind", "entity") != F.col("owner")))
         judged = written(judged.select("kind", "entity", "attempt", "surrogate", "clash"), "surrogates-judged")
-        if judged.where("clash and attempt < 100").isEmpty():
+        if judged.where("clash").isEmpty():
             return judged.where("attempt > 0").select("kind", "entity", "surrogate")
         again = judged.where("clash").withColumn("attempt", F.col("attempt") + 1)
         now = written(judged.where("not clash").select("kind", "entity", "attempt", "surrogate")
                       .union(_replaced(key, again)), "surrogates")
+    raise ValueError("some entities have no free surrogate: the corpus holds nearly all there are of their format")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -162,6 +162,19 @@ def test_surrogates_avoid_entities_of_the_corpus(spark):
     assert [r.entity for r in got] == ["10.0.0.1"] and got[0].surrogate not in (first, "10.0.0.1")
 
 
+def test_surrogates_are_distinct_when_a_corpus_holds_every_listed_name(spark):
+    names = [n for lists in surrogates.GIVEN.values() for x in lists for n in x]
+    # more words made up for this test: all of a short format, and letters of other scripts
+    names += [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"] + ["Παπαδόπουλος", "Łęcki", "Ğ"]
+    emails = [f"{c}@{d}.example" for c in "bcdfghjklmnpqrstvwxyz" for d in "bcdfghjklmnpqrstvwxyz"]
+    known = spark.createDataFrame([("name", n) for n in names] + [("email", e) for e in emails],
+                                  "kind string, entity string").distinct()
+    other = {r.entity: r.surrogate for r in surrogates._second_choices(b"key", known).collect()}
+    new = [other.get(r.entity) or surrogates.surrogate(b"key", r.kind, r.entity) for r in known.collect()]
+    assert len(set(new)) == len(new) == len({*names, *emails})
+    assert not {*new} & {*names, *emails}
+
+
 def test_archives_round_trip(spark, tmp_path):
     fake = f"text {warc.MAGIC}WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n more"
     pages = [(i, f"http://h/{i}", t) for i, t in enumerate(
