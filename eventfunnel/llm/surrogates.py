@@ -27,8 +27,11 @@ PATTERNS = {
     "number": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
 }
-TITLES = {"m": ("Mr", "Herr", "Herrn", "Señor", "Sr", "Monsieur", "Господин", "г-н"),
-          "f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Госпожа", "г-жа")}
+# Small letters only where a language writes its titles so.
+TITLES = """Mr Mrs Ms Miss Mx Mister Dr Prof Professor Doctor Sir Lady Rev Herr Herrn Frau Fräulein Doktor Señor Señora
+Señorita Sr Sra Srta Dra Don Doña Doctora Profesor Profesora señor señora señorita sr sra srta doña doctor doctora
+profesor profesora Monsieur Madame Mademoiselle Mme Mlle Docteur Professeur monsieur madame mademoiselle docteur
+professeur Господин Госпожа Доктор Профессор господин госпожа доктор профессор г-н г-жа Г-н Г-жа""".split()
 GIVEN = {
     "m": ("James John Robert Michael William David Thomas Paul Mark Peter Hans Klaus Jürgen Stefan Carlos José Juan "
           "Luis Miguel Jean Pierre Michel Philippe Louis".split(), "Иван Пётр Сергей Андрей Михаил Николай Олег".split()),
@@ -39,11 +42,18 @@ GIVEN = {
 GROUPS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñß", "аеёиоуыэюя",
           "бвгджзйклмнпрстфхцчшщ", "ь", "ъ"]
 _GROUP = {c: g for g in [*GROUPS, *[x.upper() for x in GROUPS[1:4]], "ÇÑ", *[x.upper() for x in GROUPS[5:]]] for c in g}
-_TITLED = re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\.? ([^\W\d_]+(?: [^\W\d_]+)?)")
+_LISTED = {n for lists in GIVEN.values() for names in lists for n in names}
+_ANY_TITLE, _ANY_GIVEN = "|".join(TITLES), "|".join(sorted(_LISTED))
+_WORD = r"(?:[^\W\d_]['’])?[^\W\d_]+(?:-[^\W\d_]+)*"
+_PART = rf"(?:[^\W\d_]\.|{_WORD})"
+# What follows a title, or starts with a listed given name; the words are only looked at, so that names may follow closely.
+_NAMED = re.compile(rf"(?<![\w-])(?:(?P<title>(?:(?:{_ANY_TITLE})\.?[ \xa0]|(?:Dr|Prof)\.)+)|(?=(?:{_ANY_GIVEN})[ \xa0-]))"
+                    rf"(?=(?P<name>{_PART}(?:[ \xa0]{_PART}){{0,5}}))")
+PARTICLES = set("von van der den de del la las los di da dos du le zu y e".split())
 _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 # One fast scan by Arrow passes every text in which ``entities`` can find something.  Arrow knows ``\d`` and ``\b`` for
 # ASCII only, so digits are named by their Unicode class and titles may stand inside words.
-WORTH_A_LOOK = rf"@|\p{{Nd}}[ .-]?\p{{Nd}}|{'|'.join(t for ts in TITLES.values() for t in ts)}"
+WORTH_A_LOOK = rf"@|\p{{Nd}}[ .-]?\p{{Nd}}|(?:{_ANY_TITLE})(?:\.|\.?[ \x{{A0}}])|(?:{_ANY_GIVEN})[ \x{{A0}}-]"
 
 
 # So many surrogates of an entity's own format, or from its list of names, are tried before longer ones.
@@ -139,15 +149,29 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     return _exchanged(key, tweak, entity, _luhn if kind == "number" else lambda t: None)
 
 
+def _name_words(m: re.Match) -> list[str]:
+    """The words of a person's name in a match of ``_NAMED``: given names and at most two others."""
+    words, others = [], 0
+    for w in re.split("[ \xa0]", m["name"]):
+        if w in PARTICLES or w.endswith(".") and w[0].isupper():
+            continue
+        others += w not in _LISTED
+        if not w[0].isupper() and w[1:2] not in ("'", "’") or len(w) == 1 and w.isascii() or others > 2:
+            break
+        words.append(w)
+    return words if m["title"] or len(words) > 1 else []
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, entity)`` of the personal data in a text, without overlaps.
 
-    The words of a name are entities of their own.  A name is known by the title before it,
-    and then found again wherever the text repeats one of its words.
+    The words of a name are entities of their own.  A name is known by the title before it, or
+    by a listed given name with a capitalised word after it, and then found again wherever the
+    text repeats one of its words.
     """
     found = [(m.start(), m.end(), m.lastgroup, m[0].lower() if m.lastgroup == "email" else m[0])
              for m in _FIND.finditer(text)]
-    names = {w for m in _TITLED.finditer(text) for w in m[2].split() if w[0].isupper()}
+    names = {w for m in _NAMED.finditer(text) for w in _name_words(m)}
     if names:
         pattern = rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)"
         found += [(m.start(), m.end(), "name", m[0]) for m in re.finditer(pattern, text)]
@@ -209,7 +233,9 @@ def _second_choices(key: bytes, known: DataFrame) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace e-mail and IP addresses, phone, card, account and insurance numbers, and titled names.
+    """Replace e-mail and IP addresses, phone, card, account and insurance numbers, and people's names.
+
+    Names are those after a title, and listed given names with a surname.
 
     Returns one row per input row: ``doc_id``, ``text`` with surrogates in place, and
     ``n_entities``.  An entity gets the same surrogate in every text under one key, distinct

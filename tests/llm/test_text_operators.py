@@ -162,6 +162,18 @@ def test_surrogates_avoid_entities_of_the_corpus(spark):
     assert [r.entity for r in got] == ["10.0.0.1"] and got[0].surrogate not in (first, "10.0.0.1")
 
 
+@pytest.mark.parametrize("text, names", [  # people made up for this test
+    ("John Smith lives in Leeds. Smith is", "John Smith Smith"), ("Dr Anna Weber", "Anna Weber"),
+    ("Frau Prof. Dr. Novak", "Novak"), ("el señor García López", "García López"), ("Mr. O'Brien's dog", "O'Brien"),
+    ("Mr Novak met Anna Weber", "Novak Anna Weber"), ("Hans-Peter von der Aue", "Hans-Peter Aue"),
+    ("John F. Smith", "John Smith"), ("доктор Иванов", "Иванов"), ("Prof.Weber", "Weber"), ("Mark the date", ""),
+    ("Then Anna I think", ""), ("Markt Platz", "")])
+def test_names_of_people(text, names):
+    found = surrogates.entities(text)
+    assert [e for _, _, _, e in found] == names.split()
+    assert not found or surrogates.pc.match_substring_regex(text, surrogates.WORTH_A_LOOK).as_py()
+
+
 def test_surrogates_are_distinct_when_a_corpus_holds_every_listed_name(spark):
     names = [n for lists in surrogates.GIVEN.values() for x in lists for n in x]
     # more words made up for this test: all of a short format, and letters of other scripts
