@@ -84,19 +84,22 @@ def _readings(data: bytes) -> Iterator[str]:
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
-    """The pieces of a gzip or zlib stream, or nothing; pieces overlap so that no secret is cut."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0):
-        return
-    reader, tail = zlib.decompressobj(47), b""
-    try:
-        while data and not reader.eof:
-            piece = reader.decompress(data, UNPACK_BYTES)
-            data = reader.unconsumed_tail
-            if piece:
-                yield tail + piece
-                tail = piece[-4096:]
-    except zlib.error:
-        return
+    """The pieces of gzip or zlib streams, one behind the other, or nothing; pieces overlap so that no secret is cut."""
+    tail = b""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
+        reader = zlib.decompressobj(47)
+        try:
+            while not reader.eof:
+                piece = reader.decompress(data, UNPACK_BYTES)
+                data = reader.unconsumed_tail
+                if piece:
+                    yield tail + piece
+                    tail = piece[-4096:]
+                elif not data and not reader.eof:
+                    return
+        except zlib.error:
+            return
+        data = reader.unused_data.lstrip(b"\0")  # zeros may fill the space between streams
 
 
 def _encoded(m: re.Match) -> Iterator[tuple[int, int, str, tuple[int, int] | None]]:

@@ -121,6 +121,12 @@ def test_secrets_in_wrapped_base64(width, pack, line_break):
         assert secrets.find_secrets(f"-----BEGIN X-----\n{text}\n-----END X-----") == [(18, 18 + len(text), 0, 1)]
 
 
+def test_secrets_in_later_members_of_a_gzip_stream():
+    members = [b"first", b"", b"password = not-a-real-one"]  # made up for this test
+    text = base64.b64encode(b"\0\0".join(map(gzip.compress, members))).decode()
+    assert secrets.find_secrets(text) == [(0, len(text), 0, 1)]
+
+
 def test_secrets_in_lists_of_encoded_values():
     inner = ["password = not-a-real-one", "token = not-a-real-two!!!"]  # made up for this test
     text = "\n".join(base64.b64encode(zlib.compress(x.encode())).decode().rstrip("=") for x in inner)
