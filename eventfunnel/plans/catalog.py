@@ -655,12 +655,19 @@ def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_sequence_watermarked(spark: SparkSession, root: str) -> DataFrame:
-    """Stream member-day event lists emitted once a day closes under a watermark."""
+    """Stream member-day event lists emitted once a day closes under a watermark.
+
+    Events dated over a day after they were received have lists of their own, marked ``future_dated``.
+    """
     schema = request_schema_text(spark, root)
     base = _run_stream(spark, lambda b, ck: sj.start_watermarked_daily_lists(
         message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
-    return spark.read.schema(
+    ahead = _run_stream(spark, lambda b, ck: sj.start_future_dated(
+        message_stream(spark, root), schema, f"{b}/out", ck, available_now=True))
+    lists = spark.read.schema(
         "group_by string, ds string, info array<struct<event_name:string,event_time:timestamp>>").parquet(f"{base}/out")
+    return lists.withColumn("future_dated", F.lit(False)).unionByName(
+        sj.future_daily_lists(spark, f"{ahead}/out").withColumn("future_dated", F.lit(True)))
 
 
 def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:

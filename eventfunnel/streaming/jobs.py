@@ -192,7 +192,7 @@ def _dated_events(stream: DataFrame, schema_json: str) -> DataFrame:
 
 
 def _future_dated(ahead: str) -> Column:
-    return F.col("event_time") > F.col("received_at") + F.expr(f"interval {ahead}")
+    return F.coalesce(F.col("event_time") > F.col("received_at") + F.expr(f"interval {ahead}"), F.lit(False))
 
 
 def start_future_dated(stream: DataFrame, schema_json: str, out: str, checkpoint: str, ahead: str = "1 day",
@@ -203,6 +203,15 @@ def start_future_dated(stream: DataFrame, schema_json: str, out: str, checkpoint
                   available_now)
 
 
+def future_daily_lists(spark: SparkSession, out: str) -> DataFrame:
+    """Member-day lists of the events that :func:`start_future_dated` kept in ``out``."""
+    ev = spark.read.schema("group_by string, event_name string, event_time timestamp").parquet(out)
+    g = ev.groupBy("group_by", day_bucket(F.col("event_time"), "yyyyMMdd").alias("ds")).agg(
+        F.array_sort(F.collect_list(F.struct("event_time", "event_name"))).alias("info"))
+    return g.withColumn("info", F.transform("info", lambda e: F.struct(e["event_name"].alias("event_name"),
+                                                                       e["event_time"].alias("event_time"))))
+
+
 def start_watermarked_daily_lists(stream: DataFrame, schema_json: str, out: str, checkpoint: str,
                                   watermark: str = "3 days", trigger: str | None = None,
                                   available_now: bool = False, ahead: str = "1 day") -> StreamingQuery:

@@ -171,3 +171,19 @@ def test_daily_lists_over_batches_take_late_events_into_their_day(spark, sf01):
                             "group_by string, ds string, info array<struct<event_name:string,event_time:timestamp>>",
                             ("group_by", "ds"))
     assert spark_rows(got) == spark_rows(catalog.stream_daily_sequence_job(spark, sf01))
+
+
+def test_watermarked_lists_and_future_dated_events_cover_every_event(spark, data_dir):
+    from datetime import timedelta
+    root = str(data_dir / "sf0.1")  # holds events dated years ahead
+    rows = catalog.stream_daily_sequence_watermarked(spark, root).collect()
+    listed = sorted((str(r.group_by), str(e.event_name), e.event_time) for r in rows for e in r.info)
+    decoded = messages.decode_messages(catalog.log_messages(spark, root), catalog.request_schema_text(spark, root))
+    every = sj.request_events_of(decoded).select("group_by", "event_name", "event_time", "ds").collect()
+    ahead = [e.event_time for r in rows if r.future_dated for e in r.info]
+    last = max(e.event_time for e in every if e.event_time < min(ahead))
+    # days that the watermark has not passed yet stay open
+    still_open = {str((last - timedelta(days=n)).date()) for n in range(4)}
+    assert ahead
+    assert listed == sorted((str(e.group_by), str(e.event_name), e.event_time) for e in every
+                            if str(e.ds) not in still_open)
