@@ -56,10 +56,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every text: ``doc_id, n_tokens, ids`` (little-endian unsigned 32-bit integers)."""
+    """Token ids of every text, decoded again to show that they stand for it.
+
+    Returns ``doc_id, n_tokens, ids`` (little-endian unsigned 32-bit integers) and ``decoded_sha256``,
+    the hash of the decoded bytes.
+    """
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return bpe.encode_texts(docs, ranks).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                                                "ids")
+    return bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -348,5 +348,8 @@ def test_pipeline(spark, odd, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    got = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    text = {i: t for i, t, *_ in rows}
+    assert all(r.decoded_sha256 == hashlib.sha256(text[r.doc_id].encode()).hexdigest() for r in out if r.doc_id != 25)
+    got = {r.doc_id for r in out}
     assert len(got & {3, 20}) == 1 and got - {3, 20} == set(range(20)) - {3} | {None, 25}
