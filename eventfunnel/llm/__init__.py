@@ -2,7 +2,8 @@
 
 Each module holds one operator over a table of texts: quality rules, toxicity scores,
 secret scans, personal-data surrogates, web archives, byte-level BPE, token stores,
-repeated-passage removal, near-duplicate groups and benchmark decontamination.
+repeated-passage removal, near-duplicate groups, benchmark decontamination, dataset manifests,
+licence scans and hard negatives.
 :mod:`eventfunnel.llm.queries` applies them to a folder of tables.
 
 Functions that run inside Python workers are shipped with the task, so executors need

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfunnel.llm import bpe, decontaminate, passages, quality, secrets, simhash, surrogates, token_store, toxicity, warc
+from eventfunnel.llm import bpe, decontaminate, licenses, passages, quality, secrets, simhash, surrogates, token_store, toxicity, warc
 from eventfunnel.session import scratch_path
 from eventfunnel.sources.tables import scan_parquet, table_path
 
@@ -108,3 +108,17 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes: places of the fixed phrases, all labels and the best coverage."""
+    found = licenses.find_licenses(_table(spark, root, "documents"))
+    starts = F.transform("phrases", lambda p: p.start)
+    label = lambda c: F.transform(c, lambda p: p.label)
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    covered = F.concat(F.transform("phrases", lambda p: F.lit(1.0)), F.transform("notices", lambda p: p.coverage))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        listed(label("phrases")).alias("base_labels"),
+                        listed(F.concat(label("phrases"), label("notices"))).alias("labels"),
+                        F.coalesce(F.array_max(covered), F.lit(0.0)).alias("score"))
