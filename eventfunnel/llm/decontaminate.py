@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfunnel.llm.common import Memo, texts
+from eventfunnel.llm.common import Memo, texts, written
 
 PUNCTUATION = "\"'`.,;:!?()[]{}<>|*#$%&@_-=+~/\\^«»„“”‘’…¡¿"
 K1, B = 1.2, 0.75
@@ -24,7 +24,7 @@ PART_OVERLAP = 0.5   # and of those of its question and of its answer alone
 MIN_SCORE = 0.65
 BLOCK = 32           # postings under one maximum
 # Bytes of benchmark text that one index holds; a larger benchmark is searched index by index.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 2 << 20
 
 
 def _word(word: bytes) -> str:
@@ -49,24 +49,28 @@ class Index:
     """An inverted index of benchmark items.
 
     A posting holds the share of its item's own BM25 score that the term gives, so one
-    threshold fits short and long items alike.
+    threshold fits short and long items alike.  ``df`` (items by term), ``total`` (items),
+    ``mean`` and ``longest`` (words an item) come from all items of the benchmark where the index
+    holds only some of them, so that results are the same however the items are divided.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], df: dict[str, int] | None = None, total: int | None = None,
+                 mean: float | None = None, longest: int = 0):
         parts = [(i, *_question_and_answer(t)) for i, t in items]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
         terms = [Counter(q + a) for _, q, a in parts]
         lengths = [sum(c.values()) for c in terms]
-        mean = sum(lengths) / max(1, len(lengths))
-        df = Counter(t for c in terms for t in c)
+        df = Counter(df if df is not None else (t for c in terms for t in c))
+        total = len(terms) if total is None else total
+        mean = sum(lengths) / max(1, len(lengths)) if mean is None else mean
         self.vocabulary = {t: i for i, t in enumerate(df)}
         weight = []
         for c, n in zip(terms, lengths):
-            w = {t: math.log(1 + (len(terms) - df[t] + 0.5) / (df[t] + 0.5)) * f * (K1 + 1)
+            w = {t: math.log(1 + (total - df[t] + 0.5) / (df[t] + 0.5)) * f * (K1 + 1)
                  / (f + K1 * (1 - B + B * n / mean)) for t, f in c.items()}
-            total = sum(w.values())
-            weight.append({self.vocabulary[t]: x / total for t, x in w.items()})
+            whole = sum(w.values())
+            weight.append({self.vocabulary[t]: x / whole for t, x in w.items()})
         postings = defaultdict(list)
         for i, w in enumerate(weight):
             for t, x in w.items():
@@ -77,7 +81,7 @@ class Index:
         self.term_max = {t: max(x) for t, x in self.block_max.items()}
         self.shingles = [tuple(_shingles([self.vocabulary[w] for w in ws]) for ws in (q + a, q, a))
                          for _, q, a in parts]
-        self.longest = max(lengths, default=0)
+        self.longest = max([longest, *lengths])
         self._choose_telling_terms(df)
 
     def _choose_telling_terms(self, df: Counter) -> None:
@@ -184,6 +188,35 @@ def _leaks_in(index: Index, passage_words: int):
     return leaks
 
 
+def _searched(index: Index, passage_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaks = _leaks_in(index, passage_words)
+        for b in batches:
+            rows = [(d, *leak) for d, t in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist())
+                    for leak in leaks(t)]
+            cols = list(zip(*rows)) or [()] * 4
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)],
+                                             names=["doc_id", "item_id", "score", "overlap"])
+
+    return run
+
+
+def _terms(items: DataFrame) -> DataFrame:
+    """A row for each term of each item, and one without a term that holds the item's number of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = []
+            for shard, text in zip(*[c.to_pylist() for c in b.columns]):
+                words = [w for x in text.encode().split() if (w := _word(x))]
+                rows += [(shard, t, None) for t in set(words)] + [(shard, None, len(words))] * bool(words)
+            cols = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.string(), pa.int64()))],
+                                             names=["shard", "term", "words"])
+
+    return items.select("shard", "text").mapInArrow(run, "shard long, term string, words long")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 128, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items that training texts hold: ``doc_id, item_id, score, overlap``.
@@ -196,28 +229,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 128,
     words do not matter.
 
     One row per text row and item.  Null or empty texts and items match nothing; equal items
-    are all reported.  An index of bounded size is shipped to the tasks; a benchmark beyond
-    that size is searched in several indexes, one after the other.
+    are all reported.  Items are searched in indexes of bounded size, one after the other, each
+    shipped to the tasks; all share the statistics of the whole benchmark.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"),
                              F.col(item_text_col).cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = -(-size // INDEX_BYTES) or 1
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    terms = written(_terms(items), "benchmark-terms")
+    total, mean, longest = terms.where("term is null").agg(
+        F.count("*"), F.coalesce(F.avg("words"), F.lit(0.0)), F.coalesce(F.max("words"), F.lit(0))).first()
+    df = written(terms.where("term is not null").groupBy("term").count(), "benchmark-frequencies")
     data, out = texts(docs, id_col, text_col), None
     for k in range(shards):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == k)
-        index = Index([tuple(r) for r in shard.orderBy("item_id", "text").toLocalIterator()])
-
-        def run(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
-            leaks = _leaks_in(index, passage_words)
-            for b in batches:
-                rows = [(d, *leak) for d, t in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist())
-                        for leak in leaks(t)]
-                cols = list(zip(*rows)) or [()] * 4
-                types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)],
-                                                 names=["doc_id", "item_id", "score", "overlap"])
-
-        found = data.mapInArrow(run, "doc_id long, item_id long, score double, overlap double")
+        own = terms.where(F.col("shard") == k).select("term").distinct()
+        index = Index([tuple(r) for r in items.where(F.col("shard") == k).select("item_id", "text")
+                      .orderBy("item_id", "text").toLocalIterator()],
+                      {r.term: r["count"] for r in df.join(own, "term").toLocalIterator()}, total, mean, longest)
+        found = written(data.mapInArrow(_searched(index, passage_words),
+                                        "doc_id long, item_id long, score double, overlap double"), "benchmark-leaks")
         out = found if out is None else out.union(found)
     return out

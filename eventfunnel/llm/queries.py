@@ -56,8 +56,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def private_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced; the key comes from SURROGATE_KEY if that is set."""
-    key = os.environ.get("SURROGATE_KEY", "surrogates of this corpus").encode()
+    """Every document with its personal data replaced, under the key in SURROGATE_KEY or else one drawn for this run."""
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
     return surrogates.replace_personal_data(_table(spark, root, "documents"), key)
 
 
@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to web archives and report the records read back from them."""
     path = scratch_path(spark, "web-archives")
     warc.write_archives(_table(spark, root, "pages"), path)
-    page = lambda c: F.regexp_extract(c, warc.PAGE_ID + r"(\d+)", 1).try_cast("long")
+    page = lambda c: F.regexp_extract(c, warc.PAGE_ID + r"(-?\d+)", 1).try_cast("long")
     digest = F.when(F.col("record_type") == "response", warc.payload_digest(F.col("payload"))).otherwise(
         F.substring_index("payload_digest", ":", -1))
     return warc.read_archives(spark, path).select(
@@ -92,11 +92,15 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
-    """Remove from every document all bytes of passages that stand more than once in the corpus."""
+    """Remove from every document all bytes of passages that stand more than once in the corpus.
+
+    ``text`` is what remains; a character that a cut divides shows as a replacement mark there.
+    """
     out = passages.remove_repeats(_table(spark, root, "documents"), keep_first=False)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return out.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+                      F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections import deque
+from array import array
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import pyarrow as pa
@@ -41,34 +42,42 @@ def plain_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 class Layer:
-    """A decoded text and, for each of its characters, the span of the document it came from.
+    """A decoded text and where it comes from in the document.
 
-    ``block`` is the span of the wrapped lines that the text is only one line of.
+    ``place`` is one span for the whole text, as all of what is unpacked from an encoded value
+    has; otherwise ``starts`` and ``ends`` hold the span of every character.  ``block`` is the
+    span of the wrapped lines that the text is only one line of.
     """
 
-    def __init__(self, text: str, starts, ends, block: tuple[int, int] | None = None):
-        self.text, self.starts, self.ends, self.block = text, starts, ends, block
+    def __init__(self, text: str, place: tuple[int, int] | None = None, starts=(), ends=(),
+                 block: tuple[int, int] | None = None):
+        self.text, self.place, self.starts, self.ends, self.block = text, place, starts, ends, block
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], self.ends[end - 1]
+        return self.place or (self.starts[start], self.ends[end - 1])
 
 
 def _spliced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with every match replaced by what ``decode`` makes of it; None if nothing changes."""
-    text, starts, ends, at = [], [], [], 0
+    if layer.place:
+        text, n = pattern.subn(decode, layer.text)
+        return Layer(text, layer.place, block=layer.block) if n else None
+    text, starts, ends, at = [], array("q"), array("q"), 0
     for m in pattern.finditer(layer.text):
         new = decode(m)
         text += [layer.text[at:m.start()], new]
-        starts += layer.starts[at:m.start()]
-        ends += layer.ends[at:m.start()]
+        starts.extend(layer.starts[at:m.start()])
+        ends.extend(layer.ends[at:m.start()])
         a, b = layer.span(m.start(), m.end())
-        starts += [a] * len(new)
-        ends += [b] * len(new)
+        starts.extend([a] * len(new))
+        ends.extend([b] * len(new))
         at = m.end()
     if not text:
         return None
     text.append(layer.text[at:])
-    return Layer("".join(text), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]], layer.block)
+    starts.extend(layer.starts[at:])
+    ends.extend(layer.ends[at:])
+    return Layer("".join(text), starts=starts, ends=ends, block=layer.block)
 
 
 def _percent(m: re.Match) -> str:
@@ -139,33 +148,55 @@ def _inner_layers(layer: Layer) -> Iterator[Layer]:
             a, b = layer.span(start, end)
             for piece in chain([data], _unpacked(data)):
                 for text in _readings(piece):
-                    yield Layer(text, [a] * len(text), [b] * len(text), layer.block or block and layer.span(*block))
+                    yield Layer(text, (a, b), block=layer.block or block and layer.span(*block))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
     """``(start, end, kind, depth)`` of every secret; depth 0 is the text itself.
 
-    Layers wait in a worklist: each is scanned, and what it decodes to is added, until
-    nothing new appears.  A text seen before, at any depth, is not opened again, so layers
-    that decode to each other end.  A secret of an inner layer is placed at the part of the
-    document that encodes it; one that an outer layer already reports there is not repeated.
+    Opened layers wait in a worklist while what they decode to is scanned and opened in turn,
+    until nothing new appears.  Of a large layer only the piece at hand is unpacked.  A text
+    seen before, at any depth, is not opened again, so layers that decode to each other end;
+    where it stands once more, the secrets found in it are reported there too.  A secret of an
+    inner layer is placed at the part of the document that encodes it; one that an outer layer
+    already reports there is not repeated.
     """
     found = {(a, b, k): 0 for a, b, k in plain_secrets(text)}
-    todo = deque()
-    if "%" in text or "\\" in text or BASE64.search(text):
-        index = range(len(text) + 1)
-        todo.append((Layer(text, index[:-1], index[1:]), 0))
-    seen = {text}
-    while todo:
-        layer, depth = todo.popleft()
-        for below in _inner_layers(layer):
-            if below.text in seen:
-                continue
-            seen.add(below.text)
-            for a, b, k in plain_secrets(below.text):
-                if not below.block or (*below.block, k) not in found:
-                    found.setdefault((*below.span(a, b), k), depth + 1)
-            todo.append((below, depth + 1))
+    if not ("%" in text or "\\" in text or BASE64.search(text)):
+        return _listed(found)
+    index = range(len(text) + 1)
+    inside: dict[bytes, dict[int, int]] = {_digest(text): {}}  # kinds in a text seen before -> layers around them
+    opened = [(_inner_layers(Layer(text, starts=index[:-1], ends=index[1:])), {})]
+
+    def report(layer: Layer, span: tuple[int, int], kind: int, depth: int) -> None:
+        for level, (_, kinds) in enumerate(opened):
+            kinds[kind] = min(depth - level, kinds.get(kind, depth))
+        if not layer.block or (*layer.block, kind) not in found:
+            found[*span, kind] = min(depth, found.get((*span, kind), depth))
+
+    while opened:
+        below = next(opened[-1][0], None)
+        if below is None:
+            opened.pop()
+            continue
+        key, depth = _digest(below.text), len(opened)
+        if key in inside:
+            for k, d in list(inside[key].items()) if below.place else ():
+                report(below, below.place, k, depth + d)
+            continue
+        kinds = inside[key] = {}
+        for a, b, k in plain_secrets(below.text):
+            kinds[k] = 0
+            report(below, below.span(a, b), k, depth)
+        opened.append((_inner_layers(below), kinds))
+    return _listed(found)
+
+
+def _digest(text: str) -> bytes:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _listed(found: dict[tuple[int, int, int], int]) -> list[tuple[int, int, int, int]]:
     return sorted(((a, b, k, d) for (a, b, k), d in found.items()), key=lambda x: (x[0], x[2], x[1]))
 
 

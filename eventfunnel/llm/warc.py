@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,8 +31,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of the pages whose payloads are equal, the one with the smallest id becomes a response
     and the others revisit records that refer to it.  A null payload is empty; a null url is
     left out of the header, and line breaks in one are percent-encoded.  Pages without an id
-    are responses unless a page with an id holds the same payload.  Other columns are not
-    read.  Records are lines of Spark's text writer that end as WARC records do.
+    are responses unless a page with an id holds the same payload.  Rows that repeat an id are
+    records of their own.  Other columns are not read.  Records are lines of Spark's text writer that end as WARC records do.
     """
     data = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
@@ -72,46 +73,57 @@ def _next_start(start: int, data: bytes) -> int | None:
     """Where the record after this one starts if this one is real; None if it can't be."""
     fields, block = _fields(data)
     length = fields.get(b"content-length", b"")
-    return start + block + int(length) + len(END) + len(MAGIC) if length.isdigit() else None
+    return start + block + int(length) + len(END) + len(MAGIC) if length.isdigit() and len(length) < 16 else None
 
 
-def _splits(batches: Iterator[pa.RecordBatch], extra: int = 0):
-    """The stretches of a task's rows that come from one split of one file: key columns and an iterator of values."""
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[int], list[bytes]]]:
+    """The values of a scan by split: file, split, where each value starts in the split, and the values.
+
+    Only a task that scans the archives itself sees the values in the order of the file.
+    """
     rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
-    from itertools import groupby
-    return groupby(rows, key=lambda r: r[:2 + extra])
-
-
-def _links(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """For every candidate: where the chain that starts there leaves its split, and its last record in the split."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "split", "start", "leaves", "last", "length"]
-        types = [pa.int64()] * 6
-        for (file, split), part in _splits(batches):
-            starts, following, at = [], [], 0
-            for *_, data in part:
-                starts.append(at)
-                following.append(_next_start(at, data))
-                at += len(data) + len(MAGIC)
-            leaves: dict[int, tuple] = {}
-            for s, n in zip(reversed(starts), reversed(following)):
-                leaves[s] = (None, s) if n is None else (n, s) if n >= at else leaves.get(n, (None, s))
-            cols = [[file] * len(starts), [split] * len(starts), starts, [leaves[s][0] for s in starts],
-                    [leaves[s][1] for s in starts], [at] * len(starts)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, types)], names=names)
-
-    return rows.mapInArrow(run, "file long, split long, start long, leaves long, last long, length long")
+    for (file, split), part in groupby(rows, key=lambda r: r[:2]):
+        at = 0
+        for *_, data in part:
+            yield file, split, at, data
+            at += len(data) + len(MAGIC)
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
+
+
+def _links(rows: DataFrame) -> DataFrame:
+    """For every candidate: its size, where the next record starts, and where the chain from it leaves the split.
+
+    ``last`` and ``until`` are the start and end of the last record of that chain within the split.
+    """
+    names = ("file", "split", "start", "size", "next", "leaves", "last", "until")
+    arrow = pa.schema([(n, pa.int64()) for n in names])
+
+    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (file, split), part in groupby(_candidates(batches), key=lambda r: r[:2]):
+            found = [(at, len(data) + len(MAGIC), _next_start(at, data)) for _, _, at, data in part]
+            end, leaves = sum(found[-1][:2]), {}
+            for s, _, n in reversed(found):
+                leaves[s] = (None,) * 3 if n is None else (n, s, n) if n >= end else leaves.get(n, (None, s, n))
+            for s, size, n in found:
+                yield file, split, s, size, n, *leaves[s]
+
+    return rows.mapInArrow(lambda batches: _batches(chains(batches), arrow), ", ".join(f"`{n}` long" for n in names))
 
 
 def _entries(links: DataFrame) -> DataFrame:
     """For every split: where its first real record starts, and the record that reaches into it from before."""
     order = Window.partitionBy("file").orderBy("split")
-    splits = written(links.groupBy("file", "split").agg(F.max("length").alias("length")).withColumn(
+    splits = written(links.groupBy("file", "split").agg(F.sum("size").alias("length")).withColumn(
         "base", F.coalesce(F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))),
         "warc-splits")
+    moved = lambda c: (F.col(c) + F.col("base")).alias(c)
     chain = links.join(splits.drop("length"), ["file", "split"]).select(
         "file", "split", (F.col("start") + F.col("base")).alias("at"), (F.col("leaves") + F.col("base")).alias("to"),
-        (F.col("last") + F.col("base")).alias("last"))
+        moved("last"), moved("until"))
     chain = written(chain, "warc-chain")
     # pointer jumping: what is reached doubles with every round, and so does the length of a jump
     jump = chain.select("file", "at", "to").where("to is not null")
@@ -127,10 +139,37 @@ def _entries(links: DataFrame) -> DataFrame:
         count = now
         jump = written(jump.join(far, ["file", "to"]).select("file", "at", F.col("far").alias("to")), "warc-jumps")
     real = chain.join(reached, ["file", "at"]).groupBy("file", "split").agg(
-        F.min("at").alias("entry"), F.max("last").alias("last"))
-    before = F.last("last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        F.min("at").alias("entry"), F.max(F.struct("last", "until")).alias("end"))
+    before = F.last("end", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     return splits.join(real, ["file", "split"], "left").select(
-        "file", "split", "base", "entry", before.alias("before"))
+        "file", "split", "base", "entry", before.alias("before")).select(
+        "file", "split", "base", "entry", "before.last", "before.until")
+
+
+def _pieces(links: DataFrame) -> DataFrame:
+    """The candidates that are no whole record: ``file, split, start`` and the ``record`` they are a piece of.
+
+    A piece of nothing, such as what follows a damaged record, has no record.
+    """
+    arrow = pa.schema([(n, pa.int64()) for n in ("file", "split", "start", "record")])
+
+    def run(table: pa.Table) -> pa.Table:
+        first = table.slice(0, 1).to_pylist()[0]
+        base, expected, record, until = (first[k] for k in ("base", "entry", "last", "until"))
+        out = []
+        for start, size, following in sorted(zip(*[table[c].to_pylist() for c in ("start", "size", "next")])):
+            at, whole = base + start, False
+            if at == expected:
+                record = at if following is not None else None
+                until = expected = None if following is None else base + following
+                whole = following is not None and start + size >= following
+            if not whole:
+                out.append((first["file"], first["split"], start, record if until is not None and at < until else None))
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*out)] or [pa.array([], pa.int64())] * 4, schema=arrow)
+
+    entries = written(_entries(links), "warc-entries")
+    return (links.drop("leaves", "last", "until").join(entries, ["file", "split"]).groupBy("file", "split")
+            .applyInArrow(run, "file long, split long, start long, record long"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -147,33 +186,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     rows = (spark.read.option("lineSep", MAGIC).text(path)
             .select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                     F.col("value").cast("binary").alias("data")))
-    entries = written(_entries(written(_links(spark, rows), "warc-links")), "warc-entries")
-    placed = rows.join(entries, ["file", "split"]).select("file", "split", "base", "entry", "before", "data")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "record", "at", "whole", "data"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
-        for (file, _, at, expected, record), part in _splits(batches, extra=3):
-            out = []
-            for *_, data in part:
-                whole = False
-                if at == expected:
-                    record, expected = at, _next_start(at, data)
-                    # after the last record of a file no magic line follows
-                    whole = expected is not None and at + len(data) + len(MAGIC) >= expected
-                if record is not None:
-                    out.append((file, record, at, whole, data))
-                at += len(data) + len(MAGIC)
-                if len(out) >= 1000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-                    out = []
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    # both kinds of pieces are cut from the archives when read, rather than from a second copy of them
-    pieces = placed.mapInArrow(run, "file long, record long, at long, whole boolean, data binary")
-    joined = (pieces.where("not whole").groupBy("file", "record")
-              .agg(F.array_sort(F.collect_list(F.struct("at", "data"))).alias("parts"))
+    pieces = written(_pieces(written(_links(rows), "warc-links")), "warc-pieces").withColumn("piece", F.lit(True))
+    placed = pa.schema([("file", pa.int64()), ("split", pa.int64()), ("start", pa.int64()), ("data", pa.binary())])
+    # places are told before the join, after which rows may come in any order
+    data = rows.mapInArrow(lambda batches: _batches(_candidates(batches), placed),
+                           "file long, split long, start long, data binary").join(
+        pieces, ["file", "split", "start"], "left")
+    joined = (data.where("record is not null").groupBy("file", "record")
+              .agg(F.array_sort(F.collect_list(F.struct("split", "start", "data"))).alias("parts"))
               .select(F.array_join(F.transform("parts", lambda p: p.data.cast("string")), MAGIC).cast("binary")
                       .alias("data")))
     arrow = pa.schema([*[(n, pa.string()) for n in ("record_type", "record_id", "target_uri", "payload_digest",
@@ -199,6 +219,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             cols = list(zip(*out)) or [()] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, arrow)], schema=arrow)
 
-    return pieces.where("whole").select("data").union(joined).mapInArrow(
+    return data.where("piece is null").select("data").union(joined).mapInArrow(
         parse, "record_type string, record_id string, target_uri string, payload_digest string, refers_to string, "
                "payload_bytes long, payload binary")

@@ -133,6 +133,24 @@ def test_secrets_in_lists_of_encoded_values():
     assert secrets.redact(text, secrets.find_secrets(text)).replace("[secret]", "").strip() == ""
 
 
+def test_secrets_encoded_twice_are_found_twice():
+    inner = base64.b64encode(b"see password = not-a-real-one now").decode()  # made up for this test
+    outer = base64.b64encode(f"and {inner} there".encode()).decode()
+    assert [d for *_, d in secrets.find_secrets(f"{outer} {inner} {outer} {inner}")] == [2, 1, 2, 1]
+
+
+def test_large_layers_are_scanned_piece_by_piece():
+    import tracemalloc
+    packer = zlib.compressobj()
+    data = b"".join([*[packer.compress(b"%08d " % i * 116_000) for i in range(200)],  # about 200 MB
+                     packer.compress(b"password = not-a-real-one"), packer.flush()])  # made up for this test
+    text = base64.b64encode(data).decode()
+    tracemalloc.start()
+    assert secrets.find_secrets(text) == [(0, len(text), 0, 1)]
+    assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    tracemalloc.stop()
+
+
 def test_surrogates(spark, odd, nothing):
     # people, numbers and addresses made up for this test
     texts = ["Write to ann.b@mail.example.com or call +1 (017) 555-0113.", "From 10.1.2.3: Mrs Linda Novak. Novak paid.",
@@ -216,6 +234,36 @@ def test_archives_round_trip(spark, tmp_path):
             assert (r.record_type, bytes(r.payload)) == ("response", data)
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_archives_of_one_record(spark, nothing, tmp_path, broadcast):
+    fake = f"{warc.MAGIC}x: y\r\n\r\n"  # looks like a record inside a payload
+    pages = [(i - 3, None if i % 2 else "http://h/\n", fake * (i % 3) + str(i)) for i in range(9)]
+    pages += [(5, "a", "again"), (5, "b", "and again"), (None, None, None)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(len(pages))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        warc.write_archives(docs, str(tmp_path / "a"))
+        got = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    name = lambda i: f"<urn:page:{'unknown' if i is None else i}>"
+    assert sorted((r.record_id, bytes(r.payload)) for r in got) == sorted((name(i), (t or "").encode()) for i, _, t in pages)
+    warc.write_archives(nothing.selectExpr("doc_id page_id", "text url", "text html"), str(tmp_path / "b"))
+    assert warc.read_archives(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_damaged_archive_ends_at_the_damage(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "u", f"page {i}") for i in range(5)], "page_id long, url string, html string")
+    warc.write_archives(docs.coalesce(1), str(tmp_path / "a"))
+    data = next((tmp_path / "a").glob("part-*")).read_bytes()
+    (tmp_path / "b").mkdir()
+    third = data.index(b"<urn:page:2>")
+    (tmp_path / "b/x.warc").write_bytes(data[:third] + data[third:].replace(b"Content-Length", b"Content-Lost", 1))
+    assert sorted(r.record_id for r in warc.read_archives(spark, str(tmp_path / "b")).collect()) == [
+        "<urn:page:0>", "<urn:page:1>"]
+
+
 def test_bpe_equals_the_library_and_round_trips(spark, odd, nothing, ranks):
     import tiktoken
     pattern = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -338,6 +386,19 @@ def test_leaks(spark, odd, nothing):
     assert decontaminate.find_leaks(odd, bench.where("false")).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = [(i, f"{prose(i % 20 + 900, 30 + i)}. {prose(i + 950, 9)}") for i in range(30)]
+    docs = [(i, f"{prose(i, 100)} {items[i][1]} {' '.join(items[-i][1].split()[2:-2])} x") for i in range(30)]
+    run = lambda: by_text(decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                   spark.createDataFrame(items, "item_id long, text string")),
+                          "doc_id", "item_id", "score", "overlap")
+    whole = run()
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", 1500)
+    assert len(whole) > 40 and any(r[2] < 0.99 for r in whole)
+    assert [r[:2] for r in run()] == [r[:2] for r in whole]
+    assert np.allclose([r[2:] for r in run()], [r[2:] for r in whole])
+
+
 def test_pipeline(spark, odd, tmp_path):
     import corpus_pipeline
     leaked = prose(500, 40)
