@@ -181,6 +181,53 @@ def funnel_failure_impact(events: DataFrame, steps: Sequence[str], error: str =
             .withColumn("rate", F.col("continued") / F.col("member_days")))
 
 
+# A run that no event set reaches.
+NEVER = 2 ** 31 - 1
+
+
+def funnel_restatement(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """How a day's funnel changes as late events arrive: ``ds, step, first_member_days, final_member_days, settled_run``.
+
+    ``events`` carry ``run``, the number of the first nightly run of their day that knows them.
+    A step counts the member-days that reach it in run 0 and with all events; ``settled_run`` is
+    the first run that finds the final number.
+
+    One pass serves all runs.  More events never take a step away, so it is enough to know, per
+    member-day and step, the first run that reaches it: over all ways to match the steps in
+    order, the least of the latest run among the events used.  Each second of a member-day
+    becomes one such number per pair of steps, and the day is a fold over its seconds.
+    """
+    pairs = _pairs(steps)
+    none = F.lit(NEVER)
+
+    def follow(acc: Column, e: Column) -> Column:
+        def reached(i: int, j: int) -> Column:
+            before = F.get(acc, F.lit(pairs[i, j - 1])) if j > i + 1 else F.lit(0)
+            now = F.get(acc, F.lit(pairs[i, j]))
+            return F.when(e["name"] == steps[j - 1], F.least(now, F.greatest(before, e["run"]))).otherwise(now)
+
+        return F.array(*[reached(i, j) for i, j in pairs])
+
+    def day(best: Column, c: Column) -> Column:
+        via = lambda i, j: F.greatest(F.get(best, F.lit(i)), F.get(c["runs"], F.lit(pairs[i, j])))
+        return F.array(F.lit(0), *[F.least(F.get(best, F.lit(j)), *[via(i, j) for i in range(j)])
+                                   for j in range(1, len(steps) + 1)])
+
+    ev = F.struct(F.col("event_time").alias("t"), F.col("event_name").alias("name"), F.col("run").cast("int").alias("run"))
+    seconds = (filter_event_list(events, steps)
+               .groupBy(*KEYS, F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).alias("k"))
+               .agg(F.array_sort(F.collect_list(ev)).alias("evs"))
+               .select(*KEYS, F.struct("k", F.aggregate("evs", F.array_repeat(none, len(pairs)), follow).alias("runs"))
+                       .alias("c")))
+    start = F.array(F.lit(0), *[none] * len(steps))
+    days = seconds.groupBy(*KEYS).agg(F.array_sort(F.collect_list("c")).alias("c")).select(
+        *KEYS, F.aggregate("c", start, day).alias("best"))
+    reached = days.select("ds", F.posexplode("best").alias("step", "run")).where((F.col("step") > 0) & (F.col("run") < NEVER))
+    return reached.groupBy("ds", "step").agg(
+        F.count_if(F.col("run") == 0).alias("first_member_days"), F.count(F.lit(1)).alias("final_member_days"),
+        F.max("run").alias("settled_run"))
+
+
 def step_label(name: Column, steps: Sequence[str]) -> Column:
     """``e<i>`` for the position ``i`` (from 0) of ``name`` in ``steps``; a repeated step
     takes its last position; null when the name is not a step or is null."""

@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfunnel.operators import analytics, funnel, keyed, markov, models, quality, machine as fsm
+from eventfunnel.operators import analytics, funnel, keyed, markov, models, quality, sequences, machine as fsm
 from eventfunnel.plans import jobs
 from eventfunnel.session import scratch_path
-from eventfunnel.operators.events import (daily_sequences as build_daily_sequences, filter_event_list,
+from eventfunnel.functions.time import utc_date
+from eventfunnel.operators.events import (daily_sequences as build_daily_sequences, filter_event_list, normalize_events,
                                           rank_user_events as rank_events, request_events)
 from eventfunnel.operators.machine import Machine
+from eventfunnel.operators.sorted_table import SortedTable
 from eventfunnel.sources import messages
 from eventfunnel.streaming import jobs as sj
 from eventfunnel.sources.tables import read_funnel, read_funnels, read_machines, scan_parquet, table_path
@@ -351,6 +353,11 @@ def approx_top_uris(spark: SparkSession, root: str) -> DataFrame:
     return analytics.heavy_uris_per_day(events_of(spark, root), 0.01)
 
 
+def frequent_request_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of two or more paths that at least 1% of all member-days follow, as candidates for funnels."""
+    return sequences.frequent_sequences(events_of(spark, root), 0.01)
+
+
 def crawler_members(spark: SparkSession, root: str) -> DataFrame:
     """Members with bursts of more than 20 requests inside one second."""
     return analytics.crawler_members(events_of(spark, root), 20)
@@ -552,6 +559,40 @@ def keyed_backfill_from_logs(spark: SparkSession, root: str) -> DataFrame:
                     keyed.cell("info", "event_name").alias("event_name"))
 
 
+# Members whose events are erased from the keyed table.
+ERASED_MEMBERS = ("42", "7")
+
+
+def keyed_erase_members(spark: SparkSession, root: str) -> DataFrame:
+    """Erase two members from the stored events and read back every stored row that is left."""
+    table = SortedTable(spark, scratch_path(spark, "keyed-erase"))
+    table.load(keyed_events(spark, root))
+    table.erase(ERASED_MEMBERS)
+    table.remove_replaced()
+    return table.read().select("rowkey", "batch_id", "written_at", "cells")
+
+
+def keyed_rolling_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored batches one after the other to a table that is compacted as it grows, and
+    report what each batch changed for readers."""
+    table = SortedTable(spark, scratch_path(spark, "keyed-rolling"), level_runs=2)
+    rows = keyed_events(spark, root)
+    for batch_id in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
+        table.append(rows.where(F.col("batch_id") == batch_id), batch_id, log_changes=True)
+        table.compact()
+    table.remove_replaced()
+    return table.change_log()
+
+
+def keyed_repair_partial_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Repair events stored under one key only, or differently under their two keys, and read the table back."""
+    table = SortedTable(spark, scratch_path(spark, "keyed-repair"))
+    table.load(keyed_events(spark, root))
+    repairs = table.repair()
+    now = keyed.resolve_latest(table.read()).select("rowkey", keyed.cell("info", "event_name").alias("event_name"))
+    return now.join(repairs, "rowkey")
+
+
 # -- batch jobs -----------------------------------------------------------------------
 
 def daily_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -616,6 +657,15 @@ def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lateness_profile(d.where(F.col("record").isNotNull()))
 
 
+def daily_funnel_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How late messages change each day's main funnel after its first nightly run, and which run settles it."""
+    d = messages.decode_messages(log_messages(spark, root), request_schema_text(spark, root)).where("record is not null")
+    ev = normalize_events(d.select("record.*", F.col("timestamp").alias("received_at")), extra=["received_at"])
+    # run n of a day knows what was received up to the end of the n-th day after it
+    run = F.greatest(F.lit(0), F.datediff(utc_date("received_at"), F.to_date("ds")))
+    return funnel.funnel_restatement(ev.withColumn("run", run), funnel_steps(spark, root, BROWSE_TO_PAY))
+
+
 # -- streaming jobs, run over the message table as a file stream ------------------------
 
 def message_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -643,6 +693,26 @@ def stream_keyed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
                     keyed.cell("info", "event_name").alias("event_name"), "written_at")
 
 
+def stream_keyed_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the message table week by week, stop after two weeks, resume, and read the keyed table back."""
+    base = scratch_path(spark, "stream")
+    ingest = lambda weeks=None: sj.run_keyed_ingest(
+        log_messages(spark, root), request_schema_text(spark, root), f"{base}/keyed", f"{base}/quarantine",
+        f"{base}/_checkpoint", batches=weeks)
+    ingest(2)
+    ingest()
+    r = keyed.resolve_latest(keyed.read_keyed(spark, f"{base}/keyed"))
+    return r.select("rowkey", keyed.cell("info", "event_time").cast("long").alias("event_ms"),
+                    keyed.cell("info", "event_name").alias("event_name"))
+
+
+def stream_late_event_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per 2-minute trigger and event day, the share of events older than a watermark of 24 hours."""
+    base = scratch_path(spark, "stream")
+    sj.run_late_share(log_messages(spark, root), request_schema_text(spark, root), f"{base}/out", f"{base}/_checkpoint")
+    return spark.read.schema(f"{sj.LATE_SHARE_SCHEMA}, batch_id long").parquet(f"{base}/out/late").drop("batch_id")
+
+
 def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream messages into member-day event lists (no late limit) and read the latest."""
     schema = request_schema_text(spark, root)

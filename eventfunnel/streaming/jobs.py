@@ -22,15 +22,16 @@ Three shapes are used:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfunnel.functions.time import day_bucket
 from eventfunnel.operators import keyed
-from eventfunnel.operators.events import normalize_events
+from eventfunnel.operators.events import filter_known_user, normalize_events
 from eventfunnel.operators.funnel import funnel_depth, funnel_paths, reached_steps
 from eventfunnel.sources.messages import decode_messages, quarantine_rows
 
@@ -85,15 +86,126 @@ def start_keyed_ingest(stream: DataFrame, schema_json: str, table: str, quaranti
     event under both row keys, one table folder per micro-batch."""
     claim_output(stream.sparkSession, table, checkpoint)
     decoded = decode_messages(stream, schema_json)
+    return _start(decoded.writeStream.foreachBatch(_keyed_writer(table, quarantine)), checkpoint, trigger, available_now)
 
+
+def _keyed_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def each(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         _write_batch(quarantine_rows(df), quarantine, batch_id)
-        ev = request_events_of(df).where(F.col("group_by").isNotNull())
+        ev = filter_known_user(request_events_of(df))
         keyed.write_keyed_batch(keyed.keyed_event_rows(ev), table, batch_id)
         df.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(each), checkpoint, trigger, available_now)
+    return each
+
+
+# -- micro-batches by calendar ----------------------------------------------------------
+
+WEEK = timedelta(days=7)
+FIRST_MONDAY = datetime(1970, 1, 5)
+
+
+def run_by_interval(messages: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+                    every: timedelta = WEEK, batches: int | None = None, until: datetime | None = None) -> int:
+    """Process a stored topic as a stream whose micro-batches are intervals of broker time.
+
+    Spark's own micro-batches follow the arrival of files or offsets.  Here a stream of clock
+    ticks decides: tick n stands for the n-th interval (by default weeks from Monday 00:00
+    UTC), and ``each(rows, batch_id)`` gets the messages received in it, which is a range read
+    of the table.  The checkpoint holds the ticks done, so a stopped job goes on with the next
+    interval and one that failed within an interval repeats it under the same ``batch_id``.
+
+    Runs at most ``batches`` intervals, and only those that start before ``until`` (by default
+    the last message).  While messages still arrive, name the end of the last complete
+    interval.  Returns the number of intervals run.
+    """
+    spark, micros = messages.sparkSession, int(every.total_seconds() * 1_000_000)
+    first, last = messages.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp")) + 1).first()
+    if first is None:
+        return 0
+    origin = int((FIRST_MONDAY - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    start = (first - origin) // micros * micros + origin
+    end = last if until is None else int(until.replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
+
+    def interval(tick: DataFrame, batch_id: int) -> None:
+        at = start + batch_id * micros
+        edge = lambda t: F.timestamp_micros(F.lit(t))
+        each(messages.where((F.col("timestamp") >= edge(at)) & (F.col("timestamp") < edge(at + micros))), batch_id)
+
+    done, first_tick = 0, _committed(spark, checkpoint)
+    while (batches is None or done < batches) and start + (first_tick + done) * micros < end:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+        query = _start(ticks.writeStream.foreachBatch(interval), checkpoint, None, available_now=True)
+        query.awaitTermination()  # one tick, as this source gives one at a time; raises if it failed
+        done += 1
+    return done
+
+
+def _committed(spark: SparkSession, checkpoint: str) -> int:
+    """The number of micro-batches that a checkpoint has completed."""
+    try:
+        commits = spark.read.text(f"{checkpoint.rstrip('/')}/commits")
+    except AnalysisException:
+        return 0
+    last = commits.select(F.max(F.col("_metadata.file_name").try_cast("int")).alias("n")).first().n
+    return 0 if last is None else last + 1
+
+
+def run_keyed_ingest(messages: DataFrame, schema_json: str, table: str, quarantine: str, checkpoint: str,
+                     every: timedelta = WEEK, batches: int | None = None) -> int:
+    """Keyed ingestion of a stored topic, one interval of broker time per micro-batch (see :func:`run_by_interval`)."""
+    claim_output(messages.sparkSession, table, checkpoint)
+    write = _keyed_writer(table, quarantine)
+    return run_by_interval(messages, lambda df, i: write(decode_messages(df, schema_json), i), checkpoint, every, batches)
+
+
+LATE_SHARE_SCHEMA = "batch_start timestamp, ds string, events long, late long, late_share double"
+
+
+def run_late_share(messages: DataFrame, schema_json: str, out: str, checkpoint: str,
+                   delay: timedelta = timedelta(hours=24), trigger: timedelta = timedelta(minutes=2),
+                   every: timedelta = WEEK, batches: int | None = None) -> int:
+    """How many events a watermark would find late, had the topic been streamed with a trigger interval.
+
+    For every trigger interval with messages and every event day in it, ``out/late`` gets the
+    events and those older than the watermark: the greatest event time of all earlier
+    intervals less ``delay``.  Event times after their message's own time come from wrong
+    clocks and do not move it.
+
+    A micro-batch covers many trigger intervals (see :func:`run_by_interval`).  Within it the
+    greatest time so far is a running maximum over one row per trigger interval; from one
+    micro-batch to the next it is carried in ``out/greatest``.
+    """
+    root, width = out.rstrip("/"), int(trigger.total_seconds() * 1_000_000)
+    claim_output(messages.sparkSession, root, checkpoint)
+    late_by = F.lit(int(delay.total_seconds() * 1_000_000))
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        ev = _dated_events(df, schema_json).select(
+            "ds", F.unix_micros("event_time").alias("at"), F.unix_micros("received_at").alias("received"))
+        ev = ev.withColumn("start", F.floor(F.col("received") / F.lit(width)) * width).persist()
+        before = _greatest(df.sparkSession, root, batch_id)
+        order = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)  # one row per trigger interval
+        tops = ev.groupBy("start").agg(F.max(F.when(F.col("at") <= F.col("received"), F.col("at"))).alias("top"))
+        marks = tops.select("start", F.greatest(F.max("top").over(order), F.lit(before).cast("long")).alias("mark"))
+        late = F.count_if(F.col("at") < F.col("mark") - late_by)
+        counts = ev.join(marks, "start").groupBy("start", "ds").agg(F.count(F.lit(1)).alias("events"), late.alias("late"))
+        _write_batch(counts.select(F.timestamp_micros("start").alias("batch_start"), F.replace("ds", F.lit("-")).alias("ds"),
+                                   "events", "late", (F.col("late") / F.col("events")).alias("late_share")),
+                     f"{root}/late", batch_id)
+        _write_batch(tops.agg(F.greatest(F.max("top"), F.lit(before).cast("long")).alias("top")), f"{root}/greatest", batch_id)
+        ev.unpersist()
+
+    return run_by_interval(messages, each, checkpoint, every, batches)
+
+
+def _greatest(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    try:
+        kept = spark.read.schema("top long, batch_id long").parquet(f"{root}/greatest")
+    except AnalysisException:
+        return None
+    return kept.where(F.col("batch_id") < batch_id).agg(F.max("top")).first()[0]
 
 
 # -- incremental recompute ------------------------------------------------------------
@@ -179,6 +291,7 @@ def start_hourly_uri_counts(stream: DataFrame, schema_json: str, out: str, check
                             trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Requests per path and UTC hour, in update mode with no late limit: a late event
     still updates its own hour.  Each micro-batch's updated rows go to their own folder."""
+    claim_output(stream.sparkSession, out, checkpoint)
     ev = request_events_of(decode_messages(stream, schema_json)).where(F.col("event_name").isNotNull())
     counts = ev.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
                         F.col("event_name").alias("requesturi")).agg(F.count(F.lit(1)).alias("requests"))
@@ -238,15 +351,19 @@ def start_decoded_preview(stream: DataFrame, schema_json: str, out: str | None,
 
     With ``out`` the rows are also kept as Parquet for inspection afterwards.
     Undecodable payloads give a null record and the stream keeps running."""
+    if out:
+        claim_output(stream.sparkSession, out, checkpoint)
     d = decode_messages(stream, schema_json).select(
         "topic", "partition", "offset", F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
 
     def each(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()  # decoded once for both outputs
+        if out:
+            _write_batch(df, out, batch_id)
         if console:
             for row in df.toLocalIterator():  # the driver holds one partition at a time
                 print(row.topic, row.partition, row.offset, row.record, flush=True)
-        if out:
-            _write_batch(df, out, batch_id)
+        df.unpersist()
 
     return _start(d.writeStream.foreachBatch(each), checkpoint, trigger, available_now)
 
@@ -281,7 +398,7 @@ def start_member_last_seen(stream: DataFrame, schema_json: str, table: str, chec
     overwrite and depends only on earlier batches, so a replayed batch rewrites the
     same rows.  :func:`read_last_seen` merges the newest snapshot with later deltas.
     """
-    ev = request_events_of(decode_messages(stream, schema_json)).where(F.col("group_by").isNotNull())
+    ev = filter_known_user(request_events_of(decode_messages(stream, schema_json)))
     root = table.rstrip("/")
     claim_output(stream.sparkSession, root, checkpoint)
 
