@@ -61,41 +61,34 @@ def filter_known_user(df: DataFrame, column: str = "group_by") -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def _keys_eq(left: tuple[str, ...], right: tuple[str, ...]) -> Column:
-    """Equality of key columns, the null member being one group of its own."""
-    cond = F.col(left[0]).eqNullSafe(F.col(right[0]))
-    for a, b in zip(left[1:], right[1:]):
-        cond = cond & (F.col(a) == F.col(b))
-    return cond
-
-
 def rank_user_events(events: DataFrame) -> DataFrame:
     """Rank each member's events by time across all days; ties share a rank, gaps follow.
 
     ``rank = 1 + number of the member's events with a strictly earlier time``.
     No window ever spans a member's raw events or whole history (a crawler could hold
-    a large share of all rows): events are counted per member-day-second; a window
+    a large share of all rows): events are grouped per member-day-second; a window
     over one member-day's seconds gives the events earlier that day, a window over
     the member's day totals gives the events of earlier days, and the rank inside one
     second comes from a window over that member-second.
+
+    The log is read and shuffled once: all three counts come from the grouped seconds.
     """
-    sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
-    ev = events.withColumn("_sec", sec)
-    per_sec = ev.groupBy("group_by", "ds", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    # a text for every member, the null one included, so that joins keep the grouping's partitions
+    member = F.coalesce(F.concat(F.lit("m"), "group_by"), F.lit("-"))
+    second = F.coalesce(F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long"), F.lit(0))
+    keys = ["_m", "_d", "_s"]
+    seconds = events.groupBy(member.alias("_m"), F.coalesce("ds", F.lit("")).alias("_d"), second.alias("_s")).agg(
+        F.collect_list(F.struct(*events.columns)).alias("_evs"))
     earlier = Window.unboundedPreceding, -1
-    in_day = per_sec.withColumn("_day_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("group_by", "ds").orderBy("_sec").rowsBetween(*earlier)), F.lit(0)))
+    in_day = seconds.select(*keys, F.size("_evs").alias("_n")).withColumn("_day_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("_m", "_d").orderBy("_s").rowsBetween(*earlier)), F.lit(0)))
     # grouped from the window's output, which is already clustered by member and day
-    days = in_day.groupBy("group_by", "ds").agg(F.sum("_n").alias("_dn"))
-    days = days.select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.coalesce(F.sum("_dn").over(
-        Window.partitionBy("group_by").orderBy("ds").rowsBetween(*earlier)), F.lit(0)).alias("_days_before"))
-    before = (in_day.join(days, _keys_eq(("group_by", "ds"), ("_g", "_d")))
-              .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("_sec").alias("_s"),
-                      (F.col("_days_before") + F.col("_day_before")).alias("_before")))
-    joined = ev.join(before, _keys_eq(("group_by", "ds", "_sec"), ("_g", "_d", "_s"))).drop("_g", "_d", "_s")
-    # keyed like the join above, so the window needs no exchange of its own
-    within = F.rank().over(Window.partitionBy("group_by", "ds", "_sec").orderBy("event_time"))
-    return joined.withColumn("rank", (F.col("_before") + within).cast("int")).drop("_sec", "_before")
+    days = in_day.groupBy("_m", "_d").agg(F.sum("_n").alias("_dn")).select("_m", "_d", F.coalesce(F.sum("_dn").over(
+        Window.partitionBy("_m").orderBy("_d").rowsBetween(*earlier)), F.lit(0)).alias("_days_before"))
+    before = in_day.join(days, ["_m", "_d"]).select(*keys, (F.col("_days_before") + F.col("_day_before")).alias("_before"))
+    ranked = seconds.join(before, keys).select(*keys, "_before", F.explode("_evs").alias("_e"))
+    within = F.rank().over(Window.partitionBy(*keys).orderBy("_e.event_time"))
+    return ranked.select("_e", (F.col("_before") + within).cast("int").alias("rank")).select("_e.*", "rank")
 
 
 def sort_sequence(info: Column) -> Column:

@@ -179,7 +179,8 @@ def chunk_events(events: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
     """
     ev = F.struct(F.col("event_time").alias("t"), F.col("event_name").isNull().alias("nl"),
                   F.col("event_name").alias("name"), *[F.col(p) for p in payload])
-    sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
+    # never null, so that no filter on it sets one use of the chunks apart from another
+    sec = F.coalesce(F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long"), F.lit(0))
     return (events.groupBy(*KEYS, sec.alias("chunk"))
             .agg(F.array_sort(F.collect_list(ev)).alias("evs"))
             .withColumn("n", F.size("evs")))
