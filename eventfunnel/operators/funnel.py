@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfunnel.operators.events import filter_event_list
+from eventfunnel.operators.events import filter_event_list, filter_known_user
 from eventfunnel.operators.machine import KEYS, Machine, event_steps, final_state_index
 
 
@@ -129,6 +129,31 @@ def step_matches(events: DataFrame, steps: Sequence[str], payload: Sequence[str]
                                              *payload)
 
 
+def experiment_readout(events: DataFrame, steps: Sequence[str], variant: str = "variant") -> DataFrame:
+    """An A/B test on the funnel: ``step, members_a, reached_a, members_b, reached_b, z`` for every step.
+
+    ``events`` carry the ``variant`` an event was served, A, B or null.  Members served exactly
+    one variant take part, with their events from the first served one on; a step is reached if
+    it is on any day.  ``z`` is the two-proportion z score of B against A, null where it is undefined.
+    """
+    known = filter_known_user(events)
+    members = (known.where(F.col(variant).isin("A", "B")).groupBy("group_by")
+               .agg(F.min(variant).alias("v"), F.max(variant).alias("_other"), F.min("event_time").alias("since"))
+               .where("v = _other").drop("_other"))
+    since = filter_event_list(known, steps).join(members, "group_by").where(F.col("event_time") >= F.col("since"))
+    best = funnel_depth(since, steps).groupBy("group_by").agg(F.max("depth").alias("depth"))
+    both = members.join(best, "group_by", "left")
+    count = lambda v, k: F.count_if((F.col("v") == v) & (F.coalesce("depth", F.lit(0)) >= k))
+    rows = both.agg(F.array(*[F.struct(F.lit(k).alias("step"), count("A", 0).alias("members_a"), count("A", k).alias("reached_a"),
+                                       count("B", 0).alias("members_b"), count("B", k).alias("reached_b"))
+                              for k in range(1, len(steps) + 1)]).alias("r")).select(F.inline("r"))
+    share = lambda reached, members: F.try_divide(reached, members)
+    p = share(F.col("reached_a") + F.col("reached_b"), F.col("members_a") + F.col("members_b"))
+    error = F.sqrt(p * (1 - p) * (share(F.lit(1), F.col("members_a")) + share(F.lit(1), F.col("members_b"))))
+    return rows.withColumn("z", F.try_divide(
+        share(F.col("reached_b"), F.col("members_b")) - share(F.col("reached_a"), F.col("members_a")), error))
+
+
 def funnel_drop_off_next_uri(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """For member-days that stopped at step k below the last: the request right after
     step k's match.  Columns ``stopped_step, next_uri, member_days``."""

@@ -135,6 +135,13 @@ def funnel_failure_impact(spark: SparkSession, root: str) -> DataFrame:
                                         funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
+def experiment_funnel_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Per step of the main funnel, how many members of each experiment group got there, and the z score."""
+    served = quality.parse_json_records(F.col("requestattribute"), "abGroup string")["abGroup"]
+    return funnel.experiment_readout(events_of(spark, root, [served.alias("variant")]),
+                                     funnel_steps(spark, root, BROWSE_TO_PAY))
+
+
 def approx_members_per_step(spark: SparkSession, root: str) -> DataFrame:
     """Distinct known members reaching each step per day.
 
