@@ -240,7 +240,7 @@ def chunk_entries(chunks: DataFrame, machine: Machine, starts: Sequence[int]) ->
                       F.struct(F.col("chunk").alias("k"), F.col("n").cast("long").alias("n"),
                                chunk_function(machine).alias("P")).alias("c"))
     hours = (f.groupBy(*KEYS, "hour").agg(F.array_sort(F.collect_list("c")).alias("a"), F.sum("c.n").alias("n"))
-             .withColumn("P", _compose(F.col("a"), machine)))
+             .withColumn("P", compose(F.col("a"), machine)))
     earlier = Window.partitionBy(*KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select(*KEYS, "a", F.collect_list(F.struct("P")).over(earlier).alias("before"),
                          F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
@@ -258,7 +258,7 @@ def chunk_entries(chunks: DataFrame, machine: Machine, starts: Sequence[int]) ->
     return hours.select(*KEYS, F.explode(out).alias("z")).select(*KEYS, "z.chunk", "z.entry", "z.offset")
 
 
-def _compose(items: Column, machine: Machine) -> Column:
+def compose(items: Column, machine: Machine) -> Column:
     """The function of running an ordered array of ``struct(k, P)`` functions in turn."""
     return F.aggregate(items, _identity(machine), lambda acc, e: F.transform(acc, lambda x: F.get(e["P"], x)))
 
@@ -271,15 +271,15 @@ def final_state_vector(chunks: DataFrame, machine: Machine, starts: Sequence[int
                       chunk_function(machine).alias("P"))
     hours = (f.groupBy(*KEYS, "hour").agg(F.array_sort(F.collect_list(F.struct(F.col("chunk").alias("k"), "P")))
                                            .alias("a"))
-             .select(*KEYS, "hour", _compose(F.col("a"), machine).alias("P")))
+             .select(*KEYS, "hour", compose(F.col("a"), machine).alias("P")))
     if not day_keyed:
         hours = (hours.withColumn("day", F.floor(F.col("hour") / F.lit(24)))
                  .groupBy(*KEYS, "day").agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("k"), "P")))
                                             .alias("a"))
-                 .select(*KEYS, F.col("day").alias("hour"), _compose(F.col("a"), machine).alias("P")))
+                 .select(*KEYS, F.col("day").alias("hour"), compose(F.col("a"), machine).alias("P")))
     whole = (hours.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct(F.col("hour").alias("k"), "P")))
                                       .alias("a"))
-             .select(*KEYS, _compose(F.col("a"), machine).alias("P")))
+             .select(*KEYS, compose(F.col("a"), machine).alias("P")))
     st = F.array(*[F.lit(x) for x in starts])
     return whole.select(*KEYS, F.transform(st, lambda x: F.get(F.col("P"), x)).alias("states"))
 

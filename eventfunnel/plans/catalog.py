@@ -749,11 +749,10 @@ def stream_daily_sequence_watermarked(spark: SparkSession, root: str) -> DataFra
 
 def stream_live_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Stream the main funnel's member-day progress and read the latest state per key."""
-    schema = request_schema_text(spark, root)
     steps = funnel_steps(spark, root, BROWSE_TO_PAY)
-    base = _run_stream(spark, lambda b, ck: sj.start_incremental(
-        message_stream(spark, root), schema, b, ck, sj.live_funnel_recompute(steps), ("group_by", "ds"),
-        available_now=True, keep=F.col("event_name").isin(list(steps))))
+    base = _run_stream(spark, lambda b, ck: sj.start_funnel_minutes(
+        message_stream(spark, root), request_schema_text(spark, root), steps, b, ck, available_now=True))
+    sj.start_live_funnel(spark, steps, base, f"{base}/_checkpoint_days", available_now=True).awaitTermination()
     return sj.latest_per_key(spark, f"{base}/out", "group_by string, ds string, states array<string>",
                              ("group_by", "ds"))
 

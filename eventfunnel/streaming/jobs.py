@@ -13,7 +13,9 @@ Three shapes are used:
 * **Keyed ingestion** writes each micro-batch of events to the keyed table.
 * **Native streaming aggregates** (hourly counts, watermarked daily lists) use
   Spark's state store.
-* **Incremental recompute** (live funnels, daily lists without a late limit) keeps
+* **Funnel progress** keeps state for each member-day in two levels, minutes and days, so
+  a late event refolds its own minute and then one small function per minute of the day.
+* **Incremental recompute** (step counts, daily lists without a late limit) keeps
   the decoded events in a store partitioned by day and, per micro-batch, recomputes
   only the keys the batch touched.  Late events land in their own day however late,
   and the funnel scan for a busy member stays the chunked, skew-safe one.
@@ -31,8 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventfunnel.functions.time import day_bucket
 from eventfunnel.operators import keyed
-from eventfunnel.operators.events import filter_known_user, normalize_events
-from eventfunnel.operators.funnel import funnel_depth, funnel_paths, reached_steps
+from eventfunnel.operators.events import filter_event_list, filter_known_user, normalize_events
+from eventfunnel.operators.funnel import funnel_depth, reached_steps, steps_column
+from eventfunnel.operators.machine import Machine, chunk_function, compose
 from eventfunnel.sources.messages import decode_messages, quarantine_rows
 
 DEFAULT_TRIGGER = "2 minutes"
@@ -270,13 +273,6 @@ def daily_lists_recompute(day_pattern: str = "yyyyMMdd"):
     return run
 
 
-def live_funnel_recompute(steps: Sequence[str]):
-    """Recompute funnel paths ``group_by, ds, states`` of the touched member-days."""
-    def run(hist: DataFrame, touched: DataFrame) -> DataFrame:
-        return funnel_paths(_restrict(hist, touched, ("group_by", "ds")), steps)
-    return run
-
-
 def step_counts_recompute(steps: Sequence[str]):
     """Recompute ``ds, step, member_days`` for every day the batch touched."""
     def run(hist: DataFrame, touched: DataFrame) -> DataFrame:
@@ -285,6 +281,59 @@ def step_counts_recompute(steps: Sequence[str]):
     return run
 
 
+# -- funnel progress in state -----------------------------------------------------------
+
+MINUTE_SCHEMA = "group_by string, ds string, k long, P array<int>"
+
+
+def start_funnel_minutes(stream: DataFrame, schema_json: str, steps: Sequence[str], root: str, checkpoint: str,
+                         trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """First half of the live funnel: what each minute of a member-day does to the funnel.
+
+    The state holds the distinct step events of one member and minute.  When some arrive, only
+    their minute is folded again, into ``P``: ``P[d]`` is the depth after the minute for a
+    member who enters it at depth ``d``.  Changed minutes are added to ``root/minutes``, from
+    where :func:`start_live_funnel` takes them.
+
+    Events of equal time and name count once, so resent messages change nothing.  There is no
+    late limit, and the state is kept for good.
+    """
+    claim_output(stream.sparkSession, f"{root.rstrip('/')}/minutes", checkpoint)
+    ev = filter_event_list(request_events_of(decode_messages(stream, schema_json)), steps)
+    minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
+    sets = ev.groupBy("group_by", "ds", minute.alias("k")).agg(
+        F.array_sort(F.collect_set(F.struct(F.col("event_time").alias("t"), F.col("event_name").alias("name")))).alias("evs"))
+    out = sets.select("group_by", "ds", "k", chunk_function(Machine.positional_funnel(steps)).alias("P"))
+    # appended, not replaced: a repeated batch adds rows that the next half already knows
+    writer = out.writeStream.outputMode("update").foreachBatch(
+        lambda df, _: df.write.mode("append").parquet(f"{root.rstrip('/')}/minutes"))
+    return _start(writer, checkpoint, trigger, available_now)
+
+
+def start_live_funnel(spark: SparkSession, steps: Sequence[str], root: str, checkpoint: str,
+                      trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Second half of the live funnel: the progress of each member-day whose minutes changed.
+
+    Reads what :func:`start_funnel_minutes` adds to ``root/minutes`` and writes ``group_by, ds,
+    states`` to ``root/out`` (see :func:`latest_per_key`).  The state holds the functions of the
+    day's minutes.  More events never take a step away, so a function only grows, and a
+    minute has at most ``k * (k + 1) / 2`` further versions for ``k`` steps: the state of a member-day is
+    bounded however many events it has.
+    """
+    base = root.rstrip("/")
+    claim_output(spark, f"{base}/out", checkpoint)
+    # as a pattern, the name may stand for a folder that does not exist yet
+    minutes = spark.readStream.schema(MINUTE_SCHEMA).parquet(f"{base}/minute[s]")
+    days = minutes.groupBy("group_by", "ds").agg(F.array_sort(F.collect_set(F.struct("k", "P"))).alias("all"))
+    # versions of a minute stand in the order in which they grew
+    newest = F.filter("all", lambda e, i: ~F.get("all", i + 1)["k"].eqNullSafe(e["k"]))
+    depth = F.get(compose(newest, Machine.positional_funnel(steps)), F.lit(0))
+    out = days.select("group_by", "ds", depth.alias("depth")).where(F.col("depth") >= 1).select(
+        "group_by", "ds", F.slice(steps_column(steps), 1, F.col("depth")).alias("states"))
+    writer = out.writeStream.outputMode("update").foreachBatch(lambda df, i: _write_batch(df, f"{base}/out", i))
+    return _start(writer, checkpoint, trigger, available_now)
+
+
 # -- native streaming aggregates ------------------------------------------------------
 
 def start_hourly_uri_counts(stream: DataFrame, schema_json: str, out: str, checkpoint: str,

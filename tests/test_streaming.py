@@ -66,9 +66,8 @@ def test_live_funnel_over_several_batches_with_a_restart(spark, sf01):
     def run():
         stream = messages.read_message_stream(spark, str(src), options={"recursiveFileLookup": "true"},
                                               max_files_per_trigger=1)
-        q = sj.start_incremental(stream, schema, out, ck, sj.live_funnel_recompute(steps), ("group_by", "ds"),
-                                 available_now=True, keep=F.col("event_name").isin(list(steps)))
-        q.awaitTermination()
+        sj.start_funnel_minutes(stream, schema, steps, out, ck, available_now=True).awaitTermination()
+        sj.start_live_funnel(spark, steps, out, f"{ck}-days", available_now=True).awaitTermination()
 
     parts[0].coalesce(1).write.parquet(str(src / "a"))
     run()
@@ -82,6 +81,14 @@ def test_live_funnel_over_several_batches_with_a_restart(spark, sf01):
     batch = {(r.group_by, r.ds): list(r.states) for r in funnel_paths(ev, steps).collect()}
     assert live == batch and live
 
+    # one message sent again: only its own minute is folded again
+    minutes = spark.read.schema(sj.MINUTE_SCHEMA).parquet(f"{out}/minutes")
+    before = minutes.count()
+    one = messages.decode_messages(msgs, schema).where(F.col("record.requesturi") == steps[0])
+    one.where(F.col("record.requestts").rlike("^2026-03-1")).limit(1).select(*msgs.columns).write.parquet(str(src / "d"))
+    run()
+    assert spark.read.schema(sj.MINUTE_SCHEMA).parquet(f"{out}/minutes").count() == before + 1
+
 
 def test_member_last_seen_over_batches_with_snapshots(spark, sf01):
     """Three micro-batches with a snapshot after the second: the merged table equals
