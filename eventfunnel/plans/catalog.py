@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfunnel.operators import analytics, funnel, keyed, markov, models, quality, sequences, machine as fsm
+from eventfunnel.operators import analytics, devices, funnel, keyed, markov, models, quality, sequences, machine as fsm
 from eventfunnel.plans import jobs
 from eventfunnel.session import scratch_path
 from eventfunnel.functions.time import utc_date
@@ -92,6 +92,13 @@ def browse_to_pay_paths(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_paths(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
 
 
+def stitched_funnel_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Paths through the main funnel that include what members did before they logged in."""
+    steps = funnel_steps(spark, root, BROWSE_TO_PAY)
+    ev = events_of(spark, root, extra=["requestheaders.mmdeviceid"])
+    return funnel.funnel_paths(devices.stitch_members(ev, keep=F.col("event_name").isin(list(steps))), steps)
+
+
 def funnel_step_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per day and step of the main funnel: the member-days that reached it."""
     return funnel.funnel_step_counts(events_of(spark, root), funnel_steps(spark, root, BROWSE_TO_PAY))
