@@ -727,6 +727,16 @@ def stream_late_event_share(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(f"{sj.LATE_SHARE_SCHEMA}, batch_id long").parquet(f"{base}/out/late").drop("batch_id")
 
 
+def stream_request_log_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the message stream as a request log by day and read the main fields back."""
+    schema = request_schema_text(spark, root)
+    base = _run_stream(spark, lambda b, ck: sj.start_request_archive(
+        message_stream(spark, root), schema, b, ck, available_now=True))
+    return sj.read_request_archive(spark, schema, base).select(
+        "ds", "recordid", "requesturi", "requestts", "requestbody", F.col("requestheaders.mmticket2").alias("member"),
+        F.col("requestheaders.wifiinfo").alias("wifiinfo"))
+
+
 def stream_daily_sequence_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream messages into member-day event lists (no late limit) and read the latest."""
     schema = request_schema_text(spark, root)

@@ -30,12 +30,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventfunnel.functions.time import day_bucket
+from eventfunnel.functions.time import day_bucket, parse_event_time, utc_day
 from eventfunnel.operators import keyed
 from eventfunnel.operators.events import filter_event_list, filter_known_user, normalize_events
 from eventfunnel.operators.funnel import funnel_depth, reached_steps, steps_column
 from eventfunnel.operators.machine import Machine, chunk_function, compose
+from eventfunnel.sources.avro import parse_schema, spark_type
 from eventfunnel.sources.messages import decode_messages, quarantine_rows
 
 DEFAULT_TRIGGER = "2 minutes"
@@ -103,6 +105,50 @@ def _keyed_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], Non
     return each
 
 
+# -- archive ----------------------------------------------------------------------------
+
+def start_request_archive(stream: DataFrame, schema_json: str, root: str, checkpoint: str, files_per_day: int = 8,
+                          trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Archive the topic as a request log partitioned by day, which batch jobs can read.
+
+    ``root/log`` gets every valid record once, with all its fields; :func:`read_request_archive`
+    reads it.  ``ds`` is the UTC day of the request, null without a usable time.
+    Messages of equal bytes are one record, however far apart they arrive, so the
+    state keeps a hash of every record for good: on large topics let Spark keep it on disk
+    (``spark.sql.streaming.stateStore.providerClass`` names the RocksDB provider).  Payloads that
+    are no valid record go to ``root/quarantine``, each delivery by itself.
+
+    A micro-batch adds up to ``files_per_day`` files to each day it touches, and one that is
+    repeated replaces them.
+    """
+    base = root.rstrip("/")
+    claim_output(stream.sparkSession, base, checkpoint)
+    decoded = decode_messages(stream, schema_json)
+    bad = F.col("record").isNull()
+    place = F.concat_ws("/", "topic", "partition", "offset").cast("binary")
+    once = decoded.select("topic", "partition", "offset", "timestamp", "record", F.when(bad, F.col("value")).alias("value"),
+                          F.when(bad, place).otherwise(F.unhex(F.sha2("value", 256))).alias("_id")).dropDuplicates(["_id"])
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        _write_batch(quarantine_rows(df), f"{base}/quarantine", batch_id)
+        at = F.col("requestts")
+        log = df.where(~bad).select("record.*", F.pmod(F.xxhash64("_id"), F.lit(files_per_day)).alias("_file")).withColumns(
+            {"ds": utc_day(at, parse_event_time(at)), "batch_id": F.lit(int(batch_id)).cast("long")})
+        (log.repartition("ds", "_file").drop("_file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ds", "batch_id").parquet(f"{base}/log"))
+        df.unpersist()
+
+    return _start(once.writeStream.foreachBatch(each), checkpoint, trigger, available_now)
+
+
+def read_request_archive(spark: SparkSession, schema_json: str, root: str) -> DataFrame:
+    """The archived request log: the record's fields and ``ds``, by which Spark skips other days."""
+    schema = StructType([*spark_type(parse_schema(schema_json)), StructField("ds", StringType()),
+                         StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/log").drop("batch_id")
+
+
 # -- micro-batches by calendar ----------------------------------------------------------
 
 WEEK = timedelta(days=7)
