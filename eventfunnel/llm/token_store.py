@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -182,9 +183,12 @@ def write_store(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id
                       f"doc_ids {ef}, ends {ef}").write.parquet(path))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """Every document of a store: ``doc_id``, ``start`` (the ids before it), and ``ids`` as 32-bit integers.
 
+    With ``doc_ids`` only those documents, found by binary search in each row of the files.  Offsets
+    are selected one by one from their compressed form, so a look-up unpacks no table of boundaries.
+
     Only one total for each written part, of which there are as many as tasks wrote, is added up on the driver.
     """
     rows = spark.read.parquet(path)
@@ -192,18 +196,36 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     base, before = {}, 0
     for p in sorted(part):
         base[p], before = before, before + part[p]
+    wanted = None if doc_ids is None else sorted(set(doc_ids))
+    if wanted is not None:
+        rows = rows.where(F.col("first_id") <= (wanted[-1] if wanted else None))
+
+    def places(known: EliasFano, first: int) -> Iterator[int]:
+        """Where the wanted documents stand among those of a row that have an id."""
+        if not known.count:
+            return
+        last = first + known.select(known.count - 1)
+        for i in wanted[bisect_left(wanted, first):bisect_right(wanted, last)]:
+            at = bisect_left(range(known.count), i - first, key=known.select)
+            while at < known.count and known.select(at) == i - first:
+                yield at
+                at += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
-                ends = EliasFano(r["n_docs"], **r["ends"]).values()
-                known = EliasFano(r["n_docs"] - r["nulls"], **r["doc_ids"]).values() + r["first_id"]
-                starts = np.concatenate([[0], ends[:-1]])
-                ids = np.frombuffer(r["ids"], f"<u{r['width']}")
-                out = [ids[s:e].astype("<u4").tobytes() for s, e in zip(starts.tolist(), ends.tolist())]
+                ends, nulls, first = EliasFano(r["n_docs"], **r["ends"]), r["nulls"], r["first_id"]
+                known = EliasFano(r["n_docs"] - nulls, **r["doc_ids"])
+                if wanted is None:
+                    at, names = range(r["n_docs"]), [None] * nulls + (known.values() + first).tolist()
+                else:
+                    found = list(places(known, first))
+                    at, names = [nulls + i for i in found], [first + known.select(i) for i in found]
+                ids, offset = np.frombuffer(r["ids"], f"<u{r['width']}"), base[r["part"]] + r["before"]
+                spans = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([None] * r["nulls"] + known.tolist(), pa.int64()),
-                     pa.array(starts + base[r["part"]] + r["before"]), pa.array(out, pa.binary())],
+                    [pa.array(names, pa.int64()), pa.array([offset + s for s, _ in spans], pa.int64()),
+                     pa.array([ids[s:e].astype("<u4").tobytes() for s, e in spans], pa.binary())],
                     names=["doc_id", "start", "ids"])
 
     return rows.mapInArrow(run, "doc_id long, start long, ids binary")

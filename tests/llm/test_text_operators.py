@@ -296,6 +296,9 @@ def test_token_store(spark, odd, nothing, tmp_path):
         want = library.encode(t or "", add_special_tokens=False).ids + [1]
         assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (at, want)
         at += len(want)
+    for some in ([ids[1], ids[-1], ids[len(ids) // 2], -5, 10**12], []):
+        found = token_store.read_store(spark, str(tmp_path / "s"), some).orderBy("start").collect()
+        assert found == [r for r in got if r.doc_id in some]
     token_store.write_store(nothing, str(tmp_path / "e"), text, end_id=1)
     assert token_store.read_store(spark, str(tmp_path / "e")).count() == 0
 
