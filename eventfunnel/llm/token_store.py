@@ -66,11 +66,9 @@ class EliasFano:
         block = int(np.searchsorted(self._samples, i, "right")) - 1
         bits = np.unpackbits(high[block * SELECT_STEP:(block + 1) * SELECT_STEP], bitorder="little")
         at = block * SELECT_STEP * 8 + int(np.flatnonzero(bits)[i - int(self._samples[block])])
-        low = 0
-        for k in range(self.low_bits):
-            bit = i * self.low_bits + k
-            low |= (self.low[bit >> 3] >> (bit & 7) & 1) << k
-        return (at - i) << self.low_bits | low
+        bit = i * self.low_bits
+        near = int.from_bytes(self.low[bit >> 3:(bit + self.low_bits + 7) >> 3], "little")
+        return (at - i) << self.low_bits | near >> (bit & 7) & (1 << self.low_bits) - 1
 
 
 def _byte_letters() -> dict[int, str]:
@@ -222,7 +220,11 @@ def read_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = N
                     found = list(places(known, first))
                     at, names = [nulls + i for i in found], [first + known.select(i) for i in found]
                 ids, offset = np.frombuffer(r["ids"], f"<u{r['width']}"), base[r["part"]] + r["before"]
-                spans = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in at]
+                spans, end = [], 0
+                for i in at:
+                    start = end if wanted is None else ends.select(i - 1) if i else 0
+                    end = ends.select(i)
+                    spans.append((start, end))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.int64()), pa.array([offset + s for s, _ in spans], pa.int64()),
                      pa.array([ids[s:e].astype("<u4").tobytes() for s, e in spans], pa.binary())],
