@@ -21,8 +21,9 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfunnel.operators.keyed import CELLS_TYPE, cell, resolve_latest
@@ -68,11 +69,35 @@ def _stored_file() -> Column:
     return F.regexp_extract("_metadata.file_path", r"run-[0-9a-f]{12}/[^?]*$", 0)
 
 
+def _listed(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of values known here; as Arrow data it needs no Python in the tasks."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    table = pa.table({n: pa.array(c) for n, c in zip(names, zip(*rows))})
+    return spark.createDataFrame(table).selectExpr(*[f"cast({c.split()[0]} as {c.split()[1]})" for c in schema.split(", ")])
+
+
 def _order() -> Column:
     name = cell("info", "event_name")
     return F.struct("batch_id", name.isNotNull(), name, "written_at")
 
 
+def backlog(rows: DataFrame) -> list[tuple[int, int]]:
+    """The first and last id of groups of waiting batches, in the order in which to append them.
+
+    Each group has at least half as many rows as all groups before it, so their number grows
+    with the logarithm of the number of batches, and the merges between them rewrite a few
+    times the rows in all.  One small row per batch is read on Spark's driver.
+    """
+    groups, stored_rows, first, size = [], 0, None, 0
+    batches = sorted(tuple(r) for r in rows.groupBy("batch_id").count().collect())
+    for batch_id, count in batches:
+        first, size = batch_id if first is None else first, size + count
+        if 2 * size >= stored_rows or batch_id == batches[-1][0]:
+            groups.append((first, batch_id))
+            stored_rows, first, size = stored_rows + size, None, 0
+    return groups
+
+
 class SortedTable:
     def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS, level_runs: int = LEVEL_RUNS):
         self.spark, self.path = spark, path.rstrip("/")
@@ -102,7 +127,7 @@ class SortedTable:
     def _publish(self, version: int, files: Iterable[File]) -> None:
         """Make ``files`` the table; refused if another writer has published since ``version``."""
         rows = [tuple(asdict(f).values()) for f in files] or [("", 0, "", "", 0, -1)]
-        (self.spark.createDataFrame(rows, "file string, level int, first string, last string, rows long, batch long")
+        (_listed(self.spark, rows, "file string, level int, first string, last string, rows long, batch long")
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_manifest/version={version + 1}"))
 
     def _write(self, rows: DataFrame, level: int, part: str | None = None) -> list[File]:
@@ -146,7 +171,7 @@ class SortedTable:
 
     def _marked(self, files: dict[File, int], mark: str) -> DataFrame:
         """The rows of files, each with the number given to its file."""
-        marks = self.spark.createDataFrame([(f.file, n) for f, n in files.items()], f"_file string, {mark} int")
+        marks = _listed(self.spark, [(f.file, n) for f, n in files.items()], f"_file string, {mark} int")
         return self._rows(files).withColumn("_file", _stored_file()).join(marks, "_file").drop("_file")
 
     def read(self, first: str | None = None, last: str | None = None) -> DataFrame:
@@ -166,30 +191,40 @@ class SortedTable:
         version, files = self.version(), self.files()
         self._publish(version, [*files, *self._write(rows.select(*COLUMNS, F.col("batch_id").alias("part")), 0, "part")])
 
-    def append(self, rows: DataFrame, batch_id: int, log_changes: bool = False) -> None:
+    def append(self, rows: DataFrame, batch_id: int, log_changes: bool = False, first_id: int | None = None) -> None:
         """Add a batch ``rowkey, written_at, cells``; one delivered again replaces its own rows.
 
         Batches come in ascending order, so one that a merge has taken in is already complete.
-        With ``log_changes``, what the batch changes for readers is added to :meth:`change_log`.
+        With ``first_id``, ``rows`` are all batches from that one to ``batch_id`` and carry their own
+        ``batch_id``: they are stored at once, and if delivered again, then together (see :func:`backlog`).
+        With ``log_changes``, what each batch changes for readers is added to :meth:`change_log`.
         """
         version, files = self.version(), self.files()
         if any(f.level and f.batch >= batch_id for f in files):
             return
-        rows = rows.select("rowkey", "written_at", "cells", F.lit(batch_id).cast("long").alias("batch_id"))
+        if first_id is None:
+            first_id, rows = batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = rows.select(*COLUMNS)
         if log_changes:
-            self._changes(rows).write.mode("overwrite").parquet(f"{self.path}/_changes/batch_id={int(batch_id)}")
-        self._publish(version, [*[f for f in files if f.level or f.batch != batch_id], *self._write(rows, 0)])
+            self._changes(rows, files, first_id).write.mode("overwrite").parquet(
+                f"{self.path}/_changes/up_to={int(batch_id)}")
+        new = [replace(f, batch=batch_id) for f in self._write(rows, 0)]
+        self._publish(version, [*[f for f in files if f.level or f.batch != batch_id], *new])
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batches: DataFrame, files: list[File], first_id: int) -> DataFrame:
         name = cell("info", "event_name")
-        new = resolve_latest(batch).select("rowkey", "batch_id", name.alias("event_name"))
-        first, last = new.agg(F.min("rowkey"), F.max("rowkey")).first()
-        before = self.read(first, last).join(new.select("rowkey", F.col("batch_id").alias("now")), "rowkey")
-        old = resolve_latest(before.where("batch_id < now")).select(
-            "rowkey", name.alias("old_event_name"), F.lit("changed").alias("change"))
-        return new.join(old, "rowkey", "left").where(
-            F.col("change").isNull() | ~F.col("event_name").eqNullSafe(F.col("old_event_name"))).select(
-            "rowkey", F.coalesce("change", F.lit("new")).alias("change"), "old_event_name", "event_name")
+        new = batches.groupBy("rowkey", "batch_id").agg(F.max(name).alias("event_name"))
+        first, last = batches.agg(F.min("rowkey"), F.max("rowkey")).first()
+        before = self._rows(f for f in files if f.touches(first, last)).where(F.col("batch_id") < first_id)
+        old = resolve_latest(before.join(batches.select("rowkey").distinct(), "rowkey", "left_semi")).select(
+            "rowkey", "batch_id", name.alias("event_name"))
+        earlier = Window.partitionBy("rowkey").orderBy("batch_id")
+        steps = new.unionByName(old).withColumns({
+            "change": F.when(F.lag("batch_id").over(earlier).isNull(), "new").otherwise("changed"),
+            "old_event_name": F.lag("event_name").over(earlier)})
+        return steps.where((F.col("batch_id") >= first_id) & (
+            (F.col("change") == "new") | ~F.col("event_name").eqNullSafe(F.col("old_event_name")))).select(
+            "batch_id", "rowkey", "change", "old_event_name", "event_name")
 
     def change_log(self) -> DataFrame:
         """What each logged batch changed: ``batch_id, rowkey, change, old_event_name, event_name``.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventfunnel.operators import keyed
-from eventfunnel.operators.sorted_table import SortedTable, owner
+from eventfunnel.operators.sorted_table import SortedTable, backlog, owner
 
 MEMBERS = ["4", "42", "421", "42 ", "7", "", "m7", "é"]
 
@@ -75,6 +75,34 @@ def test_a_batch_delivered_again_replaces_itself(spark, tmp_path):
     assert [(r.change, r.old_event_name, r.event_name) for r in log] == [("changed", "0", "1")]
 
 
+def test_waiting_batches_are_stored_together_with_the_changes_of_each(spark, tmp_path):
+    rows = None
+    for n in range(9):
+        new = batch(spark, n % 3, 20).withColumn("batch_id", F.lit(n).cast("long"))  # keys come again with other names
+        new = new.withColumn("cells", F.when(F.lit(n > 5), F.create_map(F.lit("info"), F.create_map(
+            F.lit("event_name"), F.lit(str(n))))).otherwise(F.col("cells")))
+        rows = new if rows is None else rows.unionByName(new)
+    groups = backlog(rows)
+    assert 3 < len(groups) < 9 and groups[0] == (0, 0) and groups[-1][1] == 8
+    together, single = (SortedTable(spark, str(tmp_path / n), level_runs=2) for n in "ts")
+    merges = 0
+    for first, last in groups + groups[-1:]:  # the last group is delivered again
+        together.append(rows.where(F.col("batch_id").between(first, last)), last, log_changes=True, first_id=first)
+        merges += together.compact()
+    for n in range(9):
+        single.append(rows.where(F.col("batch_id") == n), n, log_changes=True)
+    assert merges > 1 and latest(together.read()) == latest(rows)
+    log = Counter(map(tuple, together.change_log().collect()))
+    assert log == Counter(map(tuple, single.change_log().collect()))
+    assert {c for _, _, c, _, _ in log} == {"new", "changed"} and max(log.values()) == 1
+
+
+def test_many_waiting_batches_need_few_writes(spark):
+    groups = backlog(spark.range(7000).selectExpr("id div 10 as batch_id"))
+    assert len(groups) < 20
+    assert [a for a, _ in groups] == [0, *[b + 1 for _, b in groups[:-1]]] and groups[-1][1] == 699
+
+
 def test_erased_members_are_in_no_file(spark, tmp_path):
     table = SortedTable(spark, str(tmp_path / "t"), file_rows=50, level_runs=3)
     for n in range(5):
