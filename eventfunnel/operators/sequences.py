@@ -32,15 +32,16 @@ def _following(places: DataFrame, events: DataFrame) -> DataFrame:
     p = places.select(F.col("day"), F.col("second"), *[F.col(c).alias(f"_{c}") for c in PLACE[1:]])
     same = F.struct("at", "name") == F.struct("_at", "_name")
     after = F.struct("at", "name") > F.struct("_at", "_name")
-    within = p.join(events, ["day", "second"]).where(after | same & (F.col("copies") > F.col("_copy"))).withColumn(
-        "copy", F.when(same, F.col("_copy") + 1).otherwise(F.lit(1)))
+    within = p.join(events, ["day", "second"]).where(after | same & (F.col("copies") > F.col("_copy")))
     firsts = events.groupBy("day", "second", "name").agg(F.min("at").alias("at")).withColumnRenamed("second", "later")
-    beyond = p.join(firsts, "day").where("later > second").withColumn("copy", F.lit(1))
-    cols = ["day", "_at", "_name", "_copy", "name", "at", "copy"]
+    beyond = p.join(firsts, "day").where("later > second")
+    cols = ["day", "_at", "_name", "_copy", "name", "at"]
+    # the least time alone decides, so rows are aggregated as they are joined and need no sorting;
+    # it is that of the place only if the next event is a further copy of the same row
     return (within.select(cols).unionByName(beyond.select(cols)).groupBy("day", "_at", "_name", "_copy", "name")
-            .agg(F.min(F.struct("at", "copy")).alias("n"))
+            .agg(F.min("at").alias("at"))
             .select("day", *[F.col(f"_{c}").alias(c) for c in PLACE[1:]], F.col("name").alias("next"),
-                    F.col("n.at").alias("next_at"), F.col("n.copy").alias("next_copy")))
+                    F.col("at").alias("next_at"), F.when(same, F.col("_copy") + 1).otherwise(F.lit(1)).alias("next_copy")))
 
 
 def _second(at: Column) -> Column:

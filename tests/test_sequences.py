@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from eventfunnel.operators.sequences import frequent_sequences
+from eventfunnel.operators.sequences import _following, frequent_sequences
 
 
 def plain(rows, support):
@@ -60,3 +60,14 @@ def test_no_events(spark):
                                "group_by string, event_name string, event_time timestamp, ds string")
     assert frequent_sequences(df, 0.01).count() == 0
     assert frequent_sequences(df.withColumn("event_name", F.lit("/a")), 0.01).count() == 0
+
+
+def test_joined_events_are_not_sorted_to_find_the_next(spark):
+    events = spark.createDataFrame([("d", 1, "a", 2, 0), ("d", 1, "b", 1, 0), ("d", 2_000_000, "a", 1, 2)],
+                                   "day string, at long, name string, copies long, second long")
+    places = spark.createDataFrame([("d", 1, "a", 1, 0), ("d", 1, "a", 2, 0)],
+                                   "day string, at long, name string, copy int, second long")
+    following = _following(places, events)
+    assert {tuple(r) for r in following.collect()} == {
+        ("d", 1, "a", 1, "a", 1, 2), ("d", 1, "a", 1, "b", 1, 1), ("d", 1, "a", 2, "a", 2_000_000, 1), ("d", 1, "a", 2, "b", 1, 1)}
+    assert "SortAggregate" not in following._jdf.queryExecution().toString()
