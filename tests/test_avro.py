@@ -2,10 +2,12 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventfunnel.sources.avro import AvroDecodeError, decode_avro, decode_datum, parse_schema, spark_type
+from eventfunnel.sources.avro import (DECODED_ROWS, AvroDecodeError, _arrow_type, decode_avro, decode_datum,
+                                      decoded_batches, parse_schema, spark_type)
 
 SCHEMA = json.dumps({"type": "record", "name": "r", "fields": [
     {"name": "uri", "type": ["null", "string"]},
@@ -76,3 +78,13 @@ def test_decode_job_quarantines_bad_payloads_and_failfast_stops(spark, sf01):
     assert q.select("topic", "partition", "offset").subtract(bad).count() == 0
     with pytest.raises(Exception):
         jobs.decode_message_table(spark, msgs, schema, f"{work}/out2", f"{work}/q2", mode="FAILFAST")
+
+
+def test_few_records_are_held_at_a_time():
+    schema = parse_schema(SCHEMA)
+    payloads = [bytes.fromhex(PAYLOADS[i % 3][0]) for i in range(2 * DECODED_ROWS + 5)]
+    whole = pa.RecordBatch.from_pydict({"n": list(range(len(payloads))), "value": payloads})
+    out = list(decoded_batches(iter([whole]), schema, _arrow_type(spark_type(schema)), "value", "record"))
+    assert [b.num_rows for b in out] == [DECODED_ROWS, DECODED_ROWS, 5]
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [(r["n"], r["record"]) for r in rows] == [(i, PAYLOADS[i % 3][1]) for i in range(len(payloads))]
