@@ -16,10 +16,11 @@ GRAM = 64
 # Texts are cut at this size for hashing; windows over a cut are seen from the piece before it.
 PIECE = 1 << 19
 # Bytes of segments that are put in suffix order together; a single gram's segments always are.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 # Differing segments with one gram that are compared in one task.  Where there are more, segments are
 # divided so that each holds windows with the gram at nearly, and then at exactly, the same place.
-GROUP_SEGMENTS = 20_000
+# Suffix order takes some 70 bytes of memory for each byte compared.
+GROUP_SEGMENTS = 2_000
 NEARLY, EXACTLY = 16, 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
