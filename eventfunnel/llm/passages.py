@@ -1,4 +1,4 @@
-"""Passages that texts share byte for byte, found through suffix order, and their removal."""
+"""Passages that texts share byte for byte, found through suffix order, and their removal; passages they share word for word."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from eventfunnel.llm.common import texts, written
 
 # Bytes of the strings by which windows are dealt out.
 GRAM = 64
+# The same for windows of words.
+WORD_GRAM = 16
 # Texts are cut at this size for hashing; windows over a cut are seen from the piece before it.
 PIECE = 1 << 19
 # Bytes of segments that are put in suffix order together; a single gram's segments always are.
@@ -25,29 +27,30 @@ NEARLY, EXACTLY = 16, 1
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on, built by doubling."""
+def _gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A hash of the ``gram`` values (a power of two) from each position on, built by doubling."""
     h = (data.astype(np.uint64) + np.uint64(1)) * _A
     size = 1
-    while size < GRAM:
+    while size < gram:
         h = (h[:-size] ^ (h[:-size] >> np.uint64(29))) * _B + h[size:]
         size *= 2
     h ^= h >> np.uint64(32)
     return h * _A
 
 
-def _segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of ``length`` bytes in a text, in runs that share their smallest gram.
+def _segments(data: bytes | np.ndarray, length: int,
+              gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of ``length`` bytes, or hashed words, in a text, in runs that share their smallest gram.
 
     Returns where each run starts, how many windows it has, the gram's hash and its place.
     Equal windows have equal smallest grams, wherever they stand.
     """
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    grams = _gram_hashes(np.frombuffer(data, np.uint8))
+    grams = _gram_hashes(np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data, gram)
     low = np.uint64((1 << 20) - 1)
     key = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
-    width, span = length - GRAM + 1, 1
+    width, span = length - gram + 1, 1
     while 2 * span <= width:
         key = np.minimum(key[:-span], key[span:])
         span *= 2
@@ -108,17 +111,25 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
-def _cut(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of windows of every text: which text, first window, number of windows, gram, and a hash of the bytes."""
+def _word_hashes(data: bytes) -> np.ndarray:
+    import xxhash
+    words = data.split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _cut(docs: DataFrame, length: int, of_words: bool = False) -> DataFrame:
+    """Runs of windows of every text: which text, first window, number of windows, gram, and a hash of the content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         digest = xxhash.xxh3_64_intdigest
         for b in batches:
             out = []
             for i, (key, data) in enumerate(zip(b.column(1).to_pylist(), b.column(2).to_pylist())):
+                if of_words:
+                    data = _word_hashes(data)
                 for cut in range(0, max(1, len(data) - length + 1), PIECE):
                     piece = data[cut:cut + PIECE + length - 1]
-                    start, count, gram, _ = _segments(piece, length)
+                    start, count, gram, _ = _segments(piece, length, WORD_GRAM if of_words else GRAM)
                     seg = np.fromiter((digest(piece[s:e]) for s, e in zip(
                         start.tolist(), (start + count + length - 1).tolist())), np.uint64, len(start))
                     out.append((np.full(len(start), i), np.full(len(start), key), start + cut, count,
@@ -252,8 +263,67 @@ def repeated_passages(docs: DataFrame, length: int = 400, group_segments: int =
         cut = _divided(wanted(crowded), length, span)
 
 
+def _word_windows(docs: DataFrame, runs: DataFrame, words: int) -> DataFrame:
+    """A hash of every single window in ``runs`` (text, start, windows, many)."""
+    per_text = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows", "many")).alias("runs"))
+    both = docs.join(per_text, docs.text_key.eqNullSafe(per_text.text_key) & docs.doc_id.eqNullSafe(per_text.doc_id))
+    half = 1 << words.bit_length() - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i, (data, found) in enumerate(zip(b.column(2), b.column(3))):
+                grams, found = _gram_hashes(_word_hashes(data.as_py()), half), found.as_py()
+                n = [r["windows"] for r in found]
+                start = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in found])
+                left, right = grams[start], grams[start + words - half]
+                row = pa.array(np.full(len(start), i))
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(row), b.column(1).take(row), pa.array(start, pa.int64()),
+                     pa.array(((left ^ (left >> np.uint64(29))) * _B + right).view(np.int64)),
+                     pa.array(np.repeat([r["many"] for r in found], n))],
+                    names=["doc_id", "text_key", "start", "window", "many"])
+
+    return both.select(docs.doc_id, docs.text_key, "data", "runs").mapInArrow(
+        run, "doc_id long, text_key long, start long, window long, many boolean")
+
+
+def shared_words(docs: DataFrame, words: int) -> DataFrame:
+    """How many words of a text stand in passages of ``words`` or more words that another text has too.
+
+    ``docs`` is as for :func:`repeated_passages`; texts without such a passage are left out.
+    Words are split at ASCII white space and compared as they are, by 64-bit hashes.  Again
+    windows travel in runs that share their smallest gram: runs that another text has whole are
+    settled at once, and only the others whose gram stands in another text are compared window
+    by window.
+    """
+    text = F.xxhash64("doc_id", "text_key")
+    several = F.min(text) != F.max(text)
+    cut = written(_cut(docs, words, of_words=True), "word-windows")
+    # keys are written before they are joined, so that the rows of a very frequent one can be split among tasks
+    shared = written(cut.groupBy("gram").agg(several.alias("several")).where("several").select("gram"), "word-grams")
+    runs = written(cut.join(shared, "gram"), "word-runs")
+    kinds = written(runs.groupBy("gram", "segment").agg(
+        several.alias("many"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("first")), "word-kinds")
+    copies = runs.join(kinds.where("many"), ["gram", "segment"])
+    mixed = written(kinds.where("not many").select("gram").distinct(), "word-mixed-grams")
+    single = runs.join(kinds.where("not many"), ["gram", "segment"]).select("doc_id", "text_key", "start", "windows", "many")
+    of_many = kinds.where("many").join(mixed, "gram").select("first.*", "many")
+    windows = written(_word_windows(docs, single.unionByName(of_many), words), "word-single-windows")
+    again = written(windows.groupBy("window").agg((several | F.max("many")).alias("again")).where("again").select("window"),
+                    "word-shared-windows")
+    spans = copies.select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + words - 1).alias("end"))
+    spans = spans.unionByName(windows.where("not many").join(again, "window").select(
+        "doc_id", "text_key", "start", (F.col("start") + words).alias("end")))
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("at"))
+    covered = F.aggregate(F.sort_array("spans"), nothing, lambda a, s: F.struct(
+        (a.n + F.greatest(s.end - F.greatest(s.start, a["at"]), F.lit(0))).alias("n"),
+        F.greatest(s.end, a["at"]).alias("at")), lambda a: a.n)
+    return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select(
+        "doc_id", "text_key", covered.alias("shared_words"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, id_col: str = "doc_id",
-                   text_col: str = "text", group_segments: int = GROUP_SEGMENTS) -> DataFrame:
+                   text_col: str = "text", group_segments: int = GROUP_SEGMENTS, words: int | None = None) -> DataFrame:
     """Cut repeated passages out of every text, treated as UTF-8 bytes.
 
     With ``keep_first`` the first copy of a passage stays, in the order of ids and places;
@@ -261,6 +331,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     row per input row: ``doc_id, n_bytes``, ``removed`` (an array of maximal spans, ``start``
     and ``end``) and ``kept``, the bytes left, which may end within a character.  A null text
     is empty.  Rows that repeat an id are texts of their own.  Other columns are not read.
+
+    Passages of many short words can be shorter than ``length``, and stay.  With ``words``, a
+    column ``shared_words`` counts the words of each text in passages of at least so many words
+    that another text has too, removed or not.
     """
     data = texts(docs, id_col, text_col).select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.encode("text", "utf-8").alias("data"))
@@ -269,6 +343,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
         spans = spans.where("later")
     spans = written(spans.groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "passage-spans")
+    if words:
+        spans = spans.unionByName(shared_words(data, words), allowMissingColumns=True).groupBy("doc_id", "text_key").agg(
+            F.first("spans", ignorenulls=True).alias("spans"), F.max("shared_words").alias("shared_words"))
+    else:
+        spans = spans.withColumn("shared_words", F.lit(None).cast("long"))
     both = data.join(spans, data.text_key.eqNullSafe(spans.text_key) & data.doc_id.eqNullSafe(spans.doc_id), "left")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -289,8 +368,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
                 kept.append(b"".join([*rest, text[at:]]))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array([len(t.as_buffer()) for t in b.column(1)], pa.int64()),
-                 pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "removed", "kept"])
+                 pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary()), b.column(3)],
+                names=["doc_id", "n_bytes", "removed", "kept", "shared_words"])
 
-    return both.select(data.doc_id, "data", "spans").mapInArrow(
-        run, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    out = both.select(data.doc_id, "data", "spans", F.coalesce("shared_words", F.lit(0)).alias("shared_words")).mapInArrow(
+        run, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, shared_words long")
+    return out if words else out.drop("shared_words")

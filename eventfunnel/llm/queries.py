@@ -95,12 +95,15 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """Remove from every document all bytes of passages that stand more than once in the corpus.
 
     ``text`` is what remains; a character that a cut divides shows as a replacement mark there.
+    ``n_shared_words`` counts the words in passages of over 50 words that another document has
+    too, also where these are too short in bytes to be removed.
     """
-    out = passages.remove_repeats(_table(spark, root, "documents"), keep_first=False)
+    out = passages.remove_repeats(_table(spark, root, "documents"), keep_first=False, words=51)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return out.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"),
-                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+                      F.col("shared_words").alias("n_shared_words"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

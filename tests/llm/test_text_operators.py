@@ -334,6 +334,28 @@ def test_repeated_passages_against_brute_force(spark, nothing, keep_first, group
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_shared_words_against_brute_force(spark, nothing):
+    # made-up texts; the shared passages of short words have fewer bytes than a removed string
+    rng, size = random.Random(3), 51
+    short = lambda n: " ".join(rng.choices(["a", "of", "it", "we", "the", "and", "so", "I", "\u00e9t"], k=n))
+    passage, edge, twice = short(70), short(51), short(60)
+    texts = [prose(i, 40) + " " + " ".join(passage.split()[i:]) + "\n" + prose(i + 50, 30) for i in range(25)]
+    texts += [edge + " x", "y\t" + edge.replace(" ", "\n"), " ".join(edge.split()[1:]), f"{twice} 1 {twice}", "z " * 200,
+              "z " * 60 + "q", prose(99, 300), prose(99, 300), f"{edge} 2 {passage} 3 {edge} 4 {edge} 5", None, ""]
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id or 0: r for r in passages.remove_repeats(docs, keep_first=False, words=size).collect()}
+    split = [(t or "").split() for t in texts]
+    owners: dict[tuple, set] = {}
+    for i, ws in enumerate(split):
+        for s in range(len(ws) - size + 1):
+            owners.setdefault(tuple(ws[s:s + size]), set()).add(i)
+    for i, ws in enumerate(split):
+        starts = [s for s in range(len(ws) - size + 1) if len(owners[tuple(ws[s:s + size])]) > 1]
+        assert got[i].shared_words == len({w for s in starts for w in range(s, s + size)}), i
+    assert got[1].shared_words == 69 and not got[1].removed
+    assert passages.remove_repeats(nothing, words=size).count() == 0
+
+
 def test_simhash_groups_against_all_pairs(spark, odd, nothing):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(300)]
