session_funnel_paths: find session starts on half-hour slots, not on seconds

Symptom: Splitting requests into sessions shuffled about as much as the whole log file holds and read the log three times.
Evidence: On a 0.10 GB log (646,351 rows) 105 MB were shuffled, 1,939,060 rows read and 236 JVM CPU seconds a GB used; most of it moved one row per member and second through five windows and joins.
Fix: No session can end within a slot as long as the session gap, so the first and last time of each slot are enough; one window over a member's slots (at most 48 a day) replaces the windows and joins on seconds and days.
Effect: at 1 GB of input CPU 608 -> 394 s, shuffle 1.15 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 156 -> 80 MB; at 6 GB of input CPU 2016 -> 939 s, shuffle 7.21 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.69 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 666 -> 379 s, shuffle 1.15 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 156 -> 80 MB.

@@ -382,45 +382,25 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Attach ``session_start`` to each event: a member's session starts at its first
     event and after any gap longer than ``gap_seconds``, regardless of midnight.
 
-    Gaps can only open between two active seconds, so boundaries are found on a
-    per-member-second summary (first and last time of each second).  Windows span
-    one member-day's seconds at most; what crosses midnight (the last time of the
-    previous active day, the session still open at the end of it) comes from a
-    window over the member's day summaries.  No window spans a member's raw events
-    or whole history.
+    Time is cut into slots as long as the gap.  Two events of one slot are never further
+    apart than that, so a session can only start with the first event of a slot, and the
+    first and last time of each slot are enough to find the starts.  The window over a
+    member's history spans these summaries (48 a day at most for half an hour), never
+    raw events.
     """
     gap = int(gap_seconds) * 1_000_000
-    sec = F.floor(F.unix_micros("event_time") / F.lit(1_000_000)).cast("long")
-    ev = events.withColumn("_sec", sec)
-    per_sec = ev.groupBy("group_by", "ds", "_sec").agg(F.min("event_time").alias("_lo"),
-                                                         F.max("event_time").alias("_hi"))
-    w_day = Window.partitionBy("group_by", "ds").orderBy("_sec")
-    w_member = Window.partitionBy("group_by").orderBy("ds")
-    day_keys = ("group_by", "ds")
-    # the last time of the member's previous active day
-    prev_day = (per_sec.groupBy(*day_keys).agg(F.max("_hi").alias("_day_hi"))
-                .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"),
-                        F.lag("_day_hi").over(w_member).alias("_prev_day_hi")))
-    prev_hi = F.coalesce(F.lag("_hi").over(w_day), F.col("_prev_day_hi"))
-    flagged = (per_sec.join(prev_day, _day_eq("_g", "_d"))
-               .withColumn("_start", F.when(prev_hi.isNull() | (F.unix_micros("_lo") - F.unix_micros(prev_hi) > gap),
-                                            F.col("_lo")))
-               .withColumn("_in_day", F.last("_start", ignorenulls=True).over(
-                   w_day.rowsBetween(Window.unboundedPreceding, 0)))
-               .drop("_g", "_d", "_prev_day_hi"))
-    # the session still open when each day begins: the latest start of earlier days
-    carry = (flagged.groupBy(*day_keys).agg(F.max("_start").alias("_last_start"))
-             .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"),
-                     F.last("_last_start", ignorenulls=True).over(
-                         w_member.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
-    starts = (flagged.join(carry, _day_eq("_g", "_d"))
-              .select(F.col("group_by").alias("_g"), F.col("ds").alias("_d"), F.col("_sec").alias("_s"),
-                      F.coalesce("_in_day", "_carry").alias("session_start")))
-    return ev.join(starts, _day_eq("_g", "_d") & (F.col("_sec") == F.col("_s"))).drop("_g", "_d", "_s", "_sec")
-
-
-def _day_eq(g: str, d: str) -> Column:
-    return F.col("group_by").eqNullSafe(F.col(g)) & (F.col("ds") == F.col(d))
+    # a gap inside one second does not end a session
+    slot = F.floor(F.unix_micros("event_time") / F.lit(max(gap, 1_000_000))).cast("long")
+    ev = events.withColumn("_slot", slot)
+    slots = ev.groupBy("group_by", "_slot").agg(F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
+    history = Window.partitionBy("group_by").orderBy("_slot")
+    prev_hi = F.lag("_hi").over(history)
+    start = F.when(prev_hi.isNull() | (F.unix_micros("_lo") - F.unix_micros(prev_hi) > gap), F.col("_lo"))
+    starts = slots.withColumn("_start", start).select(
+        F.col("group_by").alias("_g"), F.col("_slot").alias("_s"),
+        F.last("_start", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
+    same_slot = F.col("group_by").eqNullSafe(F.col("_g")) & (F.col("_slot") == F.col("_s"))
+    return ev.join(starts, same_slot).drop("_g", "_s", "_slot")
 
 
 def session_funnel_paths(events: DataFrame, steps: Sequence[str], gap_seconds: int = 1800) -> DataFrame:

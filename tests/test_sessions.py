@@ -1,7 +1,10 @@
 """Sessions cross midnight; session funnels keep their state across days."""
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 
 from eventfunnel.operators.funnel import session_funnel_paths, sessions
 from eventfunnel.operators.events import rank_user_events
@@ -37,6 +40,38 @@ def test_gap_at_exactly_the_limit_keeps_the_session(spark):
     assert (t0 + dt.timedelta(minutes=60, microseconds=1), t0 + dt.timedelta(minutes=60, microseconds=1)) in got
 
 
+@pytest.mark.parametrize("gap", [0, 1, 90, 1800])
+def test_sessions_equal_a_plain_pass(spark, gap):
+    """Repeated events, null members and null paths included; times lie on both sides of the gap and of 1970."""
+    rng = random.Random(gap)
+    rows = []
+    for member in ("m", "", "m ", None):
+        t = dt.datetime(1969, 12, 31, 22, 0, 0)
+        for _ in range(60):
+            t += rng.choice([dt.timedelta(0), dt.timedelta(seconds=gap), dt.timedelta(seconds=gap, microseconds=1),
+                             dt.timedelta(seconds=gap // 2), dt.timedelta(seconds=1 + 2 * gap), dt.timedelta(seconds=1)])
+            rows += [ev(member, rng.choice(["/a", None]), t)] * rng.choice([1, 1, 2])
+    want, last, start = Counter(), {}, {}
+    for member, name, t, ds in rows:
+        # events of one second belong together, whatever the gap
+        if member not in last or (t - last[member] > dt.timedelta(seconds=gap)
+                                  and t.replace(microsecond=0) != last[member].replace(microsecond=0)):
+            start[member] = t
+        last[member] = t
+        want[member, name, t, ds, start[member]] += 1
+    shuffled = rng.sample(rows, len(rows))
+    got = sessions(spark.createDataFrame(shuffled, EV), gap)
+    assert got.columns == ["group_by", "event_name", "event_time", "ds", "session_start"]
+    assert Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_session_starts_need_one_extra_pass_over_the_events(spark, tmp_path):
+    spark.createDataFrame([ev("m", "/a", dt.datetime(2026, 3, 2))], EV).write.parquet(str(tmp_path / "events"))
+    plan = sessions(spark.read.parquet(str(tmp_path / "events")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert plan.count("Window [") == 2
+
+
 def test_session_funnel_keeps_progress_past_midnight(spark):
     t0 = dt.datetime(2026, 3, 2, 23, 50, 0)
     rows = [ev("m", "/a", t0), ev("m", "/b", t0 + dt.timedelta(minutes=5)),
