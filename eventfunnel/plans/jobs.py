dedupe_request_log: shuffle whole records only where the record id may repeat

Symptom: Removing the few redelivered copies moved every complete record through the shuffle, several times the size of the log file.
Evidence: On a 0.10 GB log (646,351 rows, 640,000 ids) 457 MB were shuffled, 0.63 GB of disk used and up to 120 MB handled by a task, although only about 1 % of the ids repeat.
Fix: A first pass over the record ids sets flags for those that repeat; records without a set flag are written as they are read, the others are grouped as before. The broadcast flags have at most 2^20 rows at any log size.
Effect: at 1 GB of input CPU 652 -> 534 s, shuffle 4.66 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.32 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 721 -> 84 MB; at 6 GB of input CPU 2515 -> 1882 s, shuffle 27.50 -> 0.88 GB, spill 25.91 -> 0.00 GB, read 7.48 -> 13.56 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 889 -> 336 MB; with hot keys, at 1 GB of input CPU 582 -> 514 s, shuffle 4.66 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.32 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 721 -> 84 MB.

@@ -132,7 +132,7 @@ def replay_batches(spark: SparkSession, events: DataFrame, table: str, replays=(
 def dedupe_request_log(log: DataFrame, out: str) -> str:
     """Write the request log once per record id, full record schema plus ``copies``.
 
-    The output is written in one grouped pass; ``out`` must not exist yet."""
+    Only rows whose record id may repeat are shuffled; ``out`` must not exist yet."""
     deduplicate(log).write.mode("errorifexists").parquet(out)
     return out
 
