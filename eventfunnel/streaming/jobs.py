stream_keyed_ingest_restart: keep only the record fields that ingestion reads

Symptom: Every weekly batch kept its complete decoded records and read them again for the quarantine, for the key ranges and for the rows.
Evidence: In the event log of a 101,042-message run, each of these passes over a week of about 23,000 messages read 56 to 59 MB of kept records.
Fix: What is kept is now a record's member, path and time, and the payloads that did not decode.
Effect: at 1 GB of input CPU 510 -> 479 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 0.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1479 -> 1511 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 30.98 -> 3.78 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 497 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 0.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -34,7 +34,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventfunnel.functions.time import day_bucket, parse_event_time, utc_day
 from eventfunnel.operators import keyed
-from eventfunnel.operators.events import filter_event_list, filter_known_user, normalize_events
+from eventfunnel.operators.events import (MEMBER_PATH, NAME_PATH, TIME_PATH, filter_event_list, filter_known_user,
+                                          normalize_events)
 from eventfunnel.operators.funnel import funnel_depth, reached_steps, steps_column
 from eventfunnel.operators.machine import Machine, chunk_function, compose
 from eventfunnel.sources.avro import parse_schema, spark_type
@@ -94,9 +95,19 @@ def start_keyed_ingest(stream: DataFrame, schema_json: str, table: str, quaranti
     return _start(decoded.writeStream.foreachBatch(_keyed_writer(table, quarantine)), checkpoint, trigger, available_now)
 
 
+def _event_fields(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with no more than keyed ingestion reads: of a record its member, path
+    and time, and the payloads that did not decode."""
+    invalid, headers = F.col("record").isNull(), MEMBER_PATH.split(".")[0]
+    record = F.struct(f"record.{NAME_PATH}", f"record.{TIME_PATH}", F.struct(f"record.{MEMBER_PATH}").alias(headers))
+    return decoded.select("topic", "partition", "offset", "timestamp", F.when(invalid, F.col("value")).alias("value"),
+                          F.when(~invalid, record).alias("record"))
+
+
 def _keyed_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def each(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        # kept for the quarantine and for the passes that sort the keys into files
+        df = _event_fields(df).persist()
         _write_batch(quarantine_rows(df), quarantine, batch_id)
         ev = filter_known_user(request_events_of(df))
         keyed.write_keyed_batch(keyed.keyed_event_rows(ev), table, batch_id)

@@ -84,6 +84,24 @@ def test_weekly_ingestion_resumes_where_it_stopped(spark, sf01, tmp_path):
     assert by_week == weeks + 2
 
 
+def test_ingestion_keeps_only_the_fields_it_reads(spark):
+    """Payloads and records are made up for this test: valid, without headers, without a time, and undecodable."""
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, record struct<"
+              "recordid:string,requesturi:string,requestts:string,requestheaders:struct<mmticket2:string,host:string>>")
+    at, time = datetime(2026, 3, 2), "2026-03-02 10:00:00.5"
+    records = [("r", "/a", time, ("7", "h")), ("r", "/a", time, ("7", "h")), ("r", None, time, (None, "h")),
+               ("r", "/a", time, None), ("r", "/a", "n/a", ("7", "h")), (None, None, None, None), None, None]
+    rows = [(b"7", b"made up" if i < 7 else None, "t", 0, i, at, r) for i, r in enumerate(records)]
+    decoded = spark.createDataFrame(rows, schema)
+    kept = sj._event_fields(decoded)
+    assert kept.schema["record"].dataType.simpleString() == \
+        "struct<requesturi:string,requestts:string,requestheaders:struct<mmticket2:string>>"
+    assert {r.offset for r in kept.where("value IS NOT NULL").collect()} == {6}
+    for part in (messages.quarantine_rows, sj.request_events_of):
+        assert Counter(map(repr, part(kept).collect())) == Counter(map(repr, part(decoded).collect()))
+    assert messages.quarantine_rows(kept).count() == 2 and sj.request_events_of(kept).count() == 4
+
+
 @pytest.mark.parametrize("start", [sj.start_hourly_uri_counts, sj.start_decoded_preview])
 def test_outputs_belong_to_one_checkpoint(spark, sf01, tmp_path, start):
     run = lambda c: start(catalog.message_stream(spark, sf01), catalog.request_schema_text(spark, sf01), str(tmp_path / "o"),
